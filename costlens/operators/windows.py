@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens.functions.columns import col
 
@@ -37,13 +38,30 @@ def asc(c: str) -> Column:
     return F.col(c).asc_nulls_last()
 
 
+def settle_ties(df: DataFrame, keys: Sequence = ()) -> list[Column]:
+    """Descending (NULLs last) ordering on every other sortable column of ``df``.
+
+    Appended after the meaningful ordering, it makes a pick deterministic even
+    when two rows tie on it without being exact copies; only the comparison of
+    tied rows ever reaches these columns.
+    """
+    skip = {k for k in keys if isinstance(k, str)}
+    out = []
+    for f in df.schema.fields:
+        if f.name in skip or isinstance(f.dataType, (T.MapType, T.VariantType)):
+            continue
+        out.append(F.col(f.name).desc_nulls_last())
+    return out
+
+
 def top_per_group(df: DataFrame, keys: Sequence, order: Sequence, n: int = 1) -> DataFrame:
-    """The first ``n`` rows of each key group by ``order`` (ties broken by ``order``).
+    """The first ``n`` rows of each key group by ``order``.
 
-    Rows whose full ordering ties are interchangeable: callers include enough
-    tie-break columns that only exact repeats remain tied.
+    Rows tied on ``order`` are then ordered by the remaining columns
+    (:func:`settle_ties`), so the pick is the same on every run.
     """
-    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*_order(order))
+    full = list(_order(order)) + settle_ties(df, keys)
+    w = Window.partitionBy(*[col(k) for k in keys]).orderBy(*full)
     return (df.withColumn("__rn", F.row_number().over(w))
               .where(F.col("__rn") <= n)
               .drop("__rn"))
