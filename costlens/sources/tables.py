@@ -120,8 +120,12 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
     """Scan a raw table with its declared schema.
 
     Filters and projections applied later are pushed into the Parquet scan by
-    Catalyst, so callers should not pre-select columns here.
+    Catalyst, so callers should not pre-select columns here. The session time
+    zone is set to UTC, because the jobs bucket times by UTC day, week and hour.
     """
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        # every day, week and hour bucket of the jobs is a UTC bucket
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = schema or SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

@@ -46,10 +46,17 @@ def new_location(spark: SparkSession, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a written table (any visible file or partition folder)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    if not fs.exists(hpath):
+        return False
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")) or name == "_SUCCESS":
+            return True
+    return False
 
 
 def read_stored(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
@@ -77,7 +84,7 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
     writer_df = _by_partition(df, partition_by)
     if cluster_by:
         writer_df = writer_df.sortWithinPartitions(*partition_by, *cluster_by)
-    writer = writer_df.write.mode("overwrite")
+    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -115,7 +122,8 @@ def _empty_partitions(spark: SparkSession, path: str, like: DataFrame,
     body = like.drop(partition_col)
     for value in values:
         part = f"{path}/{partition_col}={value}"
-        spark.createDataFrame([], body.schema).coalesce(1).write.mode("overwrite").parquet(part)
+        (spark.createDataFrame([], body.schema).coalesce(1).write.mode("overwrite")
+              .option("partitionOverwriteMode", "static").parquet(part))
 
 
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -132,7 +140,7 @@ def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     df = _by_partition(df, partition_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(stage)
