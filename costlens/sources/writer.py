@@ -54,7 +54,8 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if not name.startswith((".", "_")) or name == "_SUCCESS":
+        hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        if not hidden or name == "_SUCCESS":
             return True
     return False
 
