@@ -157,9 +157,28 @@ def is_success(c="execution_status") -> Column:
     return F.lower(col(c)) == F.lit("success")
 
 
+def contains_in_order(c, *parts: str, ignore_case: bool = True) -> Column:
+    """``c LIKE '%p1%p2%...%'`` (or ILIKE) as a chain of substring searches.
+
+    Each part is searched from the end of the previous match, which is what the
+    pattern means, in time linear in the text. Spark runs a multi-wildcard LIKE
+    as a backtracking regular expression, which is several times slower on
+    long SQL texts. NULL text gives NULL, as LIKE does.
+    """
+    text = F.lower(col(c)) if ignore_case else col(c)
+    cond = None
+    start = F.lit(1)
+    for part in parts:
+        needle = part.lower() if ignore_case else part
+        found = F.position(F.lit(needle), text, start)
+        cond = (found > 0) if cond is None else (cond & (found > 0))
+        start = found + F.lit(len(needle))
+    return cond
+
+
 def is_table_build(c="query_text") -> Column:
     """Text says CREATE and later TABLE, in any case (across lines)."""
-    return col(c).ilike("%create%table%")
+    return contains_in_order(c, "create", "table")
 
 
 def model_from_create(c="query_text") -> Column:
@@ -178,9 +197,8 @@ def table_after_into(c="query_text") -> Column:
 
 
 def contains_ci(c, needle: str) -> Column:
-    """Case-insensitive substring test (LIKE wildcards in ``needle`` are escaped)."""
-    escaped = needle.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-    return col(c).ilike(f"%{escaped}%")
+    """Case-insensitive substring test (``needle`` is plain text, not a pattern)."""
+    return contains_in_order(c, needle)
 
 
 def is_json_tag(c="query_tag") -> Column:

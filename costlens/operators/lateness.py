@@ -17,10 +17,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.columns import date_lit, exact_ratio, since_day, to_date, week_start
-
 import datetime as dt
 
+from costlens.functions.columns import date_lit, exact_ratio, since_day, to_date, week_start
+
 
 def recent_loads(df: DataFrame, business_col: str = "event_date", loaded_col: str = "loaded_at",
                  as_of="2027-01-01", days: int = 30) -> DataFrame:
@@ -118,11 +118,22 @@ def missed_by_lookback(df: DataFrame, days_lookback: int = 3, business_col="even
 
 
 def daily_active_users_approx(df: DataFrame, day_col: str = "event_date", user_col: str = "user_id",
-                              rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per day (HyperLogLog++, relative std. error ``rsd``).
-
-    Sketches are built per task and merged, so no task ever holds the set of
-    users of a day.
+                              lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct users per day from an HLL sketch per day.
+
+    Each task builds a sketch per day and sketches are merged after the
+    shuffle, so no task ever holds the set of users of a day. With
+    ``lg_config_k=14`` the relative standard error is about 0.8%; small days
+    stay in the sketch's exact list mode. ``daily_user_sketches`` keeps the
+    sketches themselves so later periods can be unioned without rescanning.
     """
+    return (daily_user_sketches(df, day_col, user_col, lg_config_k)
+            .select(day_col, F.hll_sketch_estimate("users_sketch").alias("active_users")))
+
+
+def daily_user_sketches(df: DataFrame, day_col: str = "event_date", user_col: str = "user_id",
+                        lg_config_k: int = 14) -> DataFrame:
+    """One mergeable HLL sketch of distinct users per day (NULL users are not counted;
+    a day with only NULL users keeps an empty sketch and estimates 0)."""
     return (df.groupBy(day_col)
-              .agg(F.approx_count_distinct(user_col, rsd).alias("active_users")))
+              .agg(F.hll_sketch_agg(user_col, lg_config_k).alias("users_sketch")))

@@ -2,10 +2,10 @@
 
 The closure is a breadth-first search written as DataFrame joins: each round
 joins the current frontier to the edges, drops nodes already reached
-(``left_anti``) and adds the rest at the next depth. Every round's state is
-written to the shared storage folder and read back, which cuts the lineage
-of the plan so round ``k`` does not re-run rounds ``1..k-1``. The loop runs
-once per graph level; only the frontier's emptiness reaches the driver.
+(``left_anti``) and adds the rest at the next depth. Every level is written to
+the shared storage folder and read back, which cuts the lineage of the plan so
+round ``k`` does not re-run rounds ``1..k-1``. The loop runs once per graph
+level; only the frontier's emptiness reaches the driver.
 """
 
 from __future__ import annotations
@@ -28,30 +28,28 @@ def _oriented(edges: DataFrame, direction: str, parent: str, child: str) -> Data
 
 
 def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: str) -> DataFrame:
+    """Breadth-first levels, each written once as partition ``depth=k`` of ``workdir``.
+
+    The nodes reached so far are simply the folder read back, so every level
+    costs one join, one anti join and one write, and no plan grows with depth.
+    """
     spark = seeds.sparkSession
-    reached_path = f"{workdir}/reached-0"
-    seeds.select(F.col("node_id"), F.lit(0).alias("depth")).distinct() \
-         .write.mode("overwrite").parquet(reached_path)
-    reached = spark.read.parquet(reached_path)
-    frontier = reached
+    seeds.select(F.col("node_id")).distinct().write.mode("overwrite").parquet(f"{workdir}/depth=0")
     depth = 0
     while max_depth is None or depth < max_depth:
-        depth += 1
-        step = (frontier.select(F.col("node_id").alias("src"))
+        reached = spark.read.parquet(workdir)
+        frontier = reached.where(F.col("depth") == depth).select("node_id")
+        step = (frontier.withColumnRenamed("node_id", "src")
                         .join(pairs, "src")
                         .select(F.col("dst").alias("node_id"))
                         .distinct()
-                        .join(reached.select("node_id"), "node_id", "left_anti")
-                        .select("node_id", F.lit(depth).alias("depth")))
-        step_path = f"{workdir}/frontier-{depth}"
-        step.write.mode("overwrite").parquet(step_path)
-        frontier = spark.read.parquet(step_path)
-        if frontier.isEmpty():
+                        .join(reached.select("node_id"), "node_id", "left_anti"))
+        depth += 1
+        level = f"{workdir}/depth={depth}"
+        step.write.mode("overwrite").parquet(level)
+        if spark.read.parquet(level).isEmpty():
             break
-        next_path = f"{workdir}/reached-{depth}"
-        reached.unionByName(frontier).write.mode("overwrite").parquet(next_path)
-        reached = spark.read.parquet(next_path)
-    return reached
+    return spark.read.parquet(workdir).select("node_id", F.col("depth").cast("int"))
 
 
 def lineage_closure(edges: DataFrame, seeds: Sequence[int] | DataFrame, direction: str = "downstream",

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import (
-    any_of, contains_ci, date_lit, day_start, exact_ratio, is_success, is_table_build,
+    any_of, contains_ci, contains_in_order, date_lit, day_start, exact_ratio, is_success, is_table_build,
     model_from_create, model_from_merge, scaled_integer, since_day, table_after_into, to_instant,
     week_start,
 )
@@ -89,9 +89,10 @@ def expensive_models(qh: DataFrame, as_of="2027-01-01", days: int = 30, min_seco
     text = F.col("query_text")
     rows = recent_queries(
         qh, as_of, days, is_success(),
-        any_of(text.ilike("%create%table%as%select%"), text.ilike("%create%or%replace%table%"),
-               text.ilike("%merge%into%")),
-        ~text.ilike("%information_schema%"), ~text.ilike("%account_usage%"), dedup=dedup,
+        any_of(contains_in_order(text, "create", "table", "as", "select"),
+               contains_in_order(text, "create", "or", "replace", "table"),
+               contains_in_order(text, "merge", "into")),
+        ~contains_ci(text, "information_schema"), ~contains_ci(text, "account_usage"), dedup=dedup,
     ).select(model_from_create().alias("model_name"), "warehouse_name", "total_elapsed_time",
              "bytes_scanned", "rows_produced")
     g = (rows.groupBy("model_name", "warehouse_name")
@@ -118,7 +119,9 @@ def expensive_models(qh: DataFrame, as_of="2027-01-01", days: int = 30, min_seco
 def top_build_statements(qh: DataFrame, as_of="2027-01-01", days: int = 30, limit: int = 20,
                          dedup: bool = True) -> DataFrame:
     """Longest statements whose text says CREATE and later TABLE (case-sensitive)."""
-    rows = recent_queries(qh, as_of, days, F.col("query_text").like("%CREATE%TABLE%"), dedup=dedup)
+    rows = recent_queries(qh, as_of, days,
+                          contains_in_order("query_text", "CREATE", "TABLE", ignore_case=False),
+                          dedup=dedup)
     out = rows.select("query_id", "query_text", _ms_to_minutes("total_elapsed_time").alias("minutes"),
                       _bytes_to_gb("bytes_scanned").alias("gb_scanned"), "warehouse_name",
                       "total_elapsed_time")
@@ -202,8 +205,8 @@ def model_run_types(qh: DataFrame, model: str = "FCT_ORDERS", as_of="2027-01-01"
     rows = recent_queries(qh, as_of, days, is_success(),
                           F.upper("query_type").isin("CREATE_TABLE_AS_SELECT", "MERGE"),
                           contains_ci("query_text", model), dedup=dedup)
-    run_type = (F.when(text.ilike("%merge%"), "incremental")
-                 .when(text.ilike("%create%or replace%"), "full_refresh")
+    run_type = (F.when(contains_ci(text, "merge"), "incremental")
+                 .when(contains_in_order(text, "create", "or replace"), "full_refresh")
                  .otherwise("unknown"))
     out = rows.select("query_id", "start_time", run_type.alias("run_type"),
                       (F.col("total_elapsed_time") / F.lit(1000.0)).alias("seconds"),
@@ -461,10 +464,10 @@ def _is_dev() -> Column:
 
 def _dev_kind() -> Column:
     text = F.col("query_text")
-    return (F.when(text.ilike("%--select%"), "selective")
-             .when(text.ilike("%dbt run%"), "dbt run")
-             .when(text.ilike("%dbt test%"), "dbt test")
-             .when(text.ilike("%dbt compile%"), "dbt compile")
+    return (F.when(contains_ci(text, "--select"), "selective")
+             .when(contains_ci(text, "dbt run"), "dbt run")
+             .when(contains_ci(text, "dbt test"), "dbt test")
+             .when(contains_ci(text, "dbt compile"), "dbt compile")
              .otherwise("ad hoc"))
 
 
@@ -499,7 +502,7 @@ def selective_build_savings(qh: DataFrame, as_of="2027-01-01", days: int = 7,
     """
     rows = recent_queries(qh, as_of, days, contains_ci("warehouse_name", "dev"), is_table_build(),
                           dedup=dedup)
-    selective = F.col("query_text").ilike("%--select%")
+    selective = contains_ci("query_text", "--select")
     g = rows.agg(F.count(F.lit(1)).alias("total_builds"),
                  F.count_if(selective).alias("selective_builds"),
                  F.count_if(~selective).alias("full_builds"),
@@ -552,7 +555,7 @@ def blocked_queries(qh: DataFrame, dedup: bool = True) -> DataFrame:
 def slow_freshness_checks(qh: DataFrame, as_of="2027-01-01", days: int = 7, limit: int = 20,
                           dedup: bool = True) -> DataFrame:
     """Slowest freshness queries (text has ``max(`` and later ``loaded``)."""
-    rows = recent_queries(qh, as_of, days, is_success(), F.col("query_text").ilike("%max(%loaded%"),
+    rows = recent_queries(qh, as_of, days, is_success(), contains_in_order("query_text", "max(", "loaded"),
                           dedup=dedup)
     out = rows.select("query_id", "query_text", "total_elapsed_time", "warehouse_name")
     return _top(out, [F.col("total_elapsed_time").desc(), F.col("query_id")], limit)
