@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,27 +27,56 @@ def _oriented(edges: DataFrame, direction: str, parent: str, child: str) -> Data
     return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
-def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: str) -> DataFrame:
-    """Breadth-first levels, each written once as partition ``depth=k`` of ``workdir``.
+def _next_level(frontier: DataFrame, known: DataFrame, edges: DataFrame) -> DataFrame:
+    """Nodes one edge beyond ``frontier`` that are not in ``known``.
 
-    The nodes reached so far are simply the folder read back, so every level
-    costs one join, one anti join and one write, and no plan grows with depth.
+    Candidates and known nodes meet in one aggregate (one shuffle with a
+    map-side partial): a node is new when no known row carries it.
+    """
+    candidates = (frontier.withColumnRenamed("node_id", "src").join(edges, "src")
+                          .select(F.col("dst").alias("node_id"), F.lit(1).alias("fresh")))
+    return (candidates.unionByName(known.select("node_id", F.lit(0).alias("fresh")))
+                      .groupBy("node_id").agg(F.min("fresh").alias("fresh"))
+                      .where(F.col("fresh") == 1).select("node_id"))
+
+
+def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: str,
+          levels_per_write: int = 3) -> DataFrame:
+    """Breadth-first levels stored as partitions ``depth=k`` of ``workdir``.
+
+    The edges are de-duplicated and written once. Each round plans
+    ``levels_per_write`` levels lazily on top of the stored ones (their
+    repeated sub-plans share exchanges), writes them in one job and reads the
+    folder back, which cuts the plan so it never grows with the graph depth.
+    Per-level row counts come from an observation on that write, so no extra
+    job checks for an empty frontier.
     """
     spark = seeds.sparkSession
+    edges_path = f"{workdir}__edges"
+    pairs.write.mode("overwrite").parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
     seeds.select(F.col("node_id")).distinct().write.mode("overwrite").parquet(f"{workdir}/depth=0")
     depth = 0
     while max_depth is None or depth < max_depth:
         reached = spark.read.parquet(workdir)
+        known = reached.select("node_id")
         frontier = reached.where(F.col("depth") == depth).select("node_id")
-        step = (frontier.withColumnRenamed("node_id", "src")
-                        .join(pairs, "src")
-                        .select(F.col("dst").alias("node_id"))
-                        .distinct()
-                        .join(reached.select("node_id"), "node_id", "left_anti"))
-        depth += 1
-        level = f"{workdir}/depth={depth}"
-        step.write.mode("overwrite").parquet(level)
-        if spark.read.parquet(level).isEmpty():
+        planned = []
+        for _ in range(levels_per_write):
+            if max_depth is not None and depth + len(planned) >= max_depth:
+                break
+            level = _next_level(frontier, known, edges)
+            planned.append(level.withColumn("depth", F.lit(depth + len(planned) + 1)))
+            known = known.unionByName(level)
+            frontier = level
+        chunk = planned[0]
+        for level in planned[1:]:
+            chunk = chunk.unionByName(level)
+        seen = Observation(f"levels-{depth}")
+        counts = [F.count_if(F.col("depth") == depth + i + 1).alias(f"n{i}") for i in range(len(planned))]
+        chunk.observe(seen, *counts).write.mode("append").partitionBy("depth").parquet(workdir)
+        depth += len(planned)
+        if seen.get[f"n{len(planned) - 1}"] == 0:
             break
     return spark.read.parquet(workdir).select("node_id", F.col("depth").cast("int"))
 

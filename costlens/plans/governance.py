@@ -20,7 +20,7 @@ def lineage_closure(spark, base_dir, seeds=(1, 2, 3, 4, 5), direction="downstrea
                     max_depth=None) -> DataFrame:
     """Seeds plus every relation downstream (or upstream, or both) with the
     shortest depth, over the deduplicated lineage edges."""
-    edges = read_table(spark, base_dir, "model_edges").select("parent_id", "child_id").distinct()
+    edges = read_table(spark, base_dir, "model_edges")
     return lg.lineage_closure(edges, list(seeds), direction, max_depth)
 
 
