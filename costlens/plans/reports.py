@@ -314,6 +314,11 @@ def daily_active_users_approx(spark, base_dir):
     return lt.daily_active_users_approx(_events(spark, base_dir))
 
 
+def daily_user_sketches(spark, base_dir):
+    """One mergeable HLL sketch of distinct users per event date, for rollups."""
+    return lt.daily_user_sketches(_events(spark, base_dir))
+
+
 # ---------------------------------------------------------- freshness
 
 def staleness_report(spark, base_dir, as_of="2027-01-01 00:00:00"):
