@@ -18,13 +18,15 @@ def _age_hours(newest, as_of) -> F.Column:
 def check_freshness(df: DataFrame, source_col: str = "source_system", loaded_col: str = "loaded_at",
                     as_of="2027-01-01 00:00:00", warn_after_hours: float = 12,
                     error_after_hours: float = 24, where=None,
-                    expected_sources: Sequence[str] | None = None) -> DataFrame:
+                    expected_sources: Sequence[str] | None = None,
+                    overrides: dict[str, tuple[float | None, float | None]] | None = None) -> DataFrame:
     """Warn or error per source when its newest load is older than the thresholds.
 
     One aggregate (a map-side partial max per source) answers all sources at
     once. ``where`` restricts the rows considered (a per-table filter). An
     expected source with no rows at all is an ``error``. A breach means the age
-    is strictly above the bound.
+    is strictly above the bound. ``overrides`` maps a source to its own
+    ``(warn, error)`` hours; a ``None`` inherits the default, field by field.
     """
     rows = df.where(where) if where is not None else df
     newest = rows.groupBy(source_col).agg(F.max(loaded_col).alias("max_loaded_at"))
@@ -33,9 +35,16 @@ def check_freshness(df: DataFrame, source_col: str = "source_system", loaded_col
         wanted = spark.createDataFrame([(s,) for s in expected_sources], [source_col])
         newest = wanted.join(newest, source_col, "left")
     age = _age_hours(F.col("max_loaded_at"), as_of)
+    warn, error = F.lit(float(warn_after_hours)), F.lit(float(error_after_hours))
+    for source, (w, e) in (overrides or {}).items():
+        mine = F.col(source_col) == source
+        if w is not None:
+            warn = F.when(mine, F.lit(float(w))).otherwise(warn)
+        if e is not None:
+            error = F.when(mine, F.lit(float(e))).otherwise(error)
     status = (F.when(F.col("max_loaded_at").isNull(), "error")
-               .when(age > error_after_hours, "error")
-               .when(age > warn_after_hours, "warn")
+               .when(age > error, "error")
+               .when(age > warn, "warn")
                .otherwise("pass"))
     return newest.select(source_col, "max_loaded_at", age.alias("age_hours"), status.alias("status"))
 

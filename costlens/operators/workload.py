@@ -298,13 +298,6 @@ def queue_summary(qh: DataFrame, as_of="2027-01-01", days: int = 7, dedup: bool
     )
 
 
-#: Concurrent queries per cluster that each warehouse size handles comfortably.
-CONCURRENCY_BY_SIZE = {
-    "X-Small": "1-2", "Small": "2-4", "Medium": "4-8", "Large": "8-16",
-    "X-Large": "16-32", "2X-Large": "32-64",
-}
-
-
 def queue_advice(qh: DataFrame, as_of="2027-01-01", days: int = 7, overloaded_above: float = 10.0,
                  spare_below: float = 1.0, dedup: bool = True) -> DataFrame:
     """Label each warehouse overloaded, spare or balanced by its share of queued queries.

@@ -249,3 +249,42 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
     staged = _stage(new_rows, path, parts)
     return append_table(staged, path, parts)
+
+
+#: Load strategies understood by :func:`run_incremental`.
+STRATEGIES = ("merge", "delete+insert", "append", "insert_overwrite")
+
+
+def run_incremental(src: DataFrame, path: str, keys: Sequence[str] = (),
+                    order: Sequence[str] = (), date_col: str | None = None,
+                    lookback_days: int | None = 3, strategy: str = "merge",
+                    partition_by: str | None = None, full_refresh: bool = False) -> DataFrame:
+    """Load ``src`` into the table at ``path`` the way an incremental model does.
+
+    A missing or empty table, or ``full_refresh``, loads everything (newest
+    row per key when keys are given). Otherwise rows are first limited to
+    those with ``date_col`` on or after the table's newest ``date_col`` minus
+    ``lookback_days`` (no limit when either is None), then applied with the
+    strategy: ``merge`` (upsert, newest by ``order`` wins), ``delete+insert``
+    (replace every stored row of a batch key), ``append`` (no matching) or
+    ``insert_overwrite`` (replace whole ``partition_by`` partitions).
+    """
+    if strategy not in STRATEGIES:
+        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+    spark = src.sparkSession
+    parts = [partition_by] if partition_by else []
+    if full_refresh or not table_has_rows(spark, path, src):
+        rows = M.newest_per_key(src, keys, order) if keys and order else src
+        return materialize_table(rows, path, parts)
+    batch = src
+    if date_col and lookback_days is not None:
+        batch = M.lookback_filter(src, read_stored(spark, path, src), date_col, lookback_days)
+    if strategy == "merge":
+        return upsert_table(batch, path, keys, order, partition_by)
+    if strategy == "delete+insert":
+        return delete_insert_table(batch, path, keys, partition_by)
+    if strategy == "append":
+        return append_table(batch, path, parts)
+    if not partition_by:
+        raise ValueError("insert_overwrite needs partition_by")
+    return replace_partitions_table(batch, path, partition_by)
