@@ -7,7 +7,9 @@ at most one row per key before anything moves, which also defuses hot keys.
 Operators over one *global* order (rolling sums) never use an unpartitioned
 window, which would run in a single task. They cut the ordered rows into
 range partitions ("blocks"), copy the few rows a frame needs across each block
-boundary and window within blocks.
+boundary and window within blocks. Ranking and previous-value per key use the
+same blocks, so a key holding a third of all rows is spread over many tasks;
+the per-block carry between blocks is a table of one row per block.
 """
 
 from __future__ import annotations
@@ -111,18 +113,94 @@ def partition_totals(df: DataFrame, keys: Sequence[str], value: str,
               .withColumn(sum_name, F.sum(value).over(w)))
 
 
-def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence,
-                  name: str = "rank") -> DataFrame:
-    """Gap-free row number within each key group."""
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
-    return df.withColumn(name, F.row_number().over(w))
+def _key_struct(keys: Sequence[str]) -> Column:
+    return F.struct(*[F.col(k) for k in keys])
+
 
+def _ranged_blocks(df: DataFrame, keys: Sequence[str], order: Sequence, blocks: int | None):
+    """Rows range-partitioned on (keys, order) into contiguous, balanced blocks.
+
+    The range sampler splits on the full sort key, so a key holding a third of
+    all rows is spread over many blocks instead of landing in one task.
+    Returns the rows with ``__blk`` and the tiny per-block edge table
+    (``__blk``, ``__first`` and ``__last`` key, one row per non-empty block).
+    """
+    n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort = [F.col(k).asc_nulls_first() for k in keys] + _order(order)
+    ranged = df.repartitionByRange(n, *sort).withColumn("__blk", F.spark_partition_id())
+    edges = ranged.groupBy("__blk").agg(F.min(_key_struct(keys)).alias("__first"),
+                                        F.max(_key_struct(keys)).alias("__last"))
+    return ranged, edges
 
-def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence, value: str,
-                   name: str = "previous_value") -> DataFrame:
-    """The value of the previous row within each key group, NULL for the first."""
-    w = Window.partitionBy(*keys).orderBy(*_order(order))
-    return df.withColumn(name, F.lag(value).over(w))
+
+def _carry_in(ranged: DataFrame, edges: DataFrame, keys: Sequence[str], extra_aggs=()) -> DataFrame:
+    """Per block: whether its first key continues from the previous block, and the
+    rows of that key in all earlier blocks.
+
+    Only a block's last key can continue into the next block, so everything
+    here has one row per block: the count (and ``extra_aggs``) of each block's
+    last-key rows, then a running sum and a lag over blocks.
+    """
+    last_rows = (ranged.join(F.broadcast(edges.select("__blk", "__last")), "__blk")
+                       .where(_key_struct(keys).eqNullSafe(F.col("__last"))))
+    tails = last_rows.groupBy("__blk").agg(F.count(F.lit(1)).alias("__n_last"), *extra_aggs)
+    per_block = edges.join(tails, "__blk")
+    by_last = Window.partitionBy("__last").orderBy("__blk").rowsBetween(Window.unboundedPreceding, 0)
+    per_block = per_block.withColumn("__cum_last", F.sum("__n_last").over(by_last))
+    in_order = Window.orderBy("__blk")
+    out = per_block.select(
+        "__blk", "__first",
+        F.lag("__last").over(in_order).alias("__prev_last"),
+        F.lag("__cum_last").over(in_order).alias("__prev_cum"),
+        *[F.lag(a).over(in_order).alias("__prev_" + a[2:]) for a in
+          [c for c in per_block.columns if c.startswith("__tail_")]])
+    continues = F.coalesce(F.col("__prev_last").eqNullSafe(F.col("__first")), F.lit(False))
+    return out.withColumn("__continues", continues)
+
+
+def rank_in_group(df: DataFrame, keys: Sequence[str], order: Sequence,
+                  name: str = "rank", blocks: int | None = None) -> DataFrame:
+    """Gap-free row number within each key group, safe for hot keys.
+
+    Rows are range-partitioned on (key, order) into balanced blocks, numbered
+    within (block, key), and shifted by the rows of the same key in earlier
+    blocks. Only a key that straddles a block boundary needs a shift, so the
+    shift table has at most one row per block and is broadcast.
+    """
+    ranged, edges = _ranged_blocks(df, keys, order, blocks)
+    local = Window.partitionBy("__blk", *keys).orderBy(*_order(order))
+    numbered = ranged.withColumn("__local", F.row_number().over(local))
+    carry = _carry_in(numbered, edges, keys)
+    shift = F.when(F.col("__continues") & _key_struct(keys).eqNullSafe(F.col("__first")),
+                   F.col("__prev_cum")).otherwise(F.lit(0))
+    return (numbered.join(F.broadcast(carry), "__blk", "left")
+                    .withColumn(name, (F.col("__local") + shift).cast("int"))
+                    .drop(*[c for c in numbered.columns if c.startswith("__")],
+                          *[c for c in carry.columns if c.startswith("__")]))
+
+
+def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                   name: str = "previous_value", blocks: int | None = None) -> DataFrame:
+    """The value of the previous row within each key group (NULL for the first),
+    in ascending order of the ``order`` columns; safe for hot keys.
+
+    As :func:`rank_in_group`: blocks of the range-partitioned rows, a lag
+    within (block, key), and for a key that continues from the previous block
+    the value of that block's last row, from a table of one row per block.
+    """
+    ascending = [F.col(c).asc_nulls_first() for c in order]
+    ranged, edges = _ranged_blocks(df, keys, ascending, blocks)
+    local = Window.partitionBy("__blk", *keys).orderBy(*ascending)
+    lagged = (ranged.withColumn("__local", F.row_number().over(local))
+                    .withColumn("__lag", F.lag(value).over(local)))
+    tail = F.max_by(F.col(value), F.struct(*[F.col(c) for c in order])).alias("__tail_value")
+    carry = _carry_in(lagged, edges, keys, [tail])
+    from_before = (F.col("__continues") & (F.col("__local") == 1)
+                   & _key_struct(keys).eqNullSafe(F.col("__first")))
+    out = (lagged.join(F.broadcast(carry), "__blk", "left")
+                 .withColumn(name, F.when(from_before, F.col("__prev_tail_value"))
+                             .otherwise(F.col("__lag"))))
+    return out.drop(*[c for c in out.columns if c.startswith("__")])
 
 
 def rolling_sum(df: DataFrame, order: Sequence[str], value: str, rows: int = 7,

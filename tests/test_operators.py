@@ -272,3 +272,25 @@ def test_report_scan_is_pruned_and_pushed_down(spark, sf_dir):
             ._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def _hot_key_rows(spark):
+    # made-up rows: key 7 holds a third of all rows, some values NULL, ties in the order
+    rng = random.Random(3)
+    data = []
+    for i in range(600):
+        key = 7 if i % 3 == 0 else rng.randrange(40)
+        data.append((i, key, rng.randrange(50), None if i % 17 == 0 else Decimal(rng.randrange(1000))))
+    return spark.createDataFrame(data, "id long, k long, d long, v decimal(18,2)")
+
+
+@pytest.mark.parametrize("blocks", [1, 4, 16])
+def test_rank_and_previous_value_match_plain_windows_with_a_hot_key(spark, blocks):
+    df = _hot_key_rows(spark)
+    order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
+    ranked = wn.rank_in_group(df, ["k"], order, "r", blocks=blocks)
+    plain = df.withColumn("r", F.row_number().over(Window.partitionBy("k").orderBy(*order)))
+    assert rows(ranked) == rows(plain)
+    prev = wn.previous_value(df, ["k"], ["d", "id"], "v", "p", blocks=blocks)
+    plain_prev = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("d", "id")))
+    assert rows(prev) == rows(plain_prev)
