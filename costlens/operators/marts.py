@@ -54,6 +54,12 @@ def stage_categories(categories: DataFrame) -> DataFrame:
                     "created_at", "updated_at"))
 
 
+def project_filter(df: DataFrame, cols: Sequence[str], predicate: Column) -> DataFrame:
+    """A few columns of a wide table under a filter; both reach the Parquet scan
+    (pushed filter and pruned read schema)."""
+    return df.where(predicate).select(*cols)
+
+
 def standardize_types(df: DataFrame, rules: dict[str, str], safe: bool = True) -> DataFrame:
     """Cast columns to agreed types (ids to text, flags to boolean, money to
     decimal...). ``safe`` uses ``try_cast`` so a bad value becomes NULL instead

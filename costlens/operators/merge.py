@@ -153,6 +153,20 @@ def replace_partitions(tgt: DataFrame, src: DataFrame, partition_cols: Sequence[
     return tgt.join(parts, list(partition_cols), "left_anti").unionByName(src.select(*tgt.columns))
 
 
+def merge_surrogate(tgt: DataFrame, src: DataFrame, natural_keys: Sequence[str], date_col: str,
+                    order: Sequence[str], days: int = 3, key_name: str = "surrogate_key") -> DataFrame:
+    """Upsert on a hashed key of ``natural_keys``, reprocessing a lookback window.
+
+    Source rows dated within ``days`` of the target's newest ``date_col`` get
+    the key (MD5 of the key columns as text, NULL as empty, joined by ``-``)
+    and are upserted on it, the newest by ``order`` winning.
+    """
+    from costlens.functions.columns import surrogate_key
+    recent = lookback_filter(src, tgt, date_col, days)
+    keyed = recent.withColumn(key_name, surrogate_key(*natural_keys))
+    return merge_upsert(tgt, keyed.select(*tgt.columns), [key_name], order)
+
+
 def insert_new(tgt: DataFrame, src: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows of ``src`` whose key is not yet in ``tgt`` (one per key)."""
     fresh = src.dropDuplicates(list(keys))
@@ -162,5 +176,5 @@ def insert_new(tgt: DataFrame, src: DataFrame, keys: Sequence[str]) -> DataFrame
 __all__ = [
     "high_water_filter", "lookback_filter", "fixed_lookback_filter", "merge_upsert",
     "merge_composite", "merge_columns", "delete_insert", "append_rows", "replace_partitions",
-    "insert_new", "newest_per_key", "top_per_group", "asc", "desc",
+    "insert_new", "merge_surrogate", "newest_per_key", "top_per_group", "asc", "desc",
 ]

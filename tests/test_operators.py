@@ -294,3 +294,51 @@ def test_rank_and_previous_value_match_plain_windows_with_a_hot_key(spark, block
     prev = wn.previous_value(df, ["k"], ["d", "id"], "v", "p", blocks=blocks)
     plain_prev = df.withColumn("p", F.lag("v").over(Window.partitionBy("k").orderBy("d", "id")))
     assert rows(prev) == rows(plain_prev)
+
+
+def test_merge_surrogate_upserts_recent_rows_on_the_hash(spark):
+    from costlens.functions.columns import surrogate_key
+    schema = "a long, b long, d date, v long"
+    src = spark.createDataFrame([(1, 1, dt.date(2026, 1, 10), 5), (2, None, dt.date(2026, 1, 1), 9)], schema)
+    tgt = (spark.createDataFrame([(1, 1, dt.date(2026, 1, 9), 1)], schema)
+           .withColumn("surrogate_key", surrogate_key("a", "b")))
+    out = M.merge_surrogate(tgt, src, ["a", "b"], "d", ["d"], days=3)
+    assert [(r.a, r.v) for r in out.collect()] == [(1, 5)]
+
+
+def test_run_incremental_strategies(spark, scratch_dir):
+    from costlens.sources import writer as W
+    schema = "k long, d date, v long"
+    day = dt.date(2026, 1, 1)
+    first = spark.createDataFrame([(1, day, 1), (2, day, 1)], schema)
+    later = spark.createDataFrame([(1, day, 2), (3, dt.date(2026, 1, 2), 1)], schema)
+    merged = W.run_incremental(first, f"{scratch_dir}/m", ["k"], ["v"], "d", 3, "merge", "d")
+    merged = W.run_incremental(later, f"{scratch_dir}/m", ["k"], ["v"], "d", 3, "merge", "d")
+    assert sorted((r.k, r.v) for r in merged.collect()) == [(1, 2), (2, 1), (3, 1)]
+    W.run_incremental(first, f"{scratch_dir}/a", strategy="append")
+    appended = W.run_incremental(first, f"{scratch_dir}/a", strategy="append", date_col=None)
+    assert appended.count() == 4
+    W.run_incremental(first, f"{scratch_dir}/o", strategy="insert_overwrite", partition_by="d")
+    over = W.run_incremental(later.where("k = 1"), f"{scratch_dir}/o", date_col="d",
+                             strategy="insert_overwrite", partition_by="d")
+    assert sorted((r.k, r.v) for r in over.collect()) == [(1, 2)]
+
+
+def test_freshness_overrides_and_missing_sources(spark):
+    import datetime as d2
+    utc = d2.timezone.utc
+    # made-up load times: feed a is 13 hours old, feed b 30 hours old
+    rows_ = [("a", d2.datetime(2026, 12, 31, 11, tzinfo=utc)), ("b", d2.datetime(2026, 12, 30, 18, tzinfo=utc))]
+    df = spark.createDataFrame(rows_, "source_system string, loaded_at timestamp")
+    from costlens.operators.freshness import check_freshness
+    out = {r.source_system: r.status for r in check_freshness(
+        df, as_of="2027-01-01 00:00:00", overrides={"a": (24, None), "b": (None, 48)},
+        expected_sources=["a", "b", "c"]).collect()}
+    assert out == {"a": "pass", "b": "warn", "c": "error"}
+
+
+def test_table_stats_from_file_metadata(spark, scratch_dir):
+    from costlens.sources.catalog import table_stats
+    spark.range(100).repartition(3).write.parquet(f"{scratch_dir}/t")
+    row = table_stats(spark, {"t": f"{scratch_dir}/t"}).first()
+    assert (row.table_name, row.row_count, row.files) == ("t", 100, 3) and row.bytes > 0
