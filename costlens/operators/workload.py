@@ -34,14 +34,22 @@ METERING_KEY = ("warehouse_name", "start_time")
 
 
 def recent_queries(qh: DataFrame, as_of, days: int | None, *conds: Column,
-                   dedup: bool = True) -> DataFrame:
+                   dedup: bool = True, cols: Sequence | None = None) -> DataFrame:
     """Statements started on or after ``as_of`` minus ``days`` that meet ``conds``,
-    one row per query_id."""
+    one row per query_id.
+
+    With ``cols`` only those columns (names or derived expressions, such as a
+    model name cut from the text) are kept before repeated rows are dropped,
+    so long statement texts never travel through the de-duplication shuffle.
+    Copies of a query are identical, so deriving first is exact.
+    """
     df = qh
     if days is not None:
         df = df.where(since_day("start_time", as_of, days))
     for cond in conds:
         df = df.where(cond)
+    if cols is not None:
+        df = df.select(QUERY_KEY, *[c for c in cols if not (isinstance(c, str) and c == QUERY_KEY)])
     return df.dropDuplicates([QUERY_KEY]) if dedup else df
 
 
@@ -93,8 +101,8 @@ def expensive_models(qh: DataFrame, as_of="2027-01-01", days: int = 30, min_seco
                contains_in_order(text, "create", "or", "replace", "table"),
                contains_in_order(text, "merge", "into")),
         ~contains_ci(text, "information_schema"), ~contains_ci(text, "account_usage"), dedup=dedup,
-    ).select(model_from_create().alias("model_name"), "warehouse_name", "total_elapsed_time",
-             "bytes_scanned", "rows_produced")
+        cols=[model_from_create().alias("model_name"), "warehouse_name", "total_elapsed_time",
+              "bytes_scanned", "rows_produced"])
     g = (rows.groupBy("model_name", "warehouse_name")
              .agg(F.count(F.lit(1)).alias("run_count"),
                   F.sum("total_elapsed_time").alias("ms"),
@@ -129,8 +137,15 @@ def top_build_statements(qh: DataFrame, as_of="2027-01-01", days: int = 30, limi
         .drop("total_elapsed_time")
 
 
-def _builds(qh, as_of, days, dedup, *conds):
-    return recent_queries(qh, as_of, days, is_success(), is_table_build(), *conds, dedup=dedup)
+#: Columns the table-build reports keep, with the model name cut from the text.
+def _build_cols(*extra):
+    return [model_from_create().alias("model_name"), "start_time", "total_elapsed_time",
+            "bytes_scanned", "rows_produced", "warehouse_name", "warehouse_size", *extra]
+
+
+def _builds(qh, as_of, days, dedup, *conds, cols=None):
+    return recent_queries(qh, as_of, days, is_success(), is_table_build(), *conds, dedup=dedup,
+                          cols=cols if cols is not None else _build_cols())
 
 
 def scan_to_output_ratio(qh: DataFrame, as_of="2027-01-01", days: int = 7,
@@ -139,7 +154,7 @@ def scan_to_output_ratio(qh: DataFrame, as_of="2027-01-01", days: int = 7,
     rows = _builds(qh, as_of, days, dedup, F.col("rows_produced") > 0,
                    F.col("bytes_scanned") > min_bytes)
     out = rows.select(
-        "query_id", model_from_create().alias("model_name"),
+        "query_id", "model_name",
         _bytes_to_gb("bytes_scanned").alias("gb_scanned"), "rows_produced",
         exact_ratio(F.col("bytes_scanned"), F.col("rows_produced") * 1000, 2)
         .alias("gb_per_million_rows"))
@@ -151,7 +166,7 @@ def wide_row_scans(qh: DataFrame, as_of="2027-01-01", days: int = 7, min_rows: i
     """Table builds that scan many bytes per output row."""
     rows = _builds(qh, as_of, days, dedup, F.col("rows_produced") > min_rows,
                    F.col("bytes_scanned") > F.col("rows_produced") * min_bytes_per_row)
-    out = rows.select("query_id", model_from_create().alias("model_name"), "rows_produced",
+    out = rows.select("query_id", "model_name", "rows_produced",
                       exact_ratio(F.col("bytes_scanned"), F.col("rows_produced"), 0)
                       .alias("bytes_per_row"))
     return _top(out, [F.col("bytes_per_row").desc(), F.col("query_id")], limit)
@@ -161,7 +176,7 @@ def slowest_builds(qh: DataFrame, as_of="2027-01-01", days: int = 7, limit: int
                    dedup: bool = True) -> DataFrame:
     """Slowest table builds with size and warehouse."""
     rows = _builds(qh, as_of, days, dedup)
-    out = rows.select("query_id", "start_time", model_from_create().alias("model_name"),
+    out = rows.select("query_id", "start_time", "model_name",
                       _ms_to_minutes("total_elapsed_time").alias("minutes"),
                       _bytes_to_gb("bytes_scanned").alias("gb_scanned"), "rows_produced",
                       "warehouse_name", "warehouse_size", "total_elapsed_time")
@@ -173,8 +188,9 @@ def spilling_queries(qh: DataFrame, as_of="2027-01-01", days: int = 7, limit: in
                      dedup: bool = True) -> DataFrame:
     """Table builds that spilled to local or remote storage."""
     local, remote = "bytes_spilled_to_local_storage", "bytes_spilled_to_remote_storage"
-    rows = _builds(qh, as_of, days, dedup, (F.col(local) > 0) | (F.col(remote) > 0))
-    out = rows.select("query_id", model_from_create().alias("model_name"),
+    rows = _builds(qh, as_of, days, dedup, (F.col(local) > 0) | (F.col(remote) > 0),
+                   cols=_build_cols(local, remote))
+    out = rows.select("query_id", "model_name",
                       _bytes_to_gb(local).alias("gb_spilled_local"),
                       _bytes_to_gb(remote).alias("gb_spilled_remote"), "warehouse_size",
                       (F.col(local).cast("decimal(38,0)") + F.col(remote)).alias("spilled"))
@@ -188,8 +204,9 @@ def poor_pruning(qh: DataFrame, as_of="2027-01-01", days: int = 7, min_partition
     Sorted by total partitions, so the biggest tables come first."""
     rows = _builds(qh, as_of, days, dedup, F.col("partitions_total") > min_partitions,
                    F.col("partitions_scanned").cast("double")
-                   > F.col("partitions_total").cast("double") * max_share)
-    out = rows.select("query_id", model_from_create().alias("model_name"), "partitions_scanned",
+                   > F.col("partitions_total").cast("double") * max_share,
+                   cols=_build_cols("partitions_scanned", "partitions_total"))
+    out = rows.select("query_id", "model_name", "partitions_scanned",
                       "partitions_total",
                       exact_ratio(F.col("partitions_scanned") * 100, F.col("partitions_total"), 1)
                       .alias("pct_scanned"))
@@ -202,13 +219,15 @@ def model_run_types(qh: DataFrame, model: str = "FCT_ORDERS", as_of="2027-01-01"
                     limit: int = 20, dedup: bool = True) -> DataFrame:
     """Recent runs of one model labelled incremental, full_refresh or unknown."""
     text = F.col("query_text")
-    rows = recent_queries(qh, as_of, days, is_success(),
-                          F.upper("query_type").isin("CREATE_TABLE_AS_SELECT", "MERGE"),
-                          contains_ci("query_text", model), dedup=dedup)
     run_type = (F.when(contains_ci(text, "merge"), "incremental")
                  .when(contains_in_order(text, "create", "or replace"), "full_refresh")
                  .otherwise("unknown"))
-    out = rows.select("query_id", "start_time", run_type.alias("run_type"),
+    rows = recent_queries(qh, as_of, days, is_success(),
+                          F.upper("query_type").isin("CREATE_TABLE_AS_SELECT", "MERGE"),
+                          contains_ci("query_text", model), dedup=dedup,
+                          cols=["start_time", run_type.alias("run_type"), "total_elapsed_time",
+                                "bytes_scanned"])
+    out = rows.select("query_id", "start_time", "run_type",
                       (F.col("total_elapsed_time") / F.lit(1000.0)).alias("seconds"),
                       _bytes_to_gb("bytes_scanned").alias("gb_scanned"))
     return _top(out, [F.col("start_time").desc(), F.col("query_id")], limit)
@@ -220,7 +239,8 @@ def model_recent_scans(qh: DataFrame, model: str = "FCT_ORDERS", as_of="2027-01-
                        dedup: bool = True) -> DataFrame:
     """Scan volume, rows and time per recent build of one model, newest first."""
     rows = recent_queries(qh, as_of, days, F.upper("query_type").isin(*statement_types),
-                          contains_ci("query_text", model), dedup=dedup)
+                          contains_ci("query_text", model), dedup=dedup,
+                          cols=["start_time", "bytes_scanned", "rows_produced", "total_elapsed_time"])
     out = rows.select("query_id", "start_time", _bytes_to_gb("bytes_scanned").alias("gb_scanned"),
                       "rows_produced", (F.col("total_elapsed_time") / F.lit(1000.0)).alias("seconds"))
     return _top(out, [F.col("start_time").desc(), F.col("query_id")], limit)
@@ -232,7 +252,8 @@ def model_daily_efficiency(qh: DataFrame, model: str = "FCT_ORDERS", as_of="2027
                            dedup: bool = True) -> DataFrame:
     """Per UTC day: runs, mean GB scanned and mean seconds of one model's builds."""
     rows = recent_queries(qh, as_of, days, F.upper("query_type").isin(*statement_types),
-                          contains_ci("query_text", model), dedup=dedup)
+                          contains_ci("query_text", model), dedup=dedup,
+                          cols=["start_time", "bytes_scanned", "total_elapsed_time"])
     return (rows.groupBy(F.to_date("start_time").alias("run_date"))
                 .agg(F.count(F.lit(1)).alias("runs"),
                      F.avg(_bytes_to_gb("bytes_scanned")).alias("avg_gb"),
@@ -251,8 +272,8 @@ def incremental_scan_ratio(qh: DataFrame, tables: DataFrame, schema: str = "MART
     floor. The status uses the unrounded ratio.
     """
     merges = recent_queries(qh, as_of, days, is_success(), F.upper("query_type") == "MERGE",
-                            dedup=dedup)
-    per_model = (merges.select(model_from_merge().alias("model_name"), "bytes_scanned")
+                            dedup=dedup, cols=[model_from_merge().alias("model_name"), "bytes_scanned"])
+    per_model = (merges.select("model_name", "bytes_scanned")
                        .where(F.col("model_name").isNotNull())
                        .groupBy("model_name")
                        .agg(F.count(F.lit(1)).alias("merge_runs"),
@@ -416,7 +437,7 @@ def weekly_models(qh: DataFrame, as_of="2027-01-01", days: int = 30, min_seconds
                   dedup: bool = True) -> DataFrame:
     """Weekly build minutes and runs per model (groups above ``min_seconds``)."""
     rows = _builds(qh, as_of, days, dedup)
-    g = (rows.groupBy(week_start("start_time").alias("week"), model_from_create().alias("model_name"))
+    g = (rows.groupBy(week_start("start_time").alias("week"), "model_name")
              .agg(F.sum("total_elapsed_time").alias("ms"), F.count(F.lit(1)).alias("runs"))
              .where(F.col("ms") > min_seconds * 1000))
     return g.select("week", "model_name", exact_ratio(F.col("ms"), F.lit(60000), 2)
@@ -466,8 +487,9 @@ def _dev_kind() -> Column:
 
 def dev_query_types(qh: DataFrame, as_of="2027-01-01", days: int = 7, dedup: bool = True) -> DataFrame:
     """Development queries (warehouse or user mentions dev) by kind of command."""
-    rows = recent_queries(qh, as_of, days, is_success(), _is_dev(), dedup=dedup)
-    g = (rows.groupBy(_dev_kind().alias("kind"))
+    rows = recent_queries(qh, as_of, days, is_success(), _is_dev(), dedup=dedup,
+                          cols=[_dev_kind().alias("kind"), "total_elapsed_time"])
+    g = (rows.groupBy("kind")
              .agg(F.count(F.lit(1)).alias("query_count"), F.sum("total_elapsed_time").alias("ms")))
     return g.select("kind", "query_count", exact_ratio(F.col("ms"), F.lit(60000), 2)
                     .alias("total_minutes"))
@@ -476,7 +498,8 @@ def dev_query_types(qh: DataFrame, as_of="2027-01-01", days: int = 7, dedup: boo
 def top_dev_users(qh: DataFrame, as_of="2027-01-01", days: int = 7, limit: int = 20,
                   dedup: bool = True) -> DataFrame:
     """Users who spend the most development query time."""
-    rows = recent_queries(qh, as_of, days, is_success(), _is_dev(), dedup=dedup)
+    rows = recent_queries(qh, as_of, days, is_success(), _is_dev(), dedup=dedup,
+                          cols=["user_name", "total_elapsed_time"])
     g = (rows.groupBy("user_name")
              .agg(F.count(F.lit(1)).alias("query_count"), F.sum("total_elapsed_time").alias("ms")))
     out = g.select("user_name", "query_count",
@@ -494,8 +517,9 @@ def selective_build_savings(qh: DataFrame, as_of="2027-01-01", days: int = 7,
     total minutes x ``saving_share`` x the share of full builds.
     """
     rows = recent_queries(qh, as_of, days, contains_ci("warehouse_name", "dev"), is_table_build(),
-                          dedup=dedup)
-    selective = contains_ci("query_text", "--select")
+                          dedup=dedup, cols=[contains_ci("query_text", "--select").alias("selective"),
+                                             "total_elapsed_time"])
+    selective = F.col("selective")
     g = rows.agg(F.count(F.lit(1)).alias("total_builds"),
                  F.count_if(selective).alias("selective_builds"),
                  F.count_if(~selective).alias("full_builds"),
@@ -559,8 +583,9 @@ def source_updates(qh: DataFrame, database: str = "RAW", as_of="2027-01-01", day
     """Per raw table: last load end, hours since then and load count, from
     successful INSERT and COPY statements. Unparsed table names are dropped."""
     rows = recent_queries(qh, as_of, days, is_success(), F.col("database_name") == database,
-                          F.upper("query_type").isin("INSERT", "COPY"), dedup=dedup)
-    named = rows.select(table_after_into().alias("table_name"), "end_time") \
+                          F.upper("query_type").isin("INSERT", "COPY"), dedup=dedup,
+                          cols=[table_after_into().alias("table_name"), "end_time"])
+    named = rows.select("table_name", "end_time") \
                 .where(F.col("table_name").isNotNull())
     as_of_ts = F.lit(to_instant(as_of))
     g = named.groupBy("table_name").agg(F.max("end_time").alias("last_update"),
@@ -699,10 +724,10 @@ def materialization_advice(tables: DataFrame, qh: DataFrame, as_of="2027-01-01",
     """
     builds = recent_queries(qh, as_of, days, is_success(),
                             F.upper("query_type").isin("CREATE_TABLE_AS_SELECT", "MERGE", "INSERT"),
-                            dedup=dedup)
-    named = builds.select(
-        F.upper(F.coalesce(model_from_create(), model_from_merge())).alias("model"),
-        "total_elapsed_time", "rows_produced").where(F.col("model").isNotNull())
+                            dedup=dedup,
+                            cols=[F.upper(F.coalesce(model_from_create(), model_from_merge())).alias("model"),
+                                  "total_elapsed_time", "rows_produced"])
+    named = builds.where(F.col("model").isNotNull())
     stats = named.groupBy("model").agg(F.count(F.lit(1)).alias("builds"),
                                        F.avg("total_elapsed_time").alias("avg_ms"),
                                        F.avg("rows_produced").alias("avg_rows_written"))
