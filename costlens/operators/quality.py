@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.functions.columns import is_success, is_table_build, contains_ci, since_day
+from costlens.functions.columns import contains_ci, is_success, is_table_build
 from costlens.operators.workload import recent_queries
 
 

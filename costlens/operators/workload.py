@@ -265,7 +265,7 @@ def incremental_scan_ratio(qh: DataFrame, tables: DataFrame, schema: str = "MART
                            as_of="2027-01-01", days: int = 7, min_table_bytes: int = 10**9,
                            not_incremental_above: float = 0.8, partial_above: float = 0.3,
                            dedup: bool = True) -> DataFrame:
-    """Judge whether merges scan only a small share of their target tables.
+    """Tell whether merges scan only a small share of their target tables.
 
     Merges are aggregated per model first (one small row per model), then
     matched case-insensitively to the undeleted catalog tables above the size
