@@ -7,7 +7,8 @@ merges only those, stages the result, and overwrites just those partitions in
 dynamic mode. Only the list of touched partition values reaches the driver.
 
 This is a single-writer scheme and not atomic across partitions. The staged
-result is kept until the overwrite succeeds so a failed load can be replayed.
+result is removed only after the overwrite succeeds, so a load that fails
+midway leaves it in place to be replayed.
 """
 
 from __future__ import annotations
@@ -138,14 +139,26 @@ def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(n, *partition_by)
 
 
-def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> tuple[DataFrame, str]:
+    """Write the merge result to a fresh staging folder beside the table.
+
+    The table is then overwritten from the staged copy, never from a plan that
+    still reads the table itself; until that succeeds the copy allows a replay.
+    """
     stage = f"{path.rstrip('/')}__staging/{uuid.uuid4().hex}"
     df = _by_partition(df, partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(stage)
-    return read_stored(df.sparkSession, stage, df)
+    return read_stored(df.sparkSession, stage, df), stage
+
+
+def _drop_staging(spark: SparkSession, stage: str) -> None:
+    """Remove a staging folder this run wrote, after the table took its rows."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(stage)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def table_has_rows(spark: SparkSession, path: str, like: DataFrame) -> bool:
@@ -168,8 +181,10 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     like = batch
     tgt = read_stored(spark, path, like)
     if not partition_by:
-        merged = merge(tgt, batch)
-        return materialize_table(_stage(merged, path, []), path)
+        staged, stage = _stage(merge(tgt, batch), path, [])
+        out = materialize_table(staged, path)
+        _drop_staging(spark, stage)
+        return out
     matched = (tgt.select(*keys, partition_by)
                   .join(batch.select(*keys).distinct(), list(keys), "left_semi")
                   .select(partition_by))
@@ -177,12 +192,13 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     if not touched:
         return tgt
     current = tgt.where(F.col(partition_by).isin(touched))
-    staged = _stage(merge(current, batch), path, [partition_by])
+    staged, stage = _stage(merge(current, batch), path, [partition_by])
     overwrite_partitions(staged, path, [partition_by])
     kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
     emptied = [v for v in touched if v not in kept]
     if emptied:
         _empty_partitions(spark, path, like, partition_by, emptied)
+    _drop_staging(spark, stage)
     return read_stored(spark, path, like)
 
 
@@ -247,8 +263,10 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
         touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
         tgt = tgt.where(F.col(partition_by).isin(touched))
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
-    staged = _stage(new_rows, path, parts)
-    return append_table(staged, path, parts)
+    staged, stage = _stage(new_rows, path, parts)
+    out = append_table(staged, path, parts)
+    _drop_staging(spark, stage)
+    return out
 
 
 #: Load strategies understood by :func:`run_incremental`.
