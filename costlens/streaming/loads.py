@@ -98,3 +98,22 @@ def stream_append_dedup(stream: DataFrame, dest: str, key: str, ts: str, checkpo
 def read_appended(spark: SparkSession, dest: str, like: DataFrame) -> DataFrame:
     """The appended events as stored, in the stream's columns."""
     return spark.read.parquet(dest).select(*like.columns)
+
+
+def stream_dedup_watermark(stream: DataFrame, dest: str, key: str, ts: str, checkpoint: str,
+                           lateness: str = "3 days", available_now: bool = True):
+    """Append events, dropping redeliveries of a key within ``lateness`` of the
+    first copy seen, with Spark's state store.
+
+    ``withWatermark`` bounds the state: a key is remembered until the
+    watermark passes its first copy plus ``lateness``. This suits feeds that
+    arrive in load order; within one micro-batch the first copy seen is kept,
+    which is not necessarily the earliest (use :func:`stream_append_dedup`
+    when that matters). The Parquet sink with a checkpoint is exactly-once.
+    """
+    deduped = (stream.withWatermark(ts, lateness)
+                     .dropDuplicatesWithinWatermark([key]))
+    writer = (deduped.writeStream.format("parquet").option("path", dest)
+                     .option("checkpointLocation", checkpoint).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()

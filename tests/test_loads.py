@@ -140,3 +140,19 @@ def test_stream_dedup_keeps_first_copies_within_lateness(spark, sf_dir, scratch_
              .where(F.col("a.loaded_at") < F.col("b.loaded_at"))
              .where(F.col("b.loaded_at") <= F.col("a.loaded_at") + F.expr("INTERVAL 3 DAYS")))
     assert pairs.count() == 0
+
+
+def test_watermark_dedup_keeps_each_event_once_within_lateness(spark, sf_dir, scratch_dir):
+    from costlens.streaming.loads import stream_dedup_watermark
+    feed, folder = _split_feed(spark, sf_dir, "app_events", scratch_dir, "loaded_at")
+    dest = f"{scratch_dir}/events_wm"
+    q = stream_dedup_watermark(read_stream(spark, folder, SCHEMAS["app_events"], 1), dest, "event_id",
+                               "loaded_at", f"{scratch_dir}/ckpt_wm", "3 days")
+    q.awaitTermination()
+    out = spark.read.parquet(dest).select(*feed.columns)
+    assert out.exceptAll(feed).count() == 0
+    assert out.select("event_id").distinct().count() == feed.select("event_id").distinct().count()
+    pairs = (out.alias("a").join(out.alias("b"), "event_id")
+             .where(F.col("a.loaded_at") < F.col("b.loaded_at"))
+             .where(F.col("b.loaded_at") <= F.col("a.loaded_at") + F.expr("INTERVAL 3 DAYS")))
+    assert pairs.count() == 0
