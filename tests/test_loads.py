@@ -156,3 +156,12 @@ def test_watermark_dedup_keeps_each_event_once_within_lateness(spark, sf_dir, sc
              .where(F.col("a.loaded_at") < F.col("b.loaded_at"))
              .where(F.col("b.loaded_at") <= F.col("a.loaded_at") + F.expr("INTERVAL 3 DAYS")))
     assert pairs.count() == 0
+
+
+def test_reports_on_loaded_history_skip_the_dedup(spark, sf_dir, scratch_dir):
+    from costlens.operators import tags, workload
+    raw = read_table(spark, sf_dir, "query_history")
+    history = loads.query_history_load(spark, sf_dir, f"{scratch_dir}/history")
+    for report in (workload.expensive_models, workload.queue_summary, workload.weekly_compute,
+                   workload.concurrent_queries, tags.cost_by_model):
+        same(report(raw), report(history, dedup=False))
