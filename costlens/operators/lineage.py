@@ -27,13 +27,23 @@ def _oriented(edges: DataFrame, direction: str, parent: str, child: str) -> Data
     return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
 
 
-def _next_level(frontier: DataFrame, known: DataFrame, edges: DataFrame) -> DataFrame:
+#: A frontier with at most this many nodes (a count observed on the previous
+#: write, so a proven bound) is broadcast: the edges are then joined map-side
+#: and never shuffled.
+BROADCAST_FRONTIER_ROWS = 2_000_000
+
+
+def _next_level(frontier: DataFrame, known: DataFrame, edges: DataFrame,
+                frontier_rows: int | None = None) -> DataFrame:
     """Nodes one edge beyond ``frontier`` that are not in ``known``.
 
     Candidates and known nodes meet in one aggregate (one shuffle with a
     map-side partial): a node is new when no known row carries it.
     """
-    candidates = (frontier.withColumnRenamed("node_id", "src").join(edges, "src")
+    src = frontier.withColumnRenamed("node_id", "src")
+    if frontier_rows is not None and frontier_rows <= BROADCAST_FRONTIER_ROWS:
+        src = F.broadcast(src)
+    candidates = (src.join(edges, "src")
                           .select(F.col("dst").alias("node_id"), F.lit(1).alias("fresh")))
     return (candidates.unionByName(known.select("node_id", F.lit(0).alias("fresh")))
                       .groupBy("node_id").agg(F.min("fresh").alias("fresh"))
@@ -55,7 +65,10 @@ def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: st
     edges_path = f"{workdir}__edges"
     pairs.write.mode("overwrite").parquet(edges_path)
     edges = spark.read.parquet(edges_path)
-    seeds.select(F.col("node_id")).distinct().write.mode("overwrite").parquet(f"{workdir}/depth=0")
+    seed_count = Observation("seeds")
+    (seeds.select(F.col("node_id")).distinct().observe(seed_count, F.count(F.lit(1)).alias("n"))
+          .write.mode("overwrite").parquet(f"{workdir}/depth=0"))
+    frontier_rows = seed_count.get["n"]
     depth = 0
     while max_depth is None or depth < max_depth:
         reached = spark.read.parquet(workdir)
@@ -65,7 +78,7 @@ def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: st
         for _ in range(levels_per_write):
             if max_depth is not None and depth + len(planned) >= max_depth:
                 break
-            level = _next_level(frontier, known, edges)
+            level = _next_level(frontier, known, edges, frontier_rows if not planned else None)
             planned.append(level.withColumn("depth", F.lit(depth + len(planned) + 1)))
             known = known.unionByName(level)
             frontier = level
@@ -76,7 +89,8 @@ def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: st
         counts = [F.count_if(F.col("depth") == depth + i + 1).alias(f"n{i}") for i in range(len(planned))]
         chunk.observe(seen, *counts).write.mode("append").partitionBy("depth").parquet(workdir)
         depth += len(planned)
-        if seen.get[f"n{len(planned) - 1}"] == 0:
+        frontier_rows = seen.get[f"n{len(planned) - 1}"]
+        if frontier_rows == 0:
             break
     return spark.read.parquet(workdir).select("node_id", F.col("depth").cast("int"))
 
