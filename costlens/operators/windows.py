@@ -104,7 +104,7 @@ def partition_totals(df: DataFrame, keys: Sequence[str], value: str,
                      count_name: str = "group_count", sum_name: str = "group_total") -> DataFrame:
     """Attach each key group's row count and value sum to every row (window form).
 
-    Equivalent to :func:`costlens.operators.joins.aggregate_join_back`; the
+    Equivalent to :func:`costlens.operators.marts.aggregate_join_back`; the
     window form sorts every row of a group in one task, the join form
     aggregates with a map-side combine and is the one to prefer at scale.
     """

@@ -738,7 +738,7 @@ def materialization_advice(tables: DataFrame, qh: DataFrame, as_of="2027-01-01",
     change = F.col("avg_rows_written") / F.col("row_count").cast("double")
     rows = F.col("row_count")
     advice = (F.when(rows.isNull() | F.col("builds").isNull(), "review")
-               .when((rows < small_rows) & (seconds < fast_seconds), "view")
+               .when(rows < small_rows, F.when(seconds < fast_seconds, "view").otherwise("review"))
                .when(rows <= large_rows, "table")
                .when(change < low_change, "incremental")
                .when(change > high_change, "table")

@@ -3,6 +3,8 @@ check suites: ``job(spark, base_dir, ...)`` returning a DataFrame."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,13 +61,15 @@ def build_tag(spark, base_dir, project="shop_analytics", target="prod", invocati
     """The JSON tag each model run would carry, for every undeleted model.
 
     Materialization follows the relation type: views are views, transient
-    tables are built incrementally, other tables are tables.
+    tables are built incrementally, other tables are tables. All models of one
+    build share its invocation id; without one, a fresh id is drawn once for
+    the whole build (a per-row ``uuid()`` would give every model its own).
     """
     rel = read_table(spark, base_dir, "relation_catalog").where(F.col("deleted").isNull())
     materialized = (F.when(F.col("table_type") == "VIEW", "view")
                      .when(F.col("table_type") == "TRANSIENT", "incremental")
                      .otherwise("table"))
-    invocation = F.lit(invocation_id) if invocation_id else F.expr("uuid()")
+    invocation = F.lit(invocation_id or str(uuid.uuid4()))
     tag = tg.build_tag(F.lower("table_name"), materialized, F.lit(project), F.lit(target),
                        invocation, F.lit(bool(full_refresh)))
     return rel.select("table_id", "table_schema", "table_name", tag.alias("query_tag"))

@@ -342,3 +342,91 @@ def test_table_stats_from_file_metadata(spark, scratch_dir):
     spark.range(100).repartition(3).write.parquet(f"{scratch_dir}/t")
     row = table_stats(spark, {"t": f"{scratch_dir}/t"}).first()
     assert (row.table_name, row.row_count, row.files) == ("t", 100, 3) and row.bytes > 0
+
+
+# ------------------------------------------------------------------ tags, sketches and advice
+
+def test_build_tag_round_trips_and_shares_one_invocation(spark, sf_dir):
+    from costlens.functions.columns import tag_fields
+    from costlens.plans import governance
+    catalog = read_table(spark, sf_dir, "relation_catalog").where(F.col("deleted").isNull())
+    tags = governance.build_tag(spark, sf_dir)
+    parsed = tags.select("table_name", "table_id", *tag_fields()).cache()
+    assert parsed.count() == catalog.count()
+    assert parsed.select("invocation_id").distinct().count() == 1
+    assert parsed.where(F.col("model") != F.lower("table_name")).count() == 0
+    typed = parsed.join(catalog.select("table_id", "table_type"), "table_id")
+    expected_mat = (F.when(F.col("table_type") == "VIEW", "view")
+                     .when(F.col("table_type") == "TRANSIENT", "incremental").otherwise("table"))
+    assert typed.where(F.col("materialized") != expected_mat).count() == 0
+    assert typed.where(F.col("is_incremental") != (F.col("materialized") == "incremental")).count() == 0
+    parsed.unpersist()
+    full = governance.build_tag(spark, sf_dir, invocation_id="run-1", full_refresh=True)
+    again = full.select(*tag_fields())
+    assert again.where(F.col("is_incremental")).count() == 0
+    assert [r[0] for r in again.select("invocation_id").distinct().collect()] == ["run-1"]
+
+
+def test_daily_sketches_merge_into_period_estimates(spark, sf_dir):
+    from costlens.operators.lateness import daily_user_sketches
+    events = read_table(spark, sf_dir, "app_events")
+    sketches = reports.daily_user_sketches(spark, sf_dir).cache()
+    per_day = {r.event_date: r.n for r in
+               sketches.select("event_date", F.hll_sketch_estimate("users_sketch").alias("n")).collect()}
+    dau = {r.event_date: r.active_users for r in reports.daily_active_users_approx(spark, sf_dir).collect()}
+    assert per_day == dau
+    # a month's estimate from unioned day sketches, against the exact distinct count
+    month = F.trunc("event_date", "month")
+    merged = {r.m: r.n for r in sketches.groupBy(month.alias("m"))
+              .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("n")).collect()}
+    exact = {r.m: r.n for r in events.groupBy(month.alias("m"))
+             .agg(F.count_distinct("user_id").alias("n")).collect()}
+    assert merged.keys() == exact.keys()
+    assert all(abs(merged[m] - exact[m]) <= 0.05 * max(exact[m], 1) for m in exact)
+    sketches.unpersist()
+    # made-up odd rows: a day with only NULL users keeps an empty sketch
+    odd = spark.createDataFrame([(dt.date(2026, 1, 1), None), (dt.date(2026, 1, 2), 7),
+                                 (dt.date(2026, 1, 2), 7), (dt.date(2026, 1, 2), 8)],
+                                "event_date date, user_id long")
+    est = {r.event_date: r.n for r in daily_user_sketches(odd)
+           .select("event_date", F.hll_sketch_estimate("users_sketch").alias("n")).collect()}
+    assert est == {dt.date(2026, 1, 1): 0, dt.date(2026, 1, 2): 2}
+
+
+def test_materialization_advice_bands(spark):
+    from costlens.operators.workload import materialization_advice
+    tables = spark.createDataFrame(
+        [(1, "MARTS", "SMALL_FAST", "TABLE", 500, None),
+         (2, "MARTS", "SMALL_SLOW", "TABLE", 500, None),
+         (3, "MARTS", "MID", "TABLE", 5_000_000, None),
+         (4, "MARTS", "BIG_QUIET", "TABLE", 100_000_000, None),
+         (5, "MARTS", "BIG_CHURN", "TABLE", 100_000_000, None),
+         (6, "MARTS", "BIG_BETWEEN", "TABLE", 100_000_000, None),
+         (7, "MARTS", "NEVER_BUILT", "TABLE", 100, None),
+         (8, "MARTS", "GONE", "TABLE", 100, dt.datetime(2026, 12, 1)),
+         (9, "MARTS", "A_VIEW", "VIEW", None, None)],
+        "table_id long, table_schema string, table_name string, table_type string, "
+        "row_count long, deleted timestamp")
+    t = dt.datetime(2026, 12, 20, 10)
+
+    def build(qid, name, ms, rows, status="SUCCESS", kind="CREATE_TABLE_AS_SELECT"):
+        text = (f"create or replace transient table analytics.marts.{name.lower()} as select 1"
+                if kind == "CREATE_TABLE_AS_SELECT" else f"merge into analytics.marts.{name.lower()} using x")
+        return (qid, text, kind, status, t, ms, rows)
+
+    # made-up build statements; q1 is repeated as a copy, q9 failed and is ignored
+    builds = [build("q1", "SMALL_FAST", 1_000, 500), build("q1", "SMALL_FAST", 1_000, 500),
+              build("q2", "SMALL_SLOW", 120_000, 500),
+              build("q3", "MID", 5_000, 5_000_000),
+              build("q4", "BIG_QUIET", 60_000, 1_000_000, kind="MERGE"),
+              build("q5", "BIG_CHURN", 60_000, 90_000_000),
+              build("q6", "BIG_BETWEEN", 60_000, 40_000_000),
+              build("q9", "BIG_QUIET", 60_000, 100_000_000, status="FAILED_WITH_ERROR")]
+    qh = spark.createDataFrame(builds, "query_id string, query_text string, query_type string, "
+                                       "execution_status string, start_time timestamp, "
+                                       "total_elapsed_time long, rows_produced long")
+    out = {r.table_name: (r.builds, r.advice)
+           for r in materialization_advice(tables, qh, as_of="2027-01-01", days=30).collect()}
+    assert out == {"SMALL_FAST": (1, "view"), "SMALL_SLOW": (1, "review"), "MID": (1, "table"),
+                   "BIG_QUIET": (1, "incremental"), "BIG_CHURN": (1, "table"),
+                   "BIG_BETWEEN": (1, "review"), "NEVER_BUILT": (0, "review")}
