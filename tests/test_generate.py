@@ -1,0 +1,92 @@
+"""Sample-table generators: exact shapes, partition independence and the
+append-then-load-incrementally round trip they exist for."""
+
+import datetime as dt
+
+from pyspark.sql import functions as F
+
+from costlens.operators import merge as M
+from costlens.sources import generate as G
+from costlens.sources import writer as W
+
+AS_OF = dt.date(2026, 6, 30)
+
+
+def test_orders_follow_their_rules(spark):
+    orders = G.gen_orders(spark, 10_000, as_of=AS_OF, customers=700).cache()
+    assert orders.count() == 10_000
+    assert orders.select("order_id").distinct().count() == 10_000
+    by_status = {r.order_status: r["count"] for r in orders.groupBy("order_status").count().collect()}
+    assert by_status == {s: 2_000 for s in G.ORDER_STATUSES}
+    bounds = orders.agg(F.min("customer_id"), F.max("customer_id"), F.min("order_date"),
+                        F.max("order_date"), F.min("order_total"), F.max("order_total")).first()
+    assert (bounds[0], bounds[1]) == (0, 699)
+    assert (bounds[2], bounds[3]) == (AS_OF - dt.timedelta(days=364), AS_OF)
+    assert 10 <= bounds[4] and bounds[5] < 510
+    first = orders.where("order_id = 9999").first()
+    assert first.created_at == dt.datetime(2024, 1, 1, 2, 46, 39)
+    lag = orders.select((F.unix_timestamp("updated_at") - F.unix_timestamp("created_at")).alias("s"),
+                        F.pmod("order_id", F.lit(86_400)).alias("want"))
+    assert lag.where(F.col("s") != F.col("want")).count() == 0
+    orders.unpersist()
+
+
+def test_other_tables_follow_their_rules(spark):
+    customers = G.gen_customers(spark, 1_000, as_of=AS_OF)
+    c7 = customers.where("customer_id = 7").first()
+    assert (c7.email, c7.company_name, c7.segment) == ("customer_7@example.com", "Company 7", "enterprise")
+    assert c7.created_at == AS_OF - dt.timedelta(days=7)
+    products = G.gen_products(spark, 1_000)
+    p3 = products.where("product_id = 3").first()
+    assert (p3.product_name, p3.category) == ("Product 3", "Sports")
+    assert products.where((F.col("base_price") < 10) | (F.col("base_price") >= 210)).count() == 0
+    items = G.gen_order_items(spark, 1_000, as_of=AS_OF, orders=40, products=30)
+    i23 = items.where("order_item_id = 23").first()
+    assert (i23.order_id, i23.product_id, i23.line_item_number, i23.quantity) == (23, 23, 4, 4)
+    assert items.where((F.col("unit_price") < 5) | (F.col("unit_price") >= 105)).count() == 0
+
+
+def test_rows_do_not_depend_on_partitioning(spark):
+    one = G.gen_order_items(spark, 5_000, as_of=AS_OF, seed=3, partitions=1)
+    many = G.gen_order_items(spark, 5_000, as_of=AS_OF, seed=3, partitions=7)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    other = G.gen_order_items(spark, 5_000, as_of=AS_OF, seed=4, partitions=7)
+    assert other.exceptAll(one).count() > 4_000
+
+
+def test_uniform_values_are_spread_evenly(spark):
+    u = spark.range(100_000).select(G.uniform(11, F.col("id")).alias("u"))
+    stats = u.agg(F.min("u"), F.max("u"), F.avg("u"),
+                  F.count_if(F.col("u") < 0.1).alias("low")).first()
+    assert 0 <= stats[0] and stats[1] < 1
+    assert abs(stats[2] - 0.5) < 0.01
+    assert abs(stats["low"] - 10_000) < 5 * (100_000 * 0.1 * 0.9) ** 0.5
+
+
+def test_batch_ids_continue_after_the_largest(spark):
+    empty = spark.createDataFrame([], "order_item_id long")
+    assert [r.order_item_id for r in G.gen_item_batch(empty, 3, as_of=AS_OF).collect()] == [0, 1, 2]
+    existing = spark.createDataFrame([(5,), (41,), (None,)], "order_item_id long")
+    batch = G.gen_item_batch(existing, 4, as_of=AS_OF, loaded_at=dt.datetime(2026, 6, 30, 12))
+    assert sorted(r.order_item_id for r in batch.collect()) == [42, 43, 44, 45]
+    assert {(r.order_date, r.created_at) for r in batch.collect()} == {(AS_OF, dt.datetime(2026, 6, 30, 12))}
+
+
+def test_appended_batch_reaches_the_table_through_a_lookback_load(spark, scratch_dir):
+    source_path, model_path = f"{scratch_dir}/sample_order_items", f"{scratch_dir}/order_items"
+    G.gen_order_items(spark, 5_000, as_of=AS_OF, orders=1_000, products=50).write.parquet(source_path)
+    W.run_incremental(spark.read.parquet(source_path), model_path, ["order_item_id"], ["created_at"],
+                      "order_date", 3, "merge")
+    next_day = AS_OF + dt.timedelta(days=1)
+    (G.gen_item_batch(spark.read.parquet(source_path), 500, as_of=next_day,
+                      loaded_at=dt.datetime(2026, 7, 1, 6))
+      .write.mode("append").parquet(source_path))
+    grown = spark.read.parquet(source_path)
+    assert grown.count() == 5_500 and grown.select("order_item_id").distinct().count() == 5_500
+    # the second run reads only rows dated within three days of the stored maximum
+    picked = M.lookback_filter(grown, spark.read.parquet(model_path), "order_date", 3)
+    brute = grown.where(F.col("order_date") >= F.lit(AS_OF - dt.timedelta(days=3)))
+    assert picked.count() == brute.count() < 600
+    loaded = W.run_incremental(grown, model_path, ["order_item_id"], ["created_at"], "order_date", 3, "merge")
+    assert loaded.count() == 5_500
+    assert loaded.exceptAll(grown).count() == 0 and grown.exceptAll(loaded).count() == 0
