@@ -140,6 +140,17 @@ def aggregate_join_back(orders: DataFrame, key: str = "customer_id", value: str
 
 # ------------------------------------------------------------------ marts
 
+def filtered_group_count(df: DataFrame, key: str, predicate: Column,
+                         name: str = "event_count") -> DataFrame:
+    """Rows per ``key`` among those meeting ``predicate``.
+
+    The filter sits below the aggregate, so it reaches the Parquet scan as a
+    pushed filter and only matching rows feed the map-side partial count; a
+    key holding a third of the rows is pre-counted in every task.
+    """
+    return df.where(predicate).groupBy(key).agg(F.count(F.lit(1)).alias(name))
+
+
 def customer_metrics(orders: DataFrame) -> DataFrame:
     """Per customer: order count, total, exact mean, first and last order date."""
     return (orders.where(F.col("customer_id").isNotNull())

@@ -141,8 +141,8 @@ def customer_metrics(spark, base_dir):
 
 def event_count_for_type(spark, base_dir, event_type="purchase"):
     """Events of one type per user (filtered before grouping)."""
-    return (_events(spark, base_dir).where(F.col("event_type") == event_type)
-            .groupBy("user_id").agg(F.count(F.lit(1)).alias("event_count")))
+    return mt.filtered_group_count(_events(spark, base_dir), "user_id",
+                                   F.col("event_type") == event_type)
 
 
 # ------------------------------------------------------------ joins and marts
