@@ -398,25 +398,32 @@ def concurrent_queries(qh: DataFrame, as_of="2027-01-01", days: int = 1, name_pa
 
     Each query q pairs with every query p on its warehouse that was running
     when q started (p.start <= q.start <= p.end, q itself included); per
-    start minute the distinct partners are counted. Instead of joining on the
-    warehouse alone (quadratic in a busy warehouse), every p is expanded into
-    the minutes it spans and joined to the starts on (warehouse, minute), then
-    the exact range test is applied. Work grows with total running minutes.
+    start minute the distinct partners are counted.
+
+    Joining on the warehouse alone is quadratic in a busy warehouse, and so is
+    joining every start of a minute to every query running in it. Instead each
+    p is expanded into the minutes it spans and meets one row per (warehouse,
+    minute): the earliest start in that minute. p counts in minute M exactly
+    when that earliest start is at or before p's end. In p's own start minute
+    this always holds (p is one of the starts), and in a later minute every
+    start is after p's start, so only the end needs checking. The join is
+    many-to-one, the per-minute minimum is pre-aggregated map-side, and work
+    grows with total running minutes, not with their square.
     """
     rows = recent_queries(qh, as_of, days, is_success(), contains_ci("warehouse_name", name_part),
                           F.col("end_time").isNotNull(), dedup=dedup)
     rows = rows.select("query_id", "warehouse_name", "start_time", "end_time")
-    starts = rows.select(F.col("warehouse_name"), F.col("start_time").alias("q_start"),
-                         F.date_trunc("minute", "start_time").alias("minute"))
+    first_starts = (rows.groupBy("warehouse_name", F.date_trunc("minute", "start_time").alias("minute"))
+                        .agg(F.min("start_time").alias("first_start")))
     spans = (rows.where(F.col("end_time") >= F.col("start_time"))
                  .select(F.col("query_id").alias("partner_id"), "warehouse_name",
-                         F.col("start_time").alias("p_start"), F.col("end_time").alias("p_end"),
+                         F.col("end_time").alias("p_end"),
                          F.explode(F.sequence(F.date_trunc("minute", "start_time"),
                                               F.date_trunc("minute", "end_time"),
                                               F.expr("INTERVAL 1 MINUTE"))).alias("minute")))
-    pairs = (starts.join(spans, ["warehouse_name", "minute"])
-                   .where((F.col("p_start") <= F.col("q_start")) & (F.col("q_start") <= F.col("p_end")))
-                   .select("minute", "partner_id").distinct())
+    pairs = (spans.join(first_starts, ["warehouse_name", "minute"])
+                  .where(F.col("first_start") <= F.col("p_end"))
+                  .select("minute", "partner_id").distinct())
     counted = pairs.groupBy("minute").agg(F.count(F.lit(1)).alias("concurrent"))
     return _top(counted, [F.col("concurrent").desc(), F.col("minute")], limit)
 

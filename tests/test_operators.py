@@ -430,3 +430,32 @@ def test_materialization_advice_bands(spark):
     assert out == {"SMALL_FAST": (1, "view"), "SMALL_SLOW": (1, "review"), "MID": (1, "table"),
                    "BIG_QUIET": (1, "incremental"), "BIG_CHURN": (1, "table"),
                    "BIG_BETWEEN": (1, "review"), "NEVER_BUILT": (0, "review")}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_concurrent_queries_equal_brute_force_pairs(spark, seed):
+    from costlens.operators.workload import concurrent_queries
+    rnd = random.Random(seed)
+    base = dt.datetime(2026, 12, 31, 10)
+    rows = []
+    for i in range(300):
+        start = base + dt.timedelta(seconds=rnd.randrange(0, 30 * 60))
+        end = start + dt.timedelta(seconds=rnd.choice([0, 1, 5, 59, 60, 61, 150, 900]))
+        rows.append((f"q{i}", rnd.choice(["DBT_WH", "dbt_small", "ADHOC"]), start, end, "SUCCESS"))
+    # made-up odd rows: an end before the start, a NULL end, a failed query and a repeated copy
+    rows += [("bad_end", "DBT_WH", base + dt.timedelta(minutes=3), base + dt.timedelta(minutes=2), "success"),
+             ("lonely_bad_end", "dbt_lonely", base, base - dt.timedelta(seconds=1), "SUCCESS"),
+             ("no_end", "DBT_WH", base + dt.timedelta(minutes=4), None, "SUCCESS"),
+             ("failed", "DBT_WH", base, base + dt.timedelta(hours=1), "FAILED"),
+             rows[0]]
+    qh = spark.createDataFrame(rows, "query_id string, warehouse_name string, start_time timestamp, "
+                                     "end_time timestamp, execution_status string")
+    got = {r.minute: r.concurrent for r in concurrent_queries(qh, "2027-01-01", 1, limit=10_000).collect()}
+    kept = {r[0]: r for r in rows if r[4].lower() == "success" and "dbt" in r[1].lower() and r[3] is not None}
+    want = {}
+    for q in kept.values():
+        minute = q[2].replace(second=0, microsecond=0)
+        partners = {p[0] for p in kept.values() if p[1] == q[1] and p[2] <= q[2] <= p[3]}
+        want.setdefault(minute, set()).update(partners)
+    # a start whose only candidate partner ended before it began pairs with nothing
+    assert got == {m: len(ps) for m, ps in want.items() if ps}
