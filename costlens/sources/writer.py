@@ -16,8 +16,9 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from costlens.operators import merge as M
 
@@ -128,15 +129,27 @@ def _empty_partitions(spark: SparkSession, path: str, like: DataFrame,
               .option("partitionOverwriteMode", "static").parquet(part))
 
 
+def _row_hash(df: DataFrame) -> Column:
+    """A deterministic hash of a row's hashable columns (maps and variants are skipped)."""
+    cols = [F.col(f.name) for f in df.schema.fields
+            if not isinstance(f.dataType, (T.MapType, T.VariantType))]
+    return F.xxhash64(*cols) if cols else F.lit(0)
+
+
 def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     """Range-partition rows on the table's partition columns before a write, so
     each task writes a contiguous run of partition values (one or two files per
-    partition instead of one per task and partition). A large partition value
-    is split across tasks by the range sampler."""
+    partition instead of one per task and partition).
+
+    Equal range keys always share a task, so a hash of the row is the last
+    range key: the sampler then cuts a partition value holding a large share of
+    the rows into several tasks (several files in its folder). The hash is
+    deterministic, so a retried task gets the same rows.
+    """
     if not partition_by:
         return df
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_by)
+    return df.repartitionByRange(n, *partition_by, _row_hash(df))
 
 
 def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> tuple[DataFrame, str]:

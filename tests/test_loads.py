@@ -165,3 +165,15 @@ def test_reports_on_loaded_history_skip_the_dedup(spark, sf_dir, scratch_dir):
     for report in (workload.expensive_models, workload.queue_summary, workload.weekly_compute,
                    workload.concurrent_queries, tags.cost_by_model):
         same(report(raw), report(history, dedup=False))
+
+
+def test_hot_partition_value_is_written_by_several_tasks(spark):
+    from costlens.sources.writer import _by_partition
+    hot = dt.date(2026, 1, 1)
+    # made-up rows: one day holds a third of them
+    df = spark.range(60_000).select(
+        "id", F.when(F.col("id") % 3 == 0, F.lit(hot))
+               .otherwise(F.date_add(F.lit(dt.date(2026, 2, 1)), (F.col("id") % 50).cast("int"))).alias("d"))
+    laid = _by_partition(df, ["d"]).withColumn("task", F.spark_partition_id())
+    assert laid.where(F.col("d") == F.lit(hot)).select("task").distinct().count() >= 2
+    assert laid.drop("task").exceptAll(df).count() == 0 and df.exceptAll(laid.drop("task")).count() == 0
