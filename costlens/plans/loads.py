@@ -117,17 +117,23 @@ def fct_order_items(spark, base_dir, out_dir=None, lookback_days=3, full_refresh
 
     First run: every current line. Later runs reprocess only lines updated
     within ``lookback_days`` of the table's newest updated_at and upsert them
-    on order_item_key (the newest line version wins).
+    on order_item_key (the newest line version wins). A later run also picks
+    the current version of only the orders those lines belong to (a semi join
+    on their order ids), so the order feed's de-duplication shuffle carries
+    the refreshed orders, not the whole feed.
     """
     path = _where(spark, out_dir, "fct_order_items")
     raw_lines = read_table(spark, base_dir, "order_lines")
-    orders = mt.current_orders(read_table(spark, base_dir, "shop_orders"))
+    order_feed = read_table(spark, base_dir, "shop_orders")
     products = read_table(spark, base_dir, "product_catalog")
     first = full_refresh or not W.table_exists(spark, path)
     if not first:
         stored = spark.read.parquet(path)
         raw_lines = M.lookback_filter(raw_lines, stored, "updated_at", lookback_days)
-    fact = mt.fct_order_items(mt.current_lines(raw_lines), orders, products)
+    lines = mt.current_lines(raw_lines)
+    if not first:
+        order_feed = order_feed.join(lines.select("order_id").distinct(), "order_id", "left_semi")
+    fact = mt.fct_order_items(lines, mt.current_orders(order_feed), products)
     return W.upsert_table(fact, path, ["order_item_key"], ["updated_at", "quantity"], "order_date",
                           full_refresh)
 
