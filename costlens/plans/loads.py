@@ -22,21 +22,38 @@ def _where(spark, out_dir, name):
     return out_dir or W.new_location(spark, name)
 
 
-def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False) -> DataFrame:
+def _recent_feed(spark, feed: DataFrame, path: str, lookback_days: int | None,
+                 full_refresh: bool) -> DataFrame:
+    """The feed rows a later run needs: those loaded on or after the stored
+    table's newest ``_loaded_at`` minus ``lookback_days``. A first run, a full
+    refresh or ``lookback_days=None`` takes the whole feed."""
+    if full_refresh or lookback_days is None or not W.table_has_rows(spark, path, feed):
+        return feed
+    return M.lookback_filter(feed, W.read_stored(spark, path, feed), "_loaded_at", lookback_days)
+
+
+def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=3) -> DataFrame:
     """Fold the order change feed into a current orders table (one row per order).
 
     Newest version wins by (updated_at, _loaded_at); the table is partitioned
-    by order_date, so a batch rewrites only the days it touches.
+    by order_date, so a batch rewrites only the days it touches. A later run
+    reads only feed rows loaded within ``lookback_days`` of the newest stored
+    load, so its de-duplication shuffle carries the new changes, not the
+    whole feed.
     """
     path = _where(spark, out_dir, "orders")
-    feed = read_table(spark, base_dir, "shop_orders")
+    feed = _recent_feed(spark, read_table(spark, base_dir, "shop_orders"), path, lookback_days,
+                        full_refresh)
     return W.upsert_table(feed, path, ["order_id"], list(mt.ORDER_VERSION), "order_date", full_refresh)
 
 
-def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False) -> DataFrame:
-    """Fold the customer change feed into a current customers table."""
+def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=3) -> DataFrame:
+    """Fold the customer change feed into a current customers table; a later
+    run reads only feed rows loaded within ``lookback_days`` of the newest
+    stored load."""
     path = _where(spark, out_dir, "customers")
-    feed = read_table(spark, base_dir, "shop_customers")
+    feed = _recent_feed(spark, read_table(spark, base_dir, "shop_customers"), path, lookback_days,
+                        full_refresh)
     return W.upsert_table(feed, path, ["customer_id"], list(mt.ORDER_VERSION), None, full_refresh)
 
 

@@ -4,6 +4,7 @@ streams equal the batch load, and stale rows never win."""
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import to_instant
@@ -41,6 +42,19 @@ def test_incremental_upsert_equals_full_refresh(spark, sf_dir, scratch_dir):
     same(incremental, full)
 
 
+@pytest.mark.parametrize("table, job, key", [("shop_orders", loads.orders_upsert, "order_id"),
+                                              ("shop_customers", loads.customers_upsert, "customer_id")])
+def test_lookback_run_of_the_job_equals_full_refresh(spark, sf_dir, scratch_dir, table, job, key):
+    feed = read_table(spark, sf_dir, table)
+    path = f"{scratch_dir}/{table}"
+    partition = "order_date" if table == "shop_orders" else None
+    W.upsert_table(feed.where(F.col("_loaded_at") < F.lit(CUTOFF)), path, [key], list(mt.ORDER_VERSION),
+                   partition)
+    refreshed = sorted(spark_rows(job(spark, sf_dir, path)), key=repr)
+    assert refreshed == sorted(spark_rows(job(spark, sf_dir, f"{scratch_dir}/{table}_full")), key=repr)
+    assert sorted(spark_rows(job(spark, sf_dir, path)), key=repr) == refreshed
+
+
 def test_older_row_never_replaces_newer_stored_row(spark, sf_dir, scratch_dir):
     feed = read_table(spark, sf_dir, "shop_orders")
     path = f"{scratch_dir}/orders"
