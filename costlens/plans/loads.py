@@ -23,13 +23,13 @@ def _where(spark, out_dir, name):
 
 
 def _recent_feed(spark, feed: DataFrame, path: str, lookback_days: int | None,
-                 full_refresh: bool) -> DataFrame:
-    """The feed rows a later run needs: those loaded on or after the stored
-    table's newest ``_loaded_at`` minus ``lookback_days``. A first run, a full
+                 full_refresh: bool = False, col: str = "_loaded_at") -> DataFrame:
+    """The feed rows a later run needs: those with ``col`` on or after the
+    stored table's newest ``col`` minus ``lookback_days``. A first run, a full
     refresh or ``lookback_days=None`` takes the whole feed."""
     if full_refresh or lookback_days is None or not W.table_has_rows(spark, path, feed):
         return feed
-    return M.lookback_filter(feed, W.read_stored(spark, path, feed), "_loaded_at", lookback_days)
+    return M.lookback_filter(feed, W.read_stored(spark, path, feed), col, lookback_days)
 
 
 def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=3) -> DataFrame:
@@ -90,33 +90,39 @@ def events_incremental_load(spark, base_dir, out_dir=None, lookback_days=3,
     return out
 
 
-def query_history_load(spark, base_dir, out_dir=None) -> DataFrame:
+def query_history_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFrame:
     """Load the raw query log into a history table partitioned by start date.
 
     Reads with the declared schema, quarantines rows without a query_id or
     start_time, and inserts only query_ids not yet stored (copies of a query
-    are identical, one is kept). The key scan of the stored table touches
-    only the start dates present in the batch. A rerun adds nothing.
+    are identical, one is kept). A later run reads only log rows that started
+    within ``lookback_days`` of the newest stored start (the log's arrival
+    delay must stay below it; ``None`` reads the whole log), and the key scan
+    of the stored table touches only the start dates present in that batch.
+    A rerun adds nothing.
     """
     path = _where(spark, out_dir, "query_history")
     raw = read_table(spark, base_dir, "query_history", SCHEMAS["query_history"])
     bad = F.col("query_id").isNull() | F.col("start_time").isNull()
     rejected = raw.where(bad)
     rows = raw.where(~bad).withColumn("start_date", F.to_date("start_time"))
+    rows = _recent_feed(spark, rows, path, lookback_days, col="start_time")
     stored = W.insert_new_rows(rows, path, ["query_id"], "start_date")
     if not rejected.isEmpty():
         W.append_table(rejected, path.rstrip("/") + "__quarantine")
     return stored.drop("start_date")
 
 
-def metering_load(spark, base_dir, out_dir=None) -> DataFrame:
+def metering_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFrame:
     """Load hourly warehouse metering keyed by (warehouse_name, start_time).
 
     Insert-only: copies of a warehouse-hour are identical and one is kept; a
-    rerun changes nothing."""
+    rerun changes nothing. A later run reads only hours within
+    ``lookback_days`` of the newest stored hour (``None`` reads everything)."""
     path = _where(spark, out_dir, "warehouse_metering")
     raw = read_table(spark, base_dir, "warehouse_metering")
     rows = raw.withColumn("start_date", F.to_date("start_time"))
+    rows = _recent_feed(spark, rows, path, lookback_days, col="start_time")
     stored = W.insert_new_rows(rows, path, ["warehouse_name", "start_time"], "start_date")
     return stored.drop("start_date")
 

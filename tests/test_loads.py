@@ -55,6 +55,19 @@ def test_lookback_run_of_the_job_equals_full_refresh(spark, sf_dir, scratch_dir,
     assert sorted(spark_rows(job(spark, sf_dir, path)), key=repr) == refreshed
 
 
+@pytest.mark.parametrize("table, job, key", [("query_history", loads.query_history_load, ["query_id"]),
+                                              ("warehouse_metering", loads.metering_load,
+                                               ["warehouse_name", "start_time"])])
+def test_insert_only_lookback_run_equals_full_load(spark, sf_dir, scratch_dir, table, job, key):
+    rows = (read_table(spark, sf_dir, table).where(F.col("start_time") < F.lit(CUTOFF))
+            .withColumn("start_date", F.to_date("start_time")))
+    path = f"{scratch_dir}/{table}"
+    W.insert_new_rows(rows, path, key, "start_date")
+    later = sorted(spark_rows(job(spark, sf_dir, path)), key=repr)
+    assert later == sorted(spark_rows(job(spark, sf_dir, f"{scratch_dir}/{table}_full")), key=repr)
+    assert sorted(spark_rows(job(spark, sf_dir, path)), key=repr) == later
+
+
 def test_older_row_never_replaces_newer_stored_row(spark, sf_dir, scratch_dir):
     feed = read_table(spark, sf_dir, "shop_orders")
     path = f"{scratch_dir}/orders"
