@@ -57,12 +57,16 @@ def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback
     return W.upsert_table(feed, path, ["customer_id"], list(mt.ORDER_VERSION), None, full_refresh)
 
 
-def order_lines_composite_merge(spark, base_dir, out_dir=None, full_refresh=False) -> DataFrame:
+def order_lines_composite_merge(spark, base_dir, out_dir=None, full_refresh=False,
+                                lookback_days=3) -> DataFrame:
     """Upsert order line corrections on (order_id, line_item_number).
 
-    Newest correction wins by updated_at, ties to the larger quantity."""
+    Newest correction wins by updated_at, ties to the larger quantity. A later
+    run reads only corrections updated within ``lookback_days`` of the newest
+    stored update (``None`` reads the whole feed)."""
     path = _where(spark, out_dir, "order_lines")
-    feed = read_table(spark, base_dir, "order_lines")
+    feed = _recent_feed(spark, read_table(spark, base_dir, "order_lines"), path, lookback_days,
+                        full_refresh, col="updated_at")
     return W.upsert_table(feed, path, list(mt.LINE_KEY), list(mt.LINE_VERSION), "order_date",
                           full_refresh)
 

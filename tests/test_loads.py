@@ -42,14 +42,16 @@ def test_incremental_upsert_equals_full_refresh(spark, sf_dir, scratch_dir):
     same(incremental, full)
 
 
-@pytest.mark.parametrize("table, job, key", [("shop_orders", loads.orders_upsert, "order_id"),
-                                              ("shop_customers", loads.customers_upsert, "customer_id")])
-def test_lookback_run_of_the_job_equals_full_refresh(spark, sf_dir, scratch_dir, table, job, key):
+@pytest.mark.parametrize("table, job, keys, order, partition, loaded", [
+    ("shop_orders", loads.orders_upsert, ["order_id"], mt.ORDER_VERSION, "order_date", "_loaded_at"),
+    ("shop_customers", loads.customers_upsert, ["customer_id"], mt.ORDER_VERSION, None, "_loaded_at"),
+    ("order_lines", loads.order_lines_composite_merge, mt.LINE_KEY, mt.LINE_VERSION, "order_date",
+     "updated_at")])
+def test_lookback_run_of_the_job_equals_full_refresh(spark, sf_dir, scratch_dir, table, job, keys,
+                                                     order, partition, loaded):
     feed = read_table(spark, sf_dir, table)
     path = f"{scratch_dir}/{table}"
-    partition = "order_date" if table == "shop_orders" else None
-    W.upsert_table(feed.where(F.col("_loaded_at") < F.lit(CUTOFF)), path, [key], list(mt.ORDER_VERSION),
-                   partition)
+    W.upsert_table(feed.where(F.col(loaded) < F.lit(CUTOFF)), path, list(keys), list(order), partition)
     refreshed = sorted(spark_rows(job(spark, sf_dir, path)), key=repr)
     assert refreshed == sorted(spark_rows(job(spark, sf_dir, f"{scratch_dir}/{table}_full")), key=repr)
     assert sorted(spark_rows(job(spark, sf_dir, path)), key=repr) == refreshed
