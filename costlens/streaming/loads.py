@@ -8,6 +8,7 @@ replay neither loses nor doubles rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,12 +75,15 @@ def stream_append_dedup(stream: DataFrame, dest: str, key: str, ts: str, checkpo
         bound = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
         first = top_per_group(batch, [key], [asc(ts), asc(key)])
         fresh = first
-        lower_day = batch.agg(F.to_date(F.min(ts) - bound)).first()[0]
+        lower_day, upper_day = batch.agg(F.to_date(F.min(ts) - bound), F.to_date(F.max(ts) + bound)).first()
         if lower_day is None:
             return
-        if W.table_exists(spark, dest):
-            stored = (spark.read.parquet(dest)
-                      .where((F.col(day_col) >= F.lit(lower_day)) & (F.col(batch_col) != epoch_id))
+        folders = _day_folders(spark, dest, day_col, lower_day, upper_day)
+        if folders:
+            # only the day folders the lateness window reaches are listed, not
+            # every (day, batch) folder the stream has ever written
+            stored = (spark.read.option("basePath", dest).parquet(*folders)
+                      .where(F.col(batch_col) != epoch_id)
                       .select(F.col(key).alias("__k"), F.col(ts).alias("__t")))
             seen = fresh.join(stored, (F.col(key) == F.col("__k"))
                               & (F.col("__t") <= F.col(ts) + bound)
@@ -95,6 +99,19 @@ def stream_append_dedup(stream: DataFrame, dest: str, key: str, ts: str, checkpo
     return writer.start()
 
 
+def _day_folders(spark: SparkSession, dest: str, day_col: str, first: dt.date, last: dt.date) -> list[str]:
+    """Existing ``day_col=<day>`` folders of ``dest`` for the days first..last."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for i in range((last - first).days + 1):
+        folder = f"{dest.rstrip('/')}/{day_col}={first + dt.timedelta(days=i)}"
+        hpath = jvm.org.apache.hadoop.fs.Path(folder)
+        if hpath.getFileSystem(conf).exists(hpath):
+            out.append(folder)
+    return out
+
+
 def read_appended(spark: SparkSession, dest: str, like: DataFrame) -> DataFrame:
     """The appended events as stored, in the stream's columns."""
     return spark.read.parquet(dest).select(*like.columns)
