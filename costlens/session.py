@@ -31,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "costlens",
         builder = builder.master(master)
     conf = dict(REQUIRED_CONF)
     conf["spark.ui.enabled"] = "false"
+    conf["spark.ui.showConsoleProgress"] = "false"
     if master and master.startswith("local"):
         # listing a few thousand local partition folders is faster on the driver
         # than in a distributed listing job
