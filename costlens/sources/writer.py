@@ -198,11 +198,15 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
         out = materialize_table(staged, path)
         _drop_staging(spark, stage)
         return out
+    # the batch feeds the touched-partition scan and the merge: stage it once
+    # so its plan (joins, de-duplication) runs once and its lineage is cut
+    batch, batch_stage = _stage(batch, path, [])
     matched = (tgt.select(*keys, partition_by)
                   .join(batch.select(*keys).distinct(), list(keys), "left_semi")
                   .select(partition_by))
     touched = [r[0] for r in batch.select(partition_by).union(matched).distinct().collect()]
     if not touched:
+        _drop_staging(spark, batch_stage)
         return tgt
     current = tgt.where(F.col(partition_by).isin(touched))
     staged, stage = _stage(merge(current, batch), path, [partition_by])
@@ -212,6 +216,7 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     if emptied:
         _empty_partitions(spark, path, like, partition_by, emptied)
     _drop_staging(spark, stage)
+    _drop_staging(spark, batch_stage)
     return read_stored(spark, path, like)
 
 
