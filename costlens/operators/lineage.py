@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.sources.writer import new_location
+from costlens.sources.writer import drop_own_folder, new_location
 
 
 def _oriented(edges: DataFrame, direction: str, parent: str, child: str) -> DataFrame:
@@ -92,6 +92,8 @@ def _walk(seeds: DataFrame, pairs: DataFrame, max_depth: int | None, workdir: st
         frontier_rows = seen.get[f"n{len(planned) - 1}"]
         if frontier_rows == 0:
             break
+    # the de-duplicated edges were written by this walk and are not read again
+    drop_own_folder(spark, edges_path)
     return spark.read.parquet(workdir).select("node_id", F.col("depth").cast("int"))
 
 

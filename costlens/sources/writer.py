@@ -167,8 +167,9 @@ def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> tuple[DataF
     return read_stored(df.sparkSession, stage, df), stage
 
 
-def _drop_staging(spark: SparkSession, stage: str) -> None:
-    """Remove a staging folder this run wrote, after the table took its rows."""
+def drop_own_folder(spark: SparkSession, stage: str) -> None:
+    """Remove a folder this run wrote itself (a staging copy or a scratch
+    table), once nothing reads it any more. Never pass a table path."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(stage)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
@@ -196,7 +197,7 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     if not partition_by:
         staged, stage = _stage(merge(tgt, batch), path, [])
         out = materialize_table(staged, path)
-        _drop_staging(spark, stage)
+        drop_own_folder(spark, stage)
         return out
     # the batch feeds the touched-partition scan and the merge: stage it once
     # so its plan (joins, de-duplication) runs once and its lineage is cut
@@ -206,7 +207,7 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
                   .select(partition_by))
     touched = [r[0] for r in batch.select(partition_by).union(matched).distinct().collect()]
     if not touched:
-        _drop_staging(spark, batch_stage)
+        drop_own_folder(spark, batch_stage)
         return tgt
     current = tgt.where(F.col(partition_by).isin(touched))
     staged, stage = _stage(merge(current, batch), path, [partition_by])
@@ -215,8 +216,8 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     emptied = [v for v in touched if v not in kept]
     if emptied:
         _empty_partitions(spark, path, like, partition_by, emptied)
-    _drop_staging(spark, stage)
-    _drop_staging(spark, batch_stage)
+    drop_own_folder(spark, stage)
+    drop_own_folder(spark, batch_stage)
     return read_stored(spark, path, like)
 
 
@@ -283,7 +284,7 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
     staged, stage = _stage(new_rows, path, parts)
     out = append_table(staged, path, parts)
-    _drop_staging(spark, stage)
+    drop_own_folder(spark, stage)
     return out
 
 
