@@ -71,6 +71,14 @@ def stream_append_dedup(stream: DataFrame, dest: str, key: str, ts: str, checkpo
     day_col, batch_col = "__load_day", "__batch_id"
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
+        # the batch feeds a bounds aggregate, the dedup and the write: read it once
+        batch = batch.persist()
+        try:
+            _append_fresh(batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    def _append_fresh(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
         bound = F.expr(f"INTERVAL {int(lateness_days)} DAYS")
         first = top_per_group(batch, [key], [asc(ts), asc(key)])
