@@ -264,7 +264,10 @@ def running_total_cap(df: DataFrame, date_col: str, value: str, cap,
 
     Rows of one date share one total (a RANGE frame). The running sum is taken
     over the per-date totals - one row per calendar day - and joined back, so
-    the ordered window never sees the raw rows.
+    the ordered window never sees the raw rows. That table is bounded by the
+    number of days in the data (a few thousand rows for a decade), so it is
+    broadcast: the rows are never shuffled by date, and a date holding a
+    third of them stays spread over the scan tasks.
     """
     per_day = df.groupBy(date_col).agg(F.sum(value).alias("__day_total"))
     running = per_day.withColumn(
@@ -272,7 +275,7 @@ def running_total_cap(df: DataFrame, date_col: str, value: str, cap,
         F.sum("__day_total").over(Window.orderBy(date_col)
                                   .rowsBetween(Window.unboundedPreceding, 0)),
     ).select(date_col, name)
-    return (df.join(running, date_col, "inner")
+    return (df.join(F.broadcast(running), date_col, "inner")
               .where(F.col(name) <= F.lit(cap)))
 
 
