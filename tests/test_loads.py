@@ -206,3 +206,15 @@ def test_hot_partition_value_is_written_by_several_tasks(spark):
     laid = _by_partition(df, ["d"]).withColumn("task", F.spark_partition_id())
     assert laid.where(F.col("d") == F.lit(hot)).select("task").distinct().count() >= 2
     assert laid.drop("task").exceptAll(df).count() == 0 and df.exceptAll(laid.drop("task")).count() == 0
+
+
+def test_stream_dedup_lists_only_the_reachable_day_folders(spark, scratch_dir):
+    from costlens.streaming.loads import _day_folders
+    dest = f"{scratch_dir}/events"
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(30)]
+    rows = spark.createDataFrame([(i, d, 0) for i, d in enumerate(days) if d.day % 7],
+                                 "event_id long, __load_day date, __batch_id long")
+    rows.write.partitionBy("__load_day", "__batch_id").parquet(dest)
+    got = _day_folders(spark, dest, "__load_day", dt.date(2026, 1, 5), dt.date(2026, 1, 9))
+    # day 7 holds no rows, so it has no folder
+    assert [g.rsplit("=", 1)[1] for g in got] == ["2026-01-05", "2026-01-06", "2026-01-08", "2026-01-09"]
