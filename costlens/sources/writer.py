@@ -278,13 +278,18 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
     if not table_exists(spark, path):
         return materialize_table(fresh, path, parts)
     tgt = read_stored(spark, path, src)
+    fresh_stage = None
     if partition_by:
+        # the de-duplicated batch feeds the partition list and the anti join: stage it once
+        fresh, fresh_stage = _stage(fresh, path, [])
         touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
         tgt = tgt.where(F.col(partition_by).isin(touched))
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
     staged, stage = _stage(new_rows, path, parts)
     out = append_table(staged, path, parts)
     drop_own_folder(spark, stage)
+    if fresh_stage:
+        drop_own_folder(spark, fresh_stage)
     return out
 
 
