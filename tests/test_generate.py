@@ -90,3 +90,12 @@ def test_appended_batch_reaches_the_table_through_a_lookback_load(spark, scratch
     loaded = W.run_incremental(grown, model_path, ["order_item_id"], ["created_at"], "order_date", 3, "merge")
     assert loaded.count() == 5_500
     assert loaded.exceptAll(grown).count() == 0 and grown.exceptAll(loaded).count() == 0
+
+
+def test_dates_given_as_text_keep_their_types(spark):
+    empty = spark.createDataFrame([], "order_item_id long")
+    batch = G.gen_item_batch(empty, 2, as_of="2026-06-30", loaded_at="2026-06-30 12:00:00")
+    items = G.gen_order_items(spark, 2, as_of="2026-06-30")
+    assert dict(batch.dtypes)["order_date"] == dict(items.dtypes)["order_date"] == "date"
+    assert dict(batch.dtypes)["created_at"] == "timestamp"
+    assert {r.order_date for r in batch.collect()} == {AS_OF}
