@@ -81,13 +81,15 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
                       cluster_by: Sequence[str] = ()) -> DataFrame:
     """Create or wholly replace a table at ``path`` and return it as stored.
 
-    ``cluster_by`` sorts rows within each output file so Parquet min/max
-    statistics let later filters skip row groups.
+    With ``cluster_by`` the rows are laid out as :func:`write_clustered` does.
     """
-    writer_df = _by_partition(df, partition_by)
     if cluster_by:
-        writer_df = writer_df.sortWithinPartitions(*partition_by, *cluster_by)
-    writer = writer_df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        return write_clustered(df, path, cluster_by, partition_by)
+    return _replace_table(_by_partition(df, partition_by), path, partition_by)
+
+
+def _replace_table(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -96,11 +98,15 @@ def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()
 
 def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
                     partition_by: Sequence[str] = (), files: int | None = None) -> DataFrame:
-    """Lay rows out by commonly filtered columns: range-partition on them so each
-    file covers a narrow key range, then sort within files."""
+    """Lay rows out by commonly filtered columns: range-partition on the
+    partition and cluster columns so each file covers a narrow key range, then
+    sort within files, so Parquet min/max statistics let later filters skip
+    files and row groups. The cluster columns also spread a large partition
+    value over several files."""
     n = files or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, *partition_by, *cluster_by)
-    return materialize_table(laid_out, path, partition_by, cluster_by)
+    laid_out = (df.repartitionByRange(n, *partition_by, *cluster_by)
+                  .sortWithinPartitions(*partition_by, *cluster_by))
+    return _replace_table(laid_out, path, partition_by)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

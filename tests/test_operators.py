@@ -459,3 +459,51 @@ def test_concurrent_queries_equal_brute_force_pairs(spark, seed):
         want.setdefault(minute, set()).update(partners)
     # a start whose only candidate partner ended before it began pairs with nothing
     assert got == {m: len(ps) for m, ps in want.items() if ps}
+
+
+# ------------------------------------------------------------------ projections, casts, layout
+
+def test_standardize_types_safe_and_strict(spark):
+    from pyspark.errors import PySparkException
+    # made-up rows: one id and flag are not what their rules expect
+    df = spark.createDataFrame([("12", "true", "3.456"), ("x", "maybe", None)],
+                               "id string, flag string, amount string")
+    rules = {"id": "bigint", "flag": "boolean", "amount": "decimal(10,2)"}
+    out = [tuple(r) for r in mt.standardize_types(df, rules).collect()]
+    assert out == [(12, True, Decimal("3.46")), (None, None, None)]
+    with pytest.raises(PySparkException, match="CAST_INVALID_INPUT"):
+        mt.standardize_types(df, rules, safe=False).collect()
+
+
+def test_type_aligned_join_matches_text_to_numbers(spark):
+    # made-up rows: a non-numeric text key must not fail the join, only miss
+    left = spark.createDataFrame([("1",), ("2",), ("abc",), (None,)], "k string")
+    right = spark.createDataFrame([(1, "one"), (3, "three")], "id long, name string")
+    out = mt.type_aligned_join(left, right, F.col("k"), F.col("id"), "left")
+    assert sorted((r.k, r.name) for r in out.collect() if r.k is not None) == [("1", "one"), ("2", None),
+                                                                               ("abc", None)]
+
+
+def test_project_filter_and_view_keep_rows(spark):
+    from costlens.sources.writer import materialize_view
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", None), (3, "a", 30)], "id long, g string, v long")
+    picked = mt.project_filter(df, ["id", "v"], F.col("g") == "a")
+    assert picked.columns == ["id", "v"] and sorted(tuple(r) for r in picked.collect()) == [(1, 10), (3, 30)]
+    view = materialize_view(picked, "picked_rows")
+    assert sorted(tuple(r) for r in spark.sql("SELECT * FROM picked_rows").collect()) == [(1, 10), (3, 30)]
+    assert view.count() == 2
+
+
+def test_write_clustered_lays_out_narrow_key_ranges(spark, scratch_dir):
+    from costlens.sources.writer import write_clustered
+    df = spark.range(20_000).select((F.col("id") % 3).alias("d"), ((F.col("id") * 7919) % 20_000).alias("k"))
+    out = write_clustered(df, f"{scratch_dir}/clustered", ["k"], partition_by=["d"], files=4)
+    assert out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
+    spans = (out.groupBy(F.input_file_name().alias("f"), "d")
+                .agg(F.min("k").alias("lo"), F.max("k").alias("hi")).collect())
+    by_day = {}
+    for r in spans:
+        by_day.setdefault(r.d, []).append((r.lo, r.hi))
+    for ranges in by_day.values():
+        ranges.sort()
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
