@@ -4,8 +4,9 @@
     python -m costlens <job> <base_dir> [--out PATH] [--show N] [--master local[8]]
 
 A job is any ``job(spark, base_dir, ...)`` function of ``costlens.plans``
-(reports, shop, loads, governance). With ``--out`` the result is written as
-Parquet to PATH; otherwise the first ``--show`` rows are printed.
+(reports, shop, loads, governance). A load job keeps its table at ``--out``
+(a rerun is its incremental run); for other jobs ``--out`` writes the result as
+Parquet to PATH. Without it the first ``--show`` rows are printed.
 """
 
 from __future__ import annotations
@@ -49,11 +50,15 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r} or missing base_dir; try 'list'")
     from costlens.session import build_session
     spark = build_session(args.master, app_name=f"costlens-{args.job}")
-    result = available[args.job](spark, args.base_dir)
-    if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+    job = available[args.job]
+    if args.out and "out_dir" in inspect.signature(job).parameters:
+        # a load job maintains its table at --out; running it again is the incremental run
+        result = job(spark, args.base_dir, out_dir=args.out)
+        print(f"{args.job}: {result.count()} rows stored at {args.out}")
+    elif args.out:
+        job(spark, args.base_dir).write.mode("overwrite").parquet(args.out)
     else:
-        result.show(args.show, truncate=60)
+        job(spark, args.base_dir).show(args.show, truncate=60)
     spark.stop()
     return 0
 
