@@ -218,3 +218,12 @@ def test_stream_dedup_lists_only_the_reachable_day_folders(spark, scratch_dir):
     got = _day_folders(spark, dest, "__load_day", dt.date(2026, 1, 5), dt.date(2026, 1, 9))
     # day 7 holds no rows, so it has no folder
     assert [g.rsplit("=", 1)[1] for g in got] == ["2026-01-05", "2026-01-06", "2026-01-08", "2026-01-09"]
+
+
+def test_command_line_finds_jobs_and_their_table_argument():
+    import inspect
+    from costlens.__main__ import jobs
+    found = jobs()
+    assert {"orders_upsert", "expensive_models", "lineage_closure", "fct_order_items"} <= found.keys()
+    assert "out_dir" in inspect.signature(found["orders_upsert"]).parameters
+    assert "out_dir" not in inspect.signature(found["expensive_models"]).parameters
