@@ -18,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ from costlens.llm.tables import slices, split_words, stage
 #: Runs that one cycle of the round-robin hands out.
 CYCLE_RUNS = 4096
 
+#: Text encoded at once; the more, the fewer words are encoded again.
+ENCODE_BYTES = 32 << 20
+
 
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a definition (JSON text), on one thread: Spark runs a task per core."""
@@ -39,34 +43,49 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def _ragged(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Indices of the runs ``starts[i] .. starts[i] + counts[i] - 1``, one after another."""
     ends = np.cumsum(counts)
-    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+    total = int(ends[-1]) if len(ends) else 0
+    kind = np.int32 if total + int(starts.max(initial=0)) < 1 << 31 else np.int64
+    return np.repeat((starts - ends + counts).astype(kind), counts) + np.arange(total, dtype=kind)
+
+
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of ``words`` in one array, and the number of ids of each."""
+    counts, flat = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for at in range(0, len(words), 50_000):
+        ids = [e.ids for e in tokenizer.encode_batch_fast(words[at:at + 50_000].to_pylist(), add_special_tokens=False)]
+        counts.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+        flat.append(np.fromiter((i for word in ids for i in word), np.uint32, int(counts[-1].sum())))
+    return np.concatenate(flat), np.concatenate(counts)
 
 
 def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of all texts in one array, each text followed by ``end_id``, and the
     offsets of the texts.
 
-    The tokenizer must split at white space and drop it; then the ids of a text are
-    those of its words, and every distinct word is encoded once.
+    The tokenizer must lower-case, split at white space and drop it, and split
+    letters from the marks that follow. Then the ids of a text are those of its
+    words, the ids of a word those of its parts, and a part is encoded only once.
     """
     offsets, codes, words = split_words(texts)
-    encoded = tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-    word_ids = [e.ids for e in encoded]
-    counts = np.fromiter(map(len, word_ids), np.int64, len(word_ids))
-    flat = np.fromiter((i for ids in word_ids for i in ids), np.uint32, int(counts.sum()))
-    starts = np.cumsum(counts) - counts
+    parts = pc.replace_substring_regex(pc.ascii_lower(words), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
+    parts = pc.if_else(pc.match_substring(words, "<|"), words, parts)  # may name a special token
+    part_offsets, part_codes, distinct = split_words(parts)
+    flat, counts = _encode_words(distinct, tokenizer)
+    flat = flat[_ragged((np.cumsum(counts) - counts)[part_codes], counts[part_codes])]
+    ends = np.concatenate([[0], np.cumsum(counts[part_codes])])[part_offsets]
+    counts = np.diff(ends)
     before = np.concatenate([[0], np.cumsum(counts[codes])])[offsets] + np.arange(len(offsets))
     out = np.full(before[-1], end_id, np.uint32)
     is_word = np.ones(len(out), bool)
     is_word[before[1:] - 1] = False
-    out[is_word] = flat[_ragged(starts[codes], counts[codes])]
+    out[is_word] = flat[_ragged(ends[codes], counts[codes])]
     return out, before
 
 
 def _encode_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id: int,
                       width: str) -> Iterator[pa.RecordBatch]:
     part, seen, tokenizer = TaskContext.get().partitionId(), {}, load_tokenizer(definition)
-    for batch in slices(batches):
+    for batch in slices(batches, size=ENCODE_BYTES):
         ids, offsets = encode(batch.column("text"), tokenizer, end_id)
         ids, counts = ids.astype(width), np.diff(offsets)
         before = np.empty(len(counts), np.int64)

@@ -27,11 +27,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches in pieces of bounded text size; one row at least."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        groups = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        groups = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1), batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end > start:
