@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import packing
+from costlens.llm import packing, quality, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,28 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
                           os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset", "source")
+
+
+def _fold(key: str, folds: int, held: int):
+    """True for the rows of a reproducible fold that training never sees."""
+    return F.crc32(F.col(key).cast("string")) % folds == held
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the quality labels."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    model = quality.fit(docs, labels.where(~_fold("doc_id", 4, 2)), "quality")
+    return quality.score(docs, model).select(
+        "doc_id", _fold("doc_id", 4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the toxicity labels.
+
+    ``flagged`` applies the cut of the document's language instead of the common 0.7.
+    """
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    network = toxicity.fit(docs, labels.where(~_fold("doc_id", 3, 1)), "toxic")
+    return toxicity.score(docs, network).select(
+        "doc_id", _fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
+        "flagged")

@@ -1,9 +1,11 @@
 """Toxic text by a small convolutional network over hashed word embeddings.
 
-Filters of several widths slide over the word vectors of a text, each keeps its
-highest response (max pooling), and a logistic layer turns these into a score. One
-toxic phrase therefore counts the same in a short and in a very long text. Cuts are
-calibrated for each language, with the common cut where a language has few labels.
+A word's vector is the sum of two hashed ones, for the word and for its first letters,
+so that unseen endings of a known stem are understood. Filters of several widths slide
+over the word vectors of a text, each keeps its highest response (max pooling), and a
+logistic layer turns these into a score. One toxic phrase therefore counts the same in
+a short and in a very long text. Cuts are calibrated for each language, with the common
+cut where a language has few labels.
 """
 
 from __future__ import annotations
@@ -26,6 +28,8 @@ WIDTHS = (1, 2, 3)
 GAP = max(WIDTHS) - 1
 #: The bucket of the blanks between texts; its vector stays zero.
 BLANK = 0
+#: Letters of a word that its stem bucket sees.
+STEM = 4
 
 
 @dataclass
@@ -44,24 +48,31 @@ class Network:
 
 def word_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts, in lower case and without marks, ``GAP`` blanks after
-    each text; and the offsets of the texts."""
+    each text; and the offsets of the texts.
+
+    The upper bits are the word's bucket, the lower ``BITS`` that of its stem."""
     offsets, codes, words = split_words(texts)
     plain = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
-    buckets = np.maximum(hash_words(plain, BITS), BLANK + 1)
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(plain, 0, STEM), "-", "")
+    buckets = np.maximum(hash_words(plain, BITS), BLANK + 1) << BITS | np.maximum(hash_words(stems, BITS), BLANK + 1)
     starts = offsets + GAP * np.arange(len(offsets))
     out = np.full(starts[-1], BLANK, np.int64)
     out[np.arange(len(codes)) + GAP * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))] = buckets[codes]
     return out, starts
 
 
+def _vectors(words: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    return words[buckets >> BITS] + words[buckets & (1 << BITS) - 1]
+
+
 def _pooled(net: Network, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Highest response of every filter in each text, 0 at least."""
     used, codes = np.unique(buckets, return_inverse=True)
-    parts = []
+    vectors, parts = _vectors(net.words, used), []
     for kernel, bias in zip(net.kernels, net.biases):
         total = None
         for i, tap in enumerate(kernel):  # the response of a window is a sum over its places
-            response = (net.words[used] @ tap)[codes[i:len(codes) - GAP + i]]
+            response = (vectors @ tap)[codes[i:len(codes) - GAP + i]]
             total = response if total is None else np.add(total, response, out=total)
         total += bias
         total = np.concatenate([total, np.zeros((GAP, total.shape[1]), np.float32)])
@@ -70,14 +81,14 @@ def _pooled(net: Network, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray
 
 
 def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 10, filters: int = 6, epochs: int = 14,
-          rate: float = 0.05, batch: int = 16, seed: int = 5) -> Network:
+          rate: float = 0.1, batch: int = 16, seed: int = 5) -> Network:
     """Fit the network to hashed texts (each ending in blanks) with adaptive gradient steps.
 
     Only the window that gives a filter its maximum gets a gradient, so a step
     changes a few word vectors.
     """
     random = np.random.default_rng(seed)
-    net = Network(random.normal(0, 0.3, (1 << BITS, size)).astype(np.float32),
+    net = Network(random.normal(0, 0.02, (1 << BITS, size)).astype(np.float32),
                   [random.normal(0, 0.4, (w, size, filters)).astype(np.float32) for w in WIDTHS],
                   [np.zeros(filters, np.float32) for _ in WIDTHS],
                   random.normal(0, 0.3, filters * len(WIDTHS)).astype(np.float32))
@@ -94,7 +105,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 10, filters:
         for chosen in (order[i:i + batch] for i in range(0, len(order), batch)):
             lengths = [len(texts[i]) for i in chosen]
             words, starts = np.concatenate([texts[i] for i in chosen]), np.concatenate([[0], np.cumsum(lengths)])
-            vectors = net.words[words]
+            vectors = _vectors(net.words, words)
             tops, wheres = [], []
             for kernel, bias in zip(net.kernels, net.biases):
                 n = len(words) - GAP
@@ -119,6 +130,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 10, filters:
                     touched = np.concatenate([touched, words[where + i].ravel()])
                 step(kernel, taps)
                 step(bias, part.sum(0))
+            touched = np.concatenate([touched >> BITS, touched & (1 << BITS) - 1])
+            changes = np.concatenate([changes, changes])
             used, codes = np.unique(touched, return_inverse=True)
             total = np.zeros((len(used), size), np.float32)
             np.add.at(total, codes, changes)
@@ -130,7 +143,7 @@ def train(texts: list[np.ndarray], labels: np.ndarray, size: int = 10, filters:
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         buckets, starts = word_buckets(batch.column("text"))
-        words = [buckets[a:b].astype("<u2").tobytes() for a, b in zip(starts[:-1], starts[1:])]
+        words = [buckets[a:b].astype("<u4").tobytes() for a, b in zip(starts[:-1], starts[1:])]
         yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("lang"), pa.array(words, pa.binary())],
                                          ["label", "lang", "words"])
 
@@ -149,7 +162,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
     rows = (texts.join(F.broadcast(chosen), "key").select("label", "lang", "text")
                  .mapInArrow(_examples, "label int, lang string, words binary").toPandas())
     rows = rows.sort_values(["words", "label", "lang"]).sample(frac=1, random_state=3)
-    words = [np.frombuffer(w, "<u2").astype(np.int64) for w in rows["words"]]
+    words = [np.frombuffer(w, "<u4").astype(np.int64) for w in rows["words"]]
     y, languages = rows["label"].to_numpy(), rows["lang"].to_numpy()
     held = np.arange(len(rows)) % 5 == 0
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
