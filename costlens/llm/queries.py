@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import packing, quality, toxicity
+from costlens.llm import fingerprints, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score(docs, network).select(
         "doc_id", _fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"),
         "flagged")
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SimHash fingerprint and group of near copies of every document."""
+    found = fingerprints.near_copies(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
