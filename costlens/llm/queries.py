@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import fingerprints, packing, quality, toxicity
+from costlens.llm import fingerprints, neighbours, packing, quality, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,8 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     found = fingerprints.near_copies(_table(spark, base_dir, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 5 nearest embeddings by cosine for every fiftieth vector, out of all vectors."""
+    return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
