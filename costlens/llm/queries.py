@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import fingerprints, neighbours, packing, quality, toxicity
+from costlens.llm import fingerprints, neighbours, packing, quality, secrets, surrogates, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -63,3 +63,36 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 5 nearest embeddings by cosine for every fiftieth vector, out of all vectors."""
     return neighbours.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credentials in every document; sources are the owners, documents their repositories.
+
+    ``n_live`` counts findings that few sources share, ``n_examples`` widely copied ones.
+    """
+    found = secrets.find_secrets(_table(spark, base_dir, "documents"), "source", "doc_id")
+
+    def count(condition):
+        return F.size(F.filter("findings", condition)).cast("long")
+
+    def of_kind(kind):
+        return lambda f: f["kind"] == kind
+
+    def written(findings):
+        return F.concat_ws(",", F.transform(findings, lambda f: F.concat_ws(
+            ":", f["kind"], f["start"].cast("string"), f["end"].cast("string"))))
+
+    named = F.filter("findings", lambda f: f["kind"].isin(*secrets.NAMED))
+    return found.select(
+        "doc_id", *[count(of_kind(kind)).alias(f"n_{kind}") for kind in secrets.NAMED],
+        F.sha2(written(named), 256).alias("base_sha256"), written("findings").alias("spans"),
+        count(lambda f: f["live"]).alias("n_live"), count(lambda f: ~f["live"]).alias("n_examples"))
+
+
+def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its personal data replaced by consistent stand-ins.
+
+    ``SURROGATE_KEY`` in the environment keys the stand-ins; set it outside of trials.
+    """
+    return surrogates.replace_personal_data(_table(spark, base_dir, "documents"),
+                                            os.environ.get("SURROGATE_KEY", "trial"))
