@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import fingerprints, neighbours, packing, quality, secrets, surrogates, toxicity
+from costlens.llm import fingerprints, line_runs, neighbours, packing, quality, secrets, surrogates, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -96,3 +96,8 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataF
     """
     return surrogates.replace_personal_data(_table(spark, base_dir, "documents"),
                                             os.environ.get("SURROGATE_KEY", "trial"))
+
+
+def documents_without_repeated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document without the line runs of 40 words or more that an earlier one holds."""
+    return line_runs.remove_repeated_runs(_table(spark, base_dir, "documents"))
