@@ -11,13 +11,30 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import fingerprints, line_runs, neighbours, packing, quality, secrets, surrogates, toxicity
+from costlens.llm import fingerprints, language, leaks, line_runs, neighbours, packing, quality, secrets, surrogates, toxicity
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
+LANGUAGES = ("de", "en", "es", "fr")
+
+#: Markup and code of a web page that is no text.
+_MARKUP = r"(?is)<script\b.*?</script>|<style\b.*?</style>|<!--.*?-->|<[^>]*>|&#?\w+;"
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every web page from its text, declared language, address and host."""
+    host = F.regexp_extract("url", r"^[a-z]+://(?:[^/@]*@)?([^/:?#]+)", 1)
+    pages = _table(spark, base_dir, "pages").select(
+        "page_id", F.regexp_replace("html", _MARKUP, " ").alias("text"), host.alias("host"),
+        F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([a-z-]+)", 1).alias("markup"))
+    return language.detect(pages, LANGUAGES, "page_id", "text", markup=F.col("markup"),
+                           suffix=F.substring_index("host", ".", -1), host=F.col("host"),
+                           domain=F.substring_index("host", ".", -2))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, sources mixed in corpus proportions.
 
@@ -101,3 +118,8 @@ def documents_without_personal_data(spark: SparkSession, base_dir: str) -> DataF
 def documents_without_repeated_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document without the line runs of 40 words or more that an earlier one holds."""
     return line_runs.remove_repeated_runs(_table(spark, base_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the item they hold."""
+    return leaks.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

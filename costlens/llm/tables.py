@@ -58,6 +58,12 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return offsets, codes, words
 
 
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """As ``split_words``, in lower case and without marks; the empty word stands for marks alone."""
+    offsets, codes, words = split_words(texts)
+    return offsets, codes, pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pN]+", "")
+
+
 def sum_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Sum of each text's run of ``values`` (0 for a text without any)."""
     total = np.concatenate([np.zeros((1, *values.shape[1:])), np.cumsum(values, axis=0, dtype=np.float64)])
