@@ -60,25 +60,18 @@ def _count(batches: Iterator[pa.RecordBatch], size: int, width: str) -> Iterator
     yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["word", "times"])
 
 
-def _passages(ids: np.ndarray, weights: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Weighted words of the passages of one text: their ids, and where each passage's words begin and end."""
-    held = np.flatnonzero(weights[ids])
-    starts = np.arange(0, max(len(ids) - PASSAGE + step, 1), step)
-    return ids[held], np.searchsorted(held, starts), np.searchsorted(held, starts + PASSAGE)
-
-
 def _sketch(batches: Iterator[pa.RecordBatch], weights: np.ndarray, width: str) -> Iterator[pa.RecordBatch]:
     """This partition's part of (passages' matrix)' x (passages' matrix) x (random matrix)."""
     random = _random(len(weights)) * weights[:, None]
     total = np.zeros((len(weights), SKETCH), np.float32)
-    for batch in batches:
-        words, passage, n = [], [], 0
-        for ids in batch.column("ids"):
-            held, starts, ends = _passages(np.frombuffer(ids.as_buffer(), width), weights, PASSAGE)
-            words.append(held)
-            passage.append(n + np.repeat(np.arange(len(starts)), ends - starts))
-            n += len(starts)
-        words, passage = np.concatenate(words), np.concatenate(passage)
+    for batch in slices(batches, text="ids"):
+        texts = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")]
+        sizes, words = np.array([len(t) for t in texts]), np.concatenate(texts)
+        passages = -(-sizes // PASSAGE)
+        held = np.flatnonzero(weights[words])
+        text = np.searchsorted(np.cumsum(sizes), held, "right")
+        passage = (np.cumsum(passages) - passages)[text] + (held - (np.cumsum(sizes) - sizes)[text]) // PASSAGE
+        words = words[held]
         for at in range(0, len(words), 1 << 17):
             part, rows = words[at:at + (1 << 17)], passage[at:at + (1 << 17)]
             heads = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
@@ -108,49 +101,79 @@ def leading_vectors(product: np.ndarray, random: np.ndarray) -> np.ndarray:
     return left[:, :RANK]
 
 
-def common_words(item: list[int], text: np.ndarray) -> int:
-    """Length of the longest common subsequence, one machine operation per word of ``text``."""
-    places: dict[int, int] = {}
+def places(item: list[int]) -> dict[int, int]:
+    """The places of each word of ``item``, as bits."""
+    out: dict[int, int] = {}
     for i, word in enumerate(item):
-        places[word] = places.get(word, 0) | 1 << i
-    full = (1 << len(item)) - 1
-    left = full
-    for word in text.tolist():
-        if match := places.get(word, 0) & left:
+        out[word] = out.get(word, 0) | 1 << i
+    return out
+
+
+def common_words(item: dict[int, int], size: int, text: list[int], least: int = 0) -> int:
+    """Length of the longest common subsequence of an item (its ``places``) and a text, one
+    machine operation for each word they share; 0 if it can't reach ``least``."""
+    within = 0
+    for word in item.keys() & set(text):
+        within |= item[word]
+    if within.bit_count() < least:
+        return 0
+    full = left = (1 << size) - 1
+    for word in text:
+        if word in item:
+            match = item[word] & left
             left = ((left + match) | (left - match)) & full
-    return len(item) - left.bit_count()
+    return size - left.bit_count()
+
+
+def _latent(texts: list[np.ndarray], space: Space, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Latent vectors of all passages with two weighted words or more, with their text and first word.
+
+    A passage is two neighbouring blocks of ``STEP`` words; each text ends in an empty block.
+    """
+    sizes = np.array([len(t) for t in texts])
+    blocks = -(-sizes // STEP) + 1
+    first, ids = np.cumsum(blocks) - blocks, np.concatenate(texts)
+    held = np.flatnonzero(weights[ids])
+    text = np.searchsorted(np.cumsum(sizes), held, "right")
+    block = first[text] + (held - (np.cumsum(sizes) - sizes)[text]) // STEP
+    heads = np.flatnonzero(np.diff(block, prepend=-1))
+    sums, count = np.zeros((blocks.sum() + 1, space.words.shape[1]), np.float32), np.bincount(block, minlength=blocks.sum() + 1)
+    if len(heads):
+        sums[block[heads]] = np.add.reduceat(space.words[ids[held]], heads, axis=0)
+    own = np.ones(len(sums), bool)
+    own[first + blocks - 1] = own[-1] = False
+    start = np.flatnonzero(own[:-1] & (count[:-1] + count[1:] >= 2))
+    text = np.searchsorted(first, start, "right") - 1
+    return sums[start] + sums[start + 1], text, (start - first[text]) * STEP
 
 
 def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray, width: str) -> Iterator[pa.RecordBatch]:
     longest = max(map(len, space.items))
-    for batch in batches:
-        texts = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")]
-        found = []
-        for row, ids in enumerate(texts):
-            held, starts, ends = _passages(ids, weights, STEP)
-            if not len(held):
-                continue
-            total = np.concatenate([np.zeros((1, space.words.shape[1])), np.cumsum(space.words[held], axis=0, dtype=np.float64)])
-            latent = total[ends] - total[starts]
-            length = np.linalg.norm(latent, axis=1)
-            cosine = (latent @ space.vectors.T) / np.maximum(length, 1e-9)[:, None]
-            passage, item = np.nonzero((cosine >= space.near) & (ends - starts >= 2)[:, None])
-            done: dict[int, float] = {}
-            for p, i in sorted(zip(passage.tolist(), item.tolist()), key=lambda x: (x[1], x[0])):
-                begin = p * STEP
-                if begin < done.get(i, 0):
+    items, answers = ([(places(x), len(x)) for x in group] for group in (space.items, space.answers))
+    vectors = space.vectors.T.astype(np.float32)
+    for batch in slices(batches, text="ids", size=2 << 20):
+        texts, found, done = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")], [], set()
+        latent, text, begin = _latent(texts, space, weights)
+        for at in range(0, len(latent), 20_000):
+            part = latent[at:at + 20_000]
+            length = np.maximum(np.linalg.norm(part, axis=1), 1e-9)
+            passage, item = np.nonzero(part @ vectors >= space.near * length[:, None])
+            for p, i in zip((at + passage).tolist(), item.tolist()):
+                row, word = int(text[p]), int(begin[p])
+                if (row, i) in done:
                     continue
-                near = ids[max(0, begin - longest):begin + PASSAGE + longest]
-                share = common_words(space.items[i], near) / len(space.items[i])
+                near = texts[row][max(0, word - longest):word + PASSAGE + longest].tolist()
+                size = items[i][1]
+                share = common_words(*items[i], near, int(space.reworded * size)) / size
                 if share >= space.reworded:
-                    answer = common_words(space.answers[i], near) / len(space.answers[i])
+                    answer = common_words(*answers[i], near) / answers[i][1]
                     if share >= space.same or answer >= space.same:
-                        found.append((row, i, share, answer, begin))
-                        done[i] = np.inf
-        rows, items, shares, answers, begins = zip(*found) if found else ((),) * 5
+                        found.append((row, i, share, answer, word))
+                        done.add((row, i))
+        rows, item, shares, held, words = zip(*found) if found else ((),) * 5
         yield pa.RecordBatch.from_arrays(
-            [batch.column("key").take(pa.array(rows, pa.int64())), pa.array(items, pa.int32()), pa.array(shares, pa.float64()),
-             pa.array(answers, pa.float64()), pa.array(begins, pa.int64())],
+            [batch.column("key").take(pa.array(rows, pa.int64())), pa.array(item, pa.int32()), pa.array(shares, pa.float64()),
+             pa.array(held, pa.float64()), pa.array(words, pa.int64())],
             ["key", "item", "shared_words", "shared_answer", "word"])
 
 
