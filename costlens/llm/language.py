@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,10 +63,10 @@ def learn_ngrams(rows: DataFrame, languages: Sequence[str], per_language: int =
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
+    for batch in slices(batches, size=2 << 20):
         offsets, codes, words = plain_words(batch.column("text"))
         word, bucket = word_ngrams(words, NGRAMS, BITS)
-        real = np.array([w != "" for w in words.to_pylist()], bool)
+        real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)
         each = np.stack([np.bincount(word, column[bucket], len(words)) for column in table.T], axis=1) * real[:, None]
         total = TEMPER * sum_by_text(each[codes], offsets)
         held = sum_by_text(real[codes].astype(float), offsets).astype(np.int64)

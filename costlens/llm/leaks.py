@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from costlens.llm.tables import plain_words, slices, stage
 
 PASSAGE, STEP = 32, 16  # words
+#: One comparison also covers the passages that start up to so many words later.
+AHEAD = 64
 RANK, SKETCH = 64, 80
 #: Words that make up more than this share of the corpus carry no weight in the space.
 COMMON = 0.001
@@ -152,7 +154,8 @@ def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray,
     items, answers = ([(places(x), len(x)) for x in group] for group in (space.items, space.answers))
     vectors = space.vectors.T.astype(np.float32)
     for batch in slices(batches, text="ids", size=2 << 20):
-        texts, found, done = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")], [], set()
+        texts, found = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")], []
+        compared: dict[tuple[int, int], float] = {}  # up to which word a text was compared with an item
         latent, text, begin = _latent(texts, space, weights)
         for at in range(0, len(latent), 20_000):
             part = latent[at:at + 20_000]
@@ -160,16 +163,17 @@ def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray,
             passage, item = np.nonzero(part @ vectors >= space.near * length[:, None])
             for p, i in zip((at + passage).tolist(), item.tolist()):
                 row, word = int(text[p]), int(begin[p])
-                if (row, i) in done:
+                if word <= compared.get((row, i), -1):
                     continue
-                near = texts[row][max(0, word - longest):word + PASSAGE + longest].tolist()
+                near = texts[row][max(0, word - longest):word + AHEAD + PASSAGE + longest].tolist()
+                compared[row, i] = word + AHEAD
                 size = items[i][1]
                 share = common_words(*items[i], near, int(space.reworded * size)) / size
                 if share >= space.reworded:
                     answer = common_words(*answers[i], near) / answers[i][1]
                     if share >= space.same or answer >= space.same:
                         found.append((row, i, share, answer, word))
-                        done.add((row, i))
+                        compared[row, i] = np.inf
         rows, item, shares, held, words = zip(*found) if found else ((),) * 5
         yield pa.RecordBatch.from_arrays(
             [batch.column("key").take(pa.array(rows, pa.int64())), pa.array(item, pa.int32()), pa.array(shares, pa.float64()),
