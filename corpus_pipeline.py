@@ -31,9 +31,11 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def first_copies_of_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Delete repeated runs of lines but for their first copy; n_chars follows the text."""
+    """Delete repeated runs of lines but for their first copy, and documents of which
+    nothing is left; n_chars follows the text."""
     cleaned = line_runs.remove_repeated_runs(docs)
     changed = F.col("removed_lines") > 0
+    cleaned = cleaned.where(~changed | F.col("text").rlike(r"\S"))
     return cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(
         docs.schema["n_chars"].dataType)).select(*docs.columns)
 
