@@ -31,7 +31,7 @@ from costlens.llm.tables import slices, split_words, stage
 CYCLE_RUNS = 4096
 
 #: Text encoded at once; the more, the fewer words are encoded again.
-ENCODE_BYTES = 32 << 20
+ENCODE_BYTES = 16 << 20
 
 
 def load_tokenizer(definition: str) -> Tokenizer:

@@ -11,7 +11,7 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 def _buckets(hashes: np.ndarray, bits: int) -> np.ndarray:
     mixed = (hashes ^ (hashes >> np.uint64(31))) * _STEP
-    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int32)
 
 
 def hash_words(words: pa.Array, bits: int) -> np.ndarray:
@@ -33,12 +33,12 @@ def word_ngrams(words: pa.Array, sizes: tuple[int, ...], bits: int) -> tuple[np.
     ends = np.frombuffer(marked.buffers()[1], np.int32)[marked.offset:marked.offset + len(words) + 1] \
         if len(words) else np.zeros(1, np.int64)
     data, ends = data[ends[0]:ends[-1]].astype(np.uint64), (ends - ends[0]).astype(np.int64)
-    word_of = np.repeat(np.arange(len(words)), np.diff(ends))
+    word_of = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(ends))
     # polynomial hash of a whole word: positions count from its start
     place = np.arange(len(data)) - ends[word_of] if len(data) else np.zeros(0, np.int64)
     powers = np.cumprod(np.full(int(place.max(initial=0)) + 1, _STEP, np.uint64), dtype=np.uint64)
     total = np.concatenate([[np.uint64(0)], np.cumsum((data + np.uint64(1)) * powers[place], dtype=np.uint64)])
-    found = [(np.arange(len(words)), _buckets(total[ends[1:]] - total[ends[:-1]], bits))]
+    found = [(np.arange(len(words), dtype=np.int32), _buckets(total[ends[1:]] - total[ends[:-1]], bits))]
     rolling, size = data.copy(), 1
     for wanted in sorted(sizes):
         while size < wanted:

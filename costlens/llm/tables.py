@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from costlens.sources.writer import new_location
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+
 #: Texts of one Arrow batch are worked through in slices of at most this many bytes.
 SLICE_BYTES = 8 << 20
 
@@ -29,7 +32,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The rows of Arrow batches in pieces of bounded text size; one row at least."""
+    """The rows of Arrow batches in pieces of bounded text size; one row at least.
+
+    Spark keeps its Python workers for later tasks, so what a batch has used goes back
+    to the system before the next one.
+    """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
         groups = np.cumsum(sizes, dtype=np.int64) // size
@@ -37,6 +44,10 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
         for start, end in zip(cuts[:-1], cuts[1:]):
             if end > start:
                 yield batch.slice(start, end - start)
+        del batch
+        pa.default_memory_pool().release_unused()
+        if _trim:
+            _trim(0)
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
