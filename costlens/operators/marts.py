@@ -162,6 +162,24 @@ def customer_metrics(orders: DataFrame) -> DataFrame:
                        F.max("order_date").alias("last_order_date")))
 
 
+#: Purchase-frequency tiers: least number of completed orders, tier.
+FREQUENCY_TIERS = ((50, "power_user"), (10, "regular"), (3, "occasional"))
+
+
+def frequency_tiers(customers: DataFrame, orders: DataFrame, status: str = "completed") -> DataFrame:
+    """Every customer of the feed with the number of its completed orders and its tier.
+
+    ``orders`` holds current versions; they are counted per customer before the join.
+    """
+    counts = (orders.where((F.col("order_status") == status) & F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.count("*").alias("total_orders")))
+    total, tier = F.coalesce("total_orders", F.lit(0)), F.lit("new")
+    for least, name in reversed(FREQUENCY_TIERS):
+        tier = F.when(total >= least, name).otherwise(tier)
+    return (customers.select("customer_id").distinct().join(counts, "customer_id", "left")
+                     .select("customer_id", total.alias("total_orders"), tier.alias("frequency_segment")))
+
+
 #: Spend tiers of the customer dimension: lower bound of lifetime value, tier.
 SPEND_TIERS = ((10000, "enterprise"), (1000, "growth"), (100, "standard"))
 

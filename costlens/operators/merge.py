@@ -15,7 +15,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,18 +23,24 @@ from costlens.functions.columns import date_lit, to_date, day_start
 from costlens.operators.windows import asc, desc, top_per_group
 
 
-def _max_scalar(tgt: DataFrame, col: str):
-    return tgt.agg(F.max(col)).scalar()
+def _newest(tgt: DataFrame, col: str) -> Column | None:
+    """The greatest ``col`` of ``tgt`` as a literal, so that a filter on it reaches the scan."""
+    kind = tgt.schema[col].dataType
+    if isinstance(kind, T.TimestampType):  # as a number: no time zone of this process is involved
+        micros = tgt.agg(F.unix_micros(F.max(col))).first()[0]
+        return None if micros is None else F.timestamp_micros(F.lit(micros))
+    value = tgt.agg(F.max(col)).first()[0]
+    return None if value is None else F.lit(value).cast(kind)
 
 
 def high_water_filter(src: DataFrame, tgt: DataFrame, col: str) -> DataFrame:
     """Rows of ``src`` strictly newer than the newest ``col`` in ``tgt``.
 
-    The bound is a scalar subquery evaluated once. An empty target (NULL bound)
-    lets every row through, so a first run loads everything.
+    The bound is looked up first and pushed to the scan of ``src``. An empty
+    target lets every row through, so a first run loads everything.
     """
-    bound = _max_scalar(tgt, col)
-    return src.where((F.col(col) > bound) | bound.isNull())
+    newest = _newest(tgt, col)
+    return src if newest is None else src.where(F.col(col) > newest)
 
 
 def lookback_filter(src: DataFrame, tgt: DataFrame, col: str, days: int = 3,
@@ -44,13 +50,14 @@ def lookback_filter(src: DataFrame, tgt: DataFrame, col: str, days: int = 3,
     every row through.
     """
     dtype = src.schema[col].dataType
-    newest = _max_scalar(tgt, col)
+    newest = _newest(tgt, col)
+    if newest is None:
+        return src
     if isinstance(dtype, T.DateType):
         bound = F.date_sub(newest, days)
     else:
         bound = newest - F.expr(f"INTERVAL {int(days)} DAYS")
-    cond = (F.col(col) >= bound) if inclusive else (F.col(col) > bound)
-    return src.where(cond | newest.isNull())
+    return src.where(F.col(col) >= bound if inclusive else F.col(col) > bound)
 
 
 def fixed_lookback_filter(src: DataFrame, col: str, as_of, days: int = 3) -> DataFrame:
@@ -88,17 +95,20 @@ def merge_upsert(tgt: DataFrame, src: DataFrame, keys: Sequence[str],
 
     With ``order`` (e.g. ``["updated_at", "_loaded_at"]``) the newest version
     wins across source *and* target, so a late, older source row never replaces
-    a newer stored one and re-running the same batch changes nothing. Without
+    a newer stored one and re-running the same batch changes nothing; a stored
+    and an incoming row that tie on it leave the incoming one. Without
     ``order`` every matched row takes the source values; the source must then
     hold each key once.
     """
     if order:
-        union = tgt.unionByName(src.select(*tgt.columns))
+        incoming = src.select(*tgt.columns).withColumn("__incoming", F.lit(True))
+        union = tgt.withColumn("__incoming", F.lit(False)).unionByName(incoming)
+        order = [*order, "__incoming"]
         if null_safe:
-            return newest_per_key(union, keys, order)
+            return newest_per_key(union, keys, order).drop("__incoming")
         has_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
         keyed = newest_per_key(union.where(~has_null), keys, order)
-        return keyed.unionByName(union.where(has_null))
+        return keyed.unionByName(union.where(has_null)).drop("__incoming")
     src_keys = src.select(*keys).distinct()
     return _anti(tgt, src_keys, keys, null_safe).unionByName(src.select(*tgt.columns))
 
@@ -167,14 +177,8 @@ def merge_surrogate(tgt: DataFrame, src: DataFrame, natural_keys: Sequence[str],
     return merge_upsert(tgt, keyed.select(*tgt.columns), [key_name], order)
 
 
-def insert_new(tgt: DataFrame, src: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``src`` whose key is not yet in ``tgt`` (one per key)."""
-    fresh = src.dropDuplicates(list(keys))
-    return fresh.join(tgt.select(*keys), list(keys), "left_anti")
-
-
 __all__ = [
     "high_water_filter", "lookback_filter", "fixed_lookback_filter", "merge_upsert",
     "merge_composite", "merge_columns", "delete_insert", "append_rows", "replace_partitions",
-    "insert_new", "merge_surrogate", "newest_per_key", "top_per_group", "asc", "desc",
+    "merge_surrogate", "newest_per_key", "top_per_group", "asc", "desc",
 ]

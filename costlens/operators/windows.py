@@ -113,6 +113,19 @@ def partition_totals(df: DataFrame, keys: Sequence[str], value: str,
               .withColumn(sum_name, F.sum(value).over(w)))
 
 
+def _numbered_blocks(df: DataFrame, blocks: int, order: list[Column]) -> DataFrame:
+    """Rows in contiguous blocks of ``order``, numbered in ``__blk``, written once.
+
+    Range cuts come from a sample, and a second use of the plan may sample anew
+    and cut elsewhere. Every branch must therefore read the same written rows.
+    """
+    from costlens.sources.writer import new_location
+    path = new_location(df.sparkSession, "ordered_blocks")
+    ranged = df.repartitionByRange(blocks, *order).withColumn("__blk", F.spark_partition_id())
+    ranged.write.parquet(path)
+    return df.sparkSession.read.schema(ranged.schema).parquet(path)
+
+
 def _key_struct(keys: Sequence[str]) -> Column:
     return F.struct(*[F.col(k) for k in keys])
 
@@ -127,7 +140,7 @@ def _ranged_blocks(df: DataFrame, keys: Sequence[str], order: Sequence, blocks:
     """
     n = blocks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sort = [F.col(k).asc_nulls_first() for k in keys] + _order(order)
-    ranged = df.repartitionByRange(n, *sort).withColumn("__blk", F.spark_partition_id())
+    ranged = _numbered_blocks(df, n, sort)
     edges = ranged.groupBy("__blk").agg(F.min(_key_struct(keys)).alias("__first"),
                                         F.max(_key_struct(keys)).alias("__last"))
     return ranged, edges
@@ -218,15 +231,14 @@ def rolling_sum(df: DataFrame, order: Sequence[str], value: str, rows: int = 7,
         blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     back = rows - 1
     ordered = _order(order)
-    ranged = (df.repartitionByRange(blocks, *ordered)
-                .withColumn("__blk", F.spark_partition_id()))
+    ranged = _numbered_blocks(df, blocks, ordered)
     body = ranged.withColumn("__ctx", F.lit(False))
     if back > 0:
         # the last `back` rows of each block: at most `back` per block
         from_end = Window.partitionBy("__blk").orderBy(*_reverse(order))
         tails = (ranged.withColumn("__rev", F.row_number().over(from_end))
                        .where(F.col("__rev") <= back)
-                       .select("__blk", *order, value))
+                       .select("__blk", *dict.fromkeys([*order, value])))
         # Number the tails in global order (a tiny table). The `back` rows that
         # precede block b globally are the tails just before b's first tail.
         tails = tails.withColumn("__g", F.row_number().over(Window.orderBy(*ordered)))
@@ -235,7 +247,7 @@ def rolling_sum(df: DataFrame, order: Sequence[str], value: str, rows: int = 7,
                         .withColumn("__k", F.explode(F.sequence(F.lit(1), F.lit(back))))
                         .withColumn("__start", F.col("__g") + F.col("__k"))
                         .join(starts, "__start")
-                        .select("__blk", *order, value)
+                        .select("__blk", *dict.fromkeys([*order, value]))
                         .withColumn("__ctx", F.lit(True)))
         body = body.unionByName(context, allowMissingColumns=True)
     frame = Window.partitionBy("__blk").orderBy(*ordered).rowsBetween(-back, 0)

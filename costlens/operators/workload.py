@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.columns import (
-    any_of, contains_ci, contains_in_order, date_lit, day_start, exact_ratio, is_success, is_table_build,
-    model_from_create, model_from_merge, scaled_integer, since_day, table_after_into, to_instant,
-    week_start,
+    any_of, contains_ci, contains_in_order, date_lit, day_start, exact_ratio, is_json_tag,
+    is_success, is_table_build, model_from_create, model_from_merge, scaled_integer, since_day,
+    table_after_into, tag_fields, to_instant, week_start,
 )
 from costlens.operators.windows import top_per_group
 
@@ -50,7 +50,10 @@ def recent_queries(qh: DataFrame, as_of, days: int | None, *conds: Column,
         df = df.where(cond)
     if cols is not None:
         df = df.select(QUERY_KEY, *[c for c in cols if not (isinstance(c, str) and c == QUERY_KEY)])
-    return df.dropDuplicates([QUERY_KEY]) if dedup else df
+    if not dedup:
+        return df
+    # copies agree in every column: with few columns, hashing them all needs no sort
+    return df.distinct() if cols is not None else df.dropDuplicates([QUERY_KEY])
 
 
 def recent_metering(mh: DataFrame, as_of, days: int | None, *conds: Column,
@@ -716,15 +719,29 @@ def join_key_types(tables: DataFrame, schema: str = "MARTS", pattern: str = "%_i
                                                   "mixed_types")
 
 
-def materialization_advice(tables: DataFrame, qh: DataFrame, as_of="2027-01-01", days: int = 30,
+def daily_changes(checks: DataFrame, as_of="2027-01-01", days: int = 30) -> DataFrame:
+    """Mean rows inserted, updated and deleted per day and table (table_id, changed_rows).
+
+    ``checks`` holds the results of daily change checks, which compare a table with the
+    day before: a full rebuild that writes equal rows changes nothing. A table
+    without a result on a day had no change then.
+    """
+    changed = F.col("rows_inserted") + F.col("rows_updated") + F.col("rows_deleted")
+    return (checks.where(since_day("started_at", as_of, days) & changed.isNotNull())
+                  .select("run_id", "check_name", "table_id", changed.alias("changed")).distinct()
+                  .groupBy("table_id").agg((F.sum("changed") / F.lit(float(days))).alias("changed_rows")))
+
+
+def materialization_advice(tables: DataFrame, qh: DataFrame, changes: DataFrame, as_of="2027-01-01", days: int = 30,
                            small_rows: int = 1_000_000, large_rows: int = 10_000_000,
                            fast_seconds: float = 30.0, low_change: float = 0.30,
                            high_change: float = 0.50, dedup: bool = True) -> DataFrame:
     """Advise view, table or incremental per model.
 
-    Row count comes from the catalog; build time and change rate from the
-    model's successful builds in the window (mean seconds, and mean rows
-    written per build over the table's rows). Decision: under ``small_rows``
+    Row count comes from the catalog, build time from the model's successful
+    builds in the window, and the change rate is the share of its rows that
+    changes in a day (``changes``, see :func:`daily_changes`): what a full rebuild
+    writes says nothing about that. Decision: under ``small_rows``
     rows and ``fast_seconds`` a view; up to ``large_rows`` a table; above that
     incremental under ``low_change`` change, table above ``high_change``;
     everything else (including small but slow models) ``review``.
@@ -733,16 +750,16 @@ def materialization_advice(tables: DataFrame, qh: DataFrame, as_of="2027-01-01",
                             F.upper("query_type").isin("CREATE_TABLE_AS_SELECT", "MERGE", "INSERT"),
                             dedup=dedup,
                             cols=[F.upper(F.coalesce(model_from_create(), model_from_merge())).alias("model"),
-                                  "total_elapsed_time", "rows_produced"])
+                                  "total_elapsed_time"])
     named = builds.where(F.col("model").isNotNull())
     stats = named.groupBy("model").agg(F.count(F.lit(1)).alias("builds"),
-                                       F.avg("total_elapsed_time").alias("avg_ms"),
-                                       F.avg("rows_produced").alias("avg_rows_written"))
+                                       F.avg("total_elapsed_time").alias("avg_ms"))
     rel = (undeleted(tables).where(F.col("table_type") != "VIEW")
            .select("table_id", "table_schema", "table_name", "table_type", "row_count"))
-    j = rel.join(stats, F.upper("table_name") == F.col("model"), "left")
+    j = (rel.join(stats, F.upper("table_name") == F.col("model"), "left")
+            .join(changes, "table_id", "left"))
     seconds = F.col("avg_ms") / F.lit(1000.0)
-    change = F.col("avg_rows_written") / F.col("row_count").cast("double")
+    change = F.coalesce("changed_rows", F.lit(0.0)) / F.nullif("row_count", F.lit(0)).cast("double")
     rows = F.col("row_count")
     advice = (F.when(rows.isNull() | F.col("builds").isNull(), "review")
                .when(rows < small_rows, F.when(seconds < fast_seconds, "view").otherwise("review"))
@@ -753,3 +770,61 @@ def materialization_advice(tables: DataFrame, qh: DataFrame, as_of="2027-01-01",
     return j.select("table_id", "table_schema", "table_name", "table_type", "row_count",
                     F.coalesce("builds", F.lit(0)).alias("builds"), seconds.alias("avg_build_seconds"),
                     change.alias("change_rate"), advice.alias("advice"))
+
+
+def incremental_full_scans(qh: DataFrame, as_of="2027-01-01", days: int = 7, newest: int = 5,
+                           least_bytes: int = 1_000_000_000) -> DataFrame:
+    """Incremental models judged by their ``newest`` tagged builds in the window.
+
+    A model fails when these scan more than half of their maximum on average, a sign
+    that its filter prunes nothing. One that never scans more than ``least_bytes`` passes.
+    """
+    builds = recent_queries(qh, as_of, days, is_success(), contains_in_order("query_text", "create", "table"),
+                            is_json_tag("query_tag"),
+                            cols=["start_time", "bytes_scanned", *tag_fields(fields=("model", "materialized"), booleans=())])
+    builds = builds.where((F.col("materialized") == "incremental") & F.col("model").isNotNull())
+    place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("start_time"), "query_id"))
+    return (builds.withColumn("place", place).where(F.col("place") <= newest)
+                  .groupBy("model")
+                  .agg(F.count("*").alias("builds"), F.avg("bytes_scanned").alias("avg_bytes"),
+                       F.max("bytes_scanned").alias("max_bytes"))
+                  .withColumn("failed", (F.col("max_bytes") > least_bytes) & (F.col("avg_bytes") > F.col("max_bytes") / 2)))
+
+
+#: Advised number of simultaneous statements by warehouse size.
+THREADS = {"X-Small": (1, 2), "Small": (2, 4), "Medium": (4, 8), "Large": (8, 16), "X-Large": (16, 24)}
+
+
+def concurrency_advice(qh: DataFrame) -> DataFrame:
+    """Per warehouse: its peak of simultaneous statements and the thread range advised for its size.
+
+    A start counts +1 and an end -1, and the peak is the highest running sum over
+    time. The sums run within an hour, on top of what was running when it began, so a
+    busy warehouse is spread over many tasks.
+    """
+    rows = (qh.where(F.col("warehouse_name").isNotNull() & (F.col("end_time") > F.col("start_time")))
+              .select(QUERY_KEY, "warehouse_name", "warehouse_size", "start_time", "end_time").distinct())
+    steps = (rows.select("warehouse_name", F.explode(F.array(
+                 F.struct(F.col("start_time").alias("at"), F.lit(1).alias("step")),
+                 F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("step")))).alias("e"))
+                 .groupBy("warehouse_name", "e.at").agg(F.sum("e.step").alias("step"))
+                 .withColumn("hour", F.date_trunc("hour", "at")))
+    within = Window.partitionBy("warehouse_name", "hour").orderBy("at")
+    hours = (steps.withColumn("running", F.sum("step").over(within))
+                  .groupBy("warehouse_name", "hour").agg(F.sum("step").alias("step"), F.max("running").alias("peak")))
+    earlier = Window.partitionBy("warehouse_name").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (hours.withColumn("peak", F.col("peak") + F.coalesce(F.sum("step").over(earlier), F.lit(0)))
+                  .groupBy("warehouse_name").agg(F.max("peak").alias("peak_concurrency")))
+    sizes = (rows.where(F.col("warehouse_size").isNotNull()).groupBy("warehouse_name", "warehouse_size").count()
+                 .groupBy("warehouse_name").agg(F.min_by("warehouse_size", F.struct(-F.col("count"), "warehouse_size"))
+                                                 .alias("warehouse_size")))
+    low, high = F.lit(None).cast("int"), F.lit(None).cast("int")
+    for size, (least, most) in THREADS.items():
+        low = F.when(F.col("warehouse_size") == size, least).otherwise(low)
+        high = F.when(F.col("warehouse_size") == size, most).otherwise(high)
+    peak = F.col("peak_concurrency")
+    verdict = (F.when(F.col("max_threads").isNull(), F.lit(None)).when(peak > F.col("max_threads"), "too_many")
+                .when(peak < F.col("min_threads"), "too_few").otherwise("fits"))
+    return (peaks.join(sizes, "warehouse_name", "left")
+                 .select("warehouse_name", "warehouse_size", low.alias("min_threads"), high.alias("max_threads"),
+                         "peak_concurrency").withColumn("verdict", verdict))

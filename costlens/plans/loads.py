@@ -8,7 +8,7 @@ incremental run: upserts and insert-only loads are idempotent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.operators import freshness as fr
@@ -32,14 +32,13 @@ def _recent_feed(spark, feed: DataFrame, path: str, lookback_days: int | None,
     return M.lookback_filter(feed, W.read_stored(spark, path, feed), col, lookback_days)
 
 
-def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=3) -> DataFrame:
+def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=None) -> DataFrame:
     """Fold the order change feed into a current orders table (one row per order).
 
     Newest version wins by (updated_at, _loaded_at); the table is partitioned
-    by order_date, so a batch rewrites only the days it touches. A later run
-    reads only feed rows loaded within ``lookback_days`` of the newest stored
-    load, so its de-duplication shuffle carries the new changes, not the
-    whole feed.
+    by order_date, so a batch rewrites only the days it touches. Every
+    run takes the whole feed, however late a row arrives; where a feed is known
+    to deliver within some days, ``lookback_days`` limits later runs to them.
     """
     path = _where(spark, out_dir, "orders")
     feed = _recent_feed(spark, read_table(spark, base_dir, "shop_orders"), path, lookback_days,
@@ -47,10 +46,9 @@ def orders_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_da
     return W.upsert_table(feed, path, ["order_id"], list(mt.ORDER_VERSION), "order_date", full_refresh)
 
 
-def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=3) -> DataFrame:
-    """Fold the customer change feed into a current customers table; a later
-    run reads only feed rows loaded within ``lookback_days`` of the newest
-    stored load."""
+def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback_days=None) -> DataFrame:
+    """Fold the customer change feed into a current customers table; ``lookback_days``
+    works as in :func:`orders_upsert`."""
     path = _where(spark, out_dir, "customers")
     feed = _recent_feed(spark, read_table(spark, base_dir, "shop_customers"), path, lookback_days,
                         full_refresh)
@@ -58,12 +56,11 @@ def customers_upsert(spark, base_dir, out_dir=None, full_refresh=False, lookback
 
 
 def order_lines_composite_merge(spark, base_dir, out_dir=None, full_refresh=False,
-                                lookback_days=3) -> DataFrame:
+                                lookback_days=None) -> DataFrame:
     """Upsert order line corrections on (order_id, line_item_number).
 
-    Newest correction wins by updated_at, ties to the larger quantity. A later
-    run reads only corrections updated within ``lookback_days`` of the newest
-    stored update (``None`` reads the whole feed)."""
+    Newest correction wins by updated_at, ties to the larger quantity. ``lookback_days``
+    works as in :func:`orders_upsert`, on updated_at."""
     path = _where(spark, out_dir, "order_lines")
     feed = _recent_feed(spark, read_table(spark, base_dir, "order_lines"), path, lookback_days,
                         full_refresh, col="updated_at")
@@ -89,20 +86,18 @@ def events_incremental_load(spark, base_dir, out_dir=None, lookback_days=3,
     if not full_refresh and W.table_has_rows(spark, path, rows):
         rows = M.lookback_filter(rows, W.read_stored(spark, path, rows), "event_date", lookback_days)
     out = W.upsert_table(rows, path, ["event_id"], ["loaded_at"], "event_date", full_refresh)
-    if not rejected.isEmpty():
-        W.append_table(rejected, path.rstrip("/") + "__quarantine")
+    W.quarantine(rejected, path.rstrip("/") + "__quarantine")
     return out
 
 
-def query_history_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFrame:
+def query_history_load(spark, base_dir, out_dir=None, lookback_days=None) -> DataFrame:
     """Load the raw query log into a history table partitioned by start date.
 
     Reads with the declared schema, quarantines rows without a query_id or
     start_time, and inserts only query_ids not yet stored (copies of a query
-    are identical, one is kept). A later run reads only log rows that started
-    within ``lookback_days`` of the newest stored start (the log's arrival
-    delay must stay below it; ``None`` reads the whole log), and the key scan
-    of the stored table touches only the start dates present in that batch.
+    are identical, one is kept). With ``lookback_days`` a later run reads only log rows that started within
+    so many days of the newest stored start. The key scan of the stored table
+    touches only the start dates present in the batch.
     A rerun adds nothing.
     """
     path = _where(spark, out_dir, "query_history")
@@ -112,17 +107,16 @@ def query_history_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFr
     rows = raw.where(~bad).withColumn("start_date", F.to_date("start_time"))
     rows = _recent_feed(spark, rows, path, lookback_days, col="start_time")
     stored = W.insert_new_rows(rows, path, ["query_id"], "start_date")
-    if not rejected.isEmpty():
-        W.append_table(rejected, path.rstrip("/") + "__quarantine")
+    W.quarantine(rejected, path.rstrip("/") + "__quarantine")
     return stored.drop("start_date")
 
 
-def metering_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFrame:
+def metering_load(spark, base_dir, out_dir=None, lookback_days=None) -> DataFrame:
     """Load hourly warehouse metering keyed by (warehouse_name, start_time).
 
     Insert-only: copies of a warehouse-hour are identical and one is kept; a
-    rerun changes nothing. A later run reads only hours within
-    ``lookback_days`` of the newest stored hour (``None`` reads everything)."""
+    rerun changes nothing. ``lookback_days`` works as in
+    :func:`query_history_load`."""
     path = _where(spark, out_dir, "warehouse_metering")
     raw = read_table(spark, base_dir, "warehouse_metering")
     rows = raw.withColumn("start_date", F.to_date("start_time"))
@@ -131,6 +125,23 @@ def metering_load(spark, base_dir, out_dir=None, lookback_days=3) -> DataFrame:
     return stored.drop("start_date")
 
 
+def customers_history(spark, base_dir, out_dir=None) -> DataFrame:
+    """Keep every version of each customer with the period in which it was valid.
+
+    The stored table has one row per customer and valid_from; a version that
+    arrives late splits the period it falls into, because periods are derived from
+    the versions on reading. A rerun changes nothing.
+    """
+    path = _where(spark, out_dir, "customers_history")
+    feed = read_table(spark, base_dir, "shop_customers").select(
+        "customer_id", "email", "customer_name", "company_name", "segment",
+        F.col("updated_at").alias("valid_from"), "_loaded_at")
+    versions = W.upsert_table(feed, path, ["customer_id", "valid_from"], ["_loaded_at"])
+    following = F.lead("valid_from").over(Window.partitionBy("customer_id").orderBy("valid_from"))
+    return (versions.drop("_loaded_at").withColumn("valid_to", following)
+                    .withColumn("is_current", F.col("valid_to").isNull()))
+
+
 def dim_customers(spark, base_dir, out_dir=None, as_of="2027-01-01") -> DataFrame:
     """Write the customer dimension table (current customers and completed orders)."""
     path = _where(spark, out_dir, "dim_customers")
@@ -153,7 +164,7 @@ def fct_order_items(spark, base_dir, out_dir=None, lookback_days=3, full_refresh
     raw_lines = read_table(spark, base_dir, "order_lines")
     order_feed = read_table(spark, base_dir, "shop_orders")
     products = read_table(spark, base_dir, "product_catalog")
-    first = full_refresh or not W.table_exists(spark, path)
+    first = full_refresh or not W.load_completed(spark, path)
     if not first:
         stored = spark.read.parquet(path)
         raw_lines = M.lookback_filter(raw_lines, stored, "updated_at", lookback_days)

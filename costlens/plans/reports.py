@@ -14,6 +14,7 @@ from costlens.operators import freshness as fr
 from costlens.operators import lateness as lt
 from costlens.operators import tags as tg
 from costlens.operators import workload as wl
+from costlens.sources.eventlog import history_from_events, parse_events
 from costlens.sources.tables import read_table
 
 
@@ -235,9 +236,25 @@ def join_key_types(spark, base_dir, schema="MARTS"):
     return wl.join_key_types(_cat(spark, base_dir), schema)
 
 
+def history_from_event_logs(spark, base_dir):
+    """Query history of the compute cluster's own applications, built from their event logs."""
+    return history_from_events(parse_events(read_table(spark, base_dir, "job_event_log")))
+
+
 def materialization_advice(spark, base_dir, as_of="2027-01-01", days=30):
     """Advise view, table or incremental per model."""
-    return wl.materialization_advice(_cat(spark, base_dir), _qh(spark, base_dir), as_of, days)
+    changes = wl.daily_changes(read_table(spark, base_dir, "check_results"), as_of, days)
+    return wl.materialization_advice(_cat(spark, base_dir), _qh(spark, base_dir), changes, as_of, days)
+
+
+def incremental_full_scans(spark, base_dir, as_of="2027-01-01", days=7):
+    """Incremental models whose newest builds keep scanning close to their maximum."""
+    return wl.incremental_full_scans(_qh(spark, base_dir), as_of, days)
+
+
+def concurrency_advice(spark, base_dir):
+    """Peak number of simultaneous statements per warehouse against the range for its size."""
+    return wl.concurrency_advice(_qh(spark, base_dir))
 
 
 # ---------------------------------------------------------- tags

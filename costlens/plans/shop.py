@@ -24,12 +24,18 @@ def _customers(spark, base_dir) -> DataFrame:
     return read_table(spark, base_dir, "shop_customers")
 
 
-def _current_orders(spark, base_dir) -> DataFrame:
-    return mt.current_orders(_orders(spark, base_dir))
+def _columns(feed: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
+    """Only what a report needs of a feed, so that the version pick shuffles nothing else."""
+    needed = {key, *mt.ORDER_VERSION, *columns}
+    return feed.select(*[c for c in feed.columns if c in needed]) if columns else feed
 
 
-def _current_customers(spark, base_dir) -> DataFrame:
-    return mt.current_customers(_customers(spark, base_dir))
+def _current_orders(spark, base_dir, *columns: str) -> DataFrame:
+    return mt.current_orders(_columns(_orders(spark, base_dir), "order_id", columns))
+
+
+def _current_customers(spark, base_dir, *columns: str) -> DataFrame:
+    return mt.current_customers(_columns(_customers(spark, base_dir), "customer_id", columns))
 
 
 def _events(spark, base_dir) -> DataFrame:
@@ -40,20 +46,21 @@ def _events(spark, base_dir) -> DataFrame:
 
 def latest_customer_version(spark, base_dir):
     """Newest row per customer from the change feed."""
-    cur = _current_customers(spark, base_dir)
+    cur = _current_customers(spark, base_dir, "email", "customer_name", "segment")
     return cur.select("customer_id", "email", "customer_name", "segment", "updated_at")
 
 
 def daily_latest_order_version(spark, base_dir):
     """Newest version of each order per UTC day of update."""
-    daily = wn.dedup_daily(_orders(spark, base_dir), ["order_id"], "updated_at", "update_day",
+    feed = _columns(_orders(spark, base_dir), "order_id", ("order_status",))
+    daily = wn.dedup_daily(feed, ["order_id"], "updated_at", "update_day",
                            tie_break=["_loaded_at"])
     return daily.select("order_id", "update_day", "order_status", "updated_at")
 
 
 def latest_completed_order(spark, base_dir, status="completed"):
     """Each customer's newest completed order (status filtered before ranking)."""
-    orders = _orders(spark, base_dir)
+    orders = _columns(_orders(spark, base_dir), "order_id", ("customer_id", "order_status", "order_total"))
     picked = wn.dedup_filtered(orders, (F.col("order_status") == status)
                                & F.col("customer_id").isNotNull(),
                                ["customer_id"], "updated_at", tie_break=["order_id"])
@@ -62,7 +69,8 @@ def latest_completed_order(spark, base_dir, status="completed"):
 
 def first_event_per_user_type(spark, base_dir):
     """Earliest event per user and event type."""
-    events = _events(spark, base_dir).where(F.col("user_id").isNotNull())
+    events = _events(spark, base_dir).where(F.col("user_id").isNotNull()).select(
+        "user_id", "event_type", "event_id", "event_timestamp", "loaded_at")
     first = wn.dedup_first(events, ["user_id", "event_type"], "event_timestamp",
                            tie_break=["event_id", "loaded_at"])
     return first.select("user_id", "event_type", "event_id", "event_timestamp", "loaded_at")
@@ -81,13 +89,14 @@ def largest_line_per_order(spark, base_dir):
 
 def orders_above_average(spark, base_dir):
     """Current orders whose total is strictly above the mean of all of them."""
-    cur = _current_orders(spark, base_dir).select("order_id", "order_total")
+    cur = _current_orders(spark, base_dir, "order_total").select("order_id", "order_total")
     return wn.above_average(cur, "order_total")
 
 
 def running_total_cap(spark, base_dir, customer_id=20000000001, cap=10000):
     """One customer's orders in date order while the running total stays <= cap."""
-    cur = _current_orders(spark, base_dir).where(F.col("customer_id") == customer_id)
+    cur = _current_orders(spark, base_dir, "customer_id", "order_date", "order_total").where(
+        F.col("customer_id") == customer_id)
     out = wn.running_total_cap(cur.select("order_id", "order_date", "order_total"),
                                "order_date", "order_total", cap)
     return out.select("order_id", "order_date", "order_total",
@@ -96,7 +105,7 @@ def running_total_cap(spark, base_dir, customer_id=20000000001, cap=10000):
 
 def status_share_of_total(spark, base_dir):
     """Each raw order status's share of revenue and the cumulative share."""
-    cur = _current_orders(spark, base_dir)
+    cur = _current_orders(spark, base_dir, "order_status", "order_total")
     per_status = cur.groupBy("order_status").agg(
         F.sum("order_total").cast("decimal(38,2)").alias("revenue"))
     return wn.share_of_total(per_status, "revenue",
@@ -105,7 +114,8 @@ def status_share_of_total(spark, base_dir):
 
 def rolling_order_sum(spark, base_dir, rows=7):
     """Running sum of each order's total with the six orders before it."""
-    cur = _current_orders(spark, base_dir).select("order_id", "order_date", "order_total")
+    cur = _current_orders(spark, base_dir, "order_date", "order_total").select(
+        "order_id", "order_date", "order_total")
     out = wn.rolling_sum(cur, ["order_date", "order_id"], "order_total", rows, "rolling_7")
     return out.select("order_id", "order_date", "order_total",
                       F.col("rolling_7").cast("decimal(38,2)").alias("rolling_7"))
@@ -113,7 +123,8 @@ def rolling_order_sum(spark, base_dir, rows=7):
 
 def rank_orders_in_customer(spark, base_dir):
     """Number each customer's orders from the largest total down."""
-    cur = _current_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
+    cur = _current_orders(spark, base_dir, "customer_id", "order_total")
+    cur = cur.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_total")
     ranked = wn.rank_in_group(cur, ["customer_id"],
                               [F.col("order_total").desc(), F.col("order_id").asc()], "order_rank")
     return ranked.select("order_id", "customer_id", "order_total", "order_rank")
@@ -121,7 +132,8 @@ def rank_orders_in_customer(spark, base_dir):
 
 def previous_order_total(spark, base_dir):
     """Each order with the same customer's previous order total."""
-    cur = _current_orders(spark, base_dir).where(F.col("customer_id").isNotNull())
+    cur = _current_orders(spark, base_dir, "customer_id", "order_date", "order_total")
+    cur = cur.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date", "order_total")
     out = wn.previous_value(cur, ["customer_id"], ["order_date", "order_id"], "order_total",
                             "previous_total")
     return out.select("order_id", "customer_id", "order_date", "order_total", "previous_total")
@@ -129,14 +141,21 @@ def previous_order_total(spark, base_dir):
 
 def orders_with_customer_totals(spark, base_dir):
     """Every current order with its customer's order count and lifetime value."""
-    cur = _current_orders(spark, base_dir).select("order_id", "customer_id", "order_total")
+    cur = _current_orders(spark, base_dir, "customer_id", "order_total").select(
+        "order_id", "customer_id", "order_total")
     return mt.aggregate_join_back(cur).select("order_id", "customer_id", "order_total",
                                               "customer_order_count", "customer_lifetime_value")
 
 
 def customer_metrics(spark, base_dir):
     """Per customer: order count, total and mean value, first and last order."""
-    return mt.customer_metrics(_current_orders(spark, base_dir))
+    return mt.customer_metrics(_current_orders(spark, base_dir, "customer_id", "order_date", "order_total"))
+
+
+def customer_frequency_tiers(spark, base_dir):
+    """Purchase-frequency tier of every customer by completed orders."""
+    orders = _current_orders(spark, base_dir, "customer_id", "order_status")
+    return mt.frequency_tiers(_customers(spark, base_dir), orders)
 
 
 def event_count_for_type(spark, base_dir, event_type="purchase"):
@@ -167,7 +186,8 @@ def event_product_join(spark, base_dir):
 
 def order_lifecycle(spark, base_dir):
     """Per customer order, shipment, delivery, return and revenue figures."""
-    return mt.order_lifecycle(_current_orders(spark, base_dir),
+    return mt.order_lifecycle(_current_orders(spark, base_dir, "customer_id", "order_date", "order_total",
+                                              "order_status"),
                               read_table(spark, base_dir, "order_shipments"),
                               read_table(spark, base_dir, "order_returns"))
 

@@ -32,10 +32,6 @@ def build_session(master: str | None = None, app_name: str = "costlens",
     conf = dict(REQUIRED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
-    if master and master.startswith("local"):
-        # listing a few thousand local partition folders is faster on the driver
-        # than in a distributed listing job
-        conf["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "4096"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

@@ -63,6 +63,16 @@ def read_events(spark: SparkSession, log_dir: str) -> DataFrame:
                  .withColumn("log_file", F.col("_metadata.file_path")))
 
 
+def parse_events(lines: DataFrame) -> DataFrame:
+    """The events of a table of log lines (app_id, line_no, event), repeated lines once.
+
+    The line on which a killed application broke off is no event.
+    """
+    parsed = (lines.dropDuplicates(["app_id", "line_no"])
+                   .select(F.from_json("event", EVENT_SCHEMA).alias("e"), F.col("app_id").alias("log_file")))
+    return parsed.select("e.*", "log_file").where(F.col("Event").isNotNull())
+
+
 def _statement_type(plan: F.Column) -> F.Column:
     return (F.when(plan.contains("CreateDataSourceTableAsSelect") | plan.contains("CreateTableAsSelect"),
                    "CREATE_TABLE_AS_SELECT")
@@ -74,7 +84,11 @@ def _statement_type(plan: F.Column) -> F.Column:
 
 def history_from_event_logs(spark: SparkSession, log_dir: str) -> DataFrame:
     """A query-history table (the warehouse log's columns) from Spark event logs."""
-    events = read_events(spark, log_dir)
+    return history_from_events(read_events(spark, log_dir))
+
+
+def history_from_events(events: DataFrame) -> DataFrame:
+    """A query-history table from events; ``log_file`` tells the applications apart."""
     apps = (events.where(F.col("Event") == "SparkListenerApplicationStart")
                   .select("log_file", F.col("App ID").alias("app_id"),
                           F.col("App Name").alias("app_name"), F.col("User").alias("app_user")))
@@ -95,7 +109,8 @@ def history_from_event_logs(spark: SparkSession, log_dir: str) -> DataFrame:
                            F.col("Task Metrics.Input Metrics.Bytes Read").alias("bytes_read"),
                            F.col("Task Metrics.Output Metrics.Records Written").alias("records_written"),
                            F.col("Task Metrics.Disk Bytes Spilled").alias("disk_spilled")))
-    stage_exec = jobs.select("log_file", "stage_id", "executionId").distinct()
+    # a later job may list a stage whose results it reuses: the first execution ran it
+    stage_exec = jobs.groupBy("log_file", "stage_id").agg(F.min("executionId").alias("executionId"))
     per_exec = (tasks.join(stage_exec, ["log_file", "stage_id"])
                      .groupBy("log_file", "executionId")
                      .agg(F.min("launch_ms").alias("first_launch_ms"),

@@ -130,7 +130,7 @@ def _empty_partitions(spark: SparkSession, path: str, like: DataFrame,
     """Overwrite each listed partition with an empty file of the table schema."""
     body = like.drop(partition_col)
     for value in values:
-        part = f"{path}/{partition_col}={value}"
+        part = f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
         (spark.createDataFrame([], body.schema).coalesce(1).write.mode("overwrite")
               .option("partitionOverwriteMode", "static").parquet(part))
 
@@ -181,8 +181,34 @@ def drop_own_folder(spark: SparkSession, stage: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def load_completed(spark: SparkSession, path: str) -> bool:
+    """True when the first load of the table ended: it writes a ``_SUCCESS`` marker last.
+
+    Without it the table is what an interrupted load left behind, and the next
+    run starts over.
+    """
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_has_rows(spark: SparkSession, path: str, like: DataFrame) -> bool:
-    return table_exists(spark, path) and not read_stored(spark, path, like).isEmpty()
+    """True when a first load of the table was completed and it has rows.
+
+    Raises ValueError when the table's columns differ from those of ``like``:
+    a changed feed needs a full refresh, or its new fields would get lost.
+    """
+    if not load_completed(spark, path) or read_stored(spark, path, like).isEmpty():
+        return False
+    stored, incoming = set(spark.read.parquet(path).columns), set(like.columns)
+    if stored != incoming:
+        raise ValueError(f"columns changed at {path}: {sorted(stored ^ incoming)}; run a full refresh")
+    return True
+
+
+def _in_partitions(partition_by: str, values: Sequence) -> Column:
+    """True for rows in the listed partitions, the NULL partition included."""
+    listed = F.col(partition_by).isin([v for v in values if v is not None])
+    return listed | F.col(partition_by).isNull() if None in values else listed
 
 
 def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
@@ -215,7 +241,7 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     if not touched:
         drop_own_folder(spark, batch_stage)
         return tgt
-    current = tgt.where(F.col(partition_by).isin(touched))
+    current = tgt.where(_in_partitions(partition_by, touched))
     staged, stage = _stage(merge(current, batch), path, [partition_by])
     overwrite_partitions(staged, path, [partition_by])
     kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
@@ -270,6 +296,18 @@ def replace_partitions_table(batch: DataFrame, path: str, partition_by: str) ->
     return overwrite_partitions(batch, path, [partition_by])
 
 
+def quarantine(rejected: DataFrame, path: str) -> None:
+    """Keep rejected rows at ``path``, each distinct row once however often a load runs."""
+    spark = rejected.sparkSession
+    new = rejected.distinct()
+    if table_exists(spark, path):
+        new = new.exceptAll(read_stored(spark, path, rejected).distinct())
+    if not new.isEmpty():
+        staged, stage = _stage(new, path, [])
+        append_table(staged, path)
+        drop_own_folder(spark, stage)
+
+
 def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
                     partition_by: str | None = None) -> DataFrame:
     """Insert-only load: rows whose key is not stored yet (one per key).
@@ -281,7 +319,7 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
     spark = src.sparkSession
     parts = [partition_by] if partition_by else []
     fresh = src.dropDuplicates(list(keys))
-    if not table_exists(spark, path):
+    if not table_has_rows(spark, path, src):
         return materialize_table(fresh, path, parts)
     tgt = read_stored(spark, path, src)
     fresh_stage = None
@@ -289,7 +327,7 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
         # the de-duplicated batch feeds the partition list and the anti join: stage it once
         fresh, fresh_stage = _stage(fresh, path, [])
         touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
-        tgt = tgt.where(F.col(partition_by).isin(touched))
+        tgt = tgt.where(_in_partitions(partition_by, touched))
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
     staged, stage = _stage(new_rows, path, parts)
     out = append_table(staged, path, parts)

@@ -227,3 +227,58 @@ def test_command_line_finds_jobs_and_their_table_argument():
     assert {"orders_upsert", "expensive_models", "lineage_closure", "fct_order_items"} <= found.keys()
     assert "out_dir" in inspect.signature(found["orders_upsert"]).parameters
     assert "out_dir" not in inspect.signature(found["expensive_models"]).parameters
+
+
+ORDER_SHAPE = "order_id long, day date, total long, updated_at long"
+
+
+def _orders(spark, *rows):
+    return spark.createDataFrame(list(rows), ORDER_SHAPE)
+
+
+def _upsert(batch, path, **more):
+    return W.upsert_table(batch, path, ["order_id"], ["updated_at"], "day", **more)
+
+
+def test_late_rows_and_null_partitions_survive_later_runs(spark, scratch_dir):
+    path, day = f"{scratch_dir}/t", dt.date(2026, 5, 1)
+    _upsert(_orders(spark, (1, day, 1, 100), (2, None, 1, 100), (3, None, 1, 100)), path)
+    late = _orders(spark, (4, dt.date(2020, 1, 1), 1, 1), (5, None, 1, 1))
+    got = {r.order_id for r in _upsert(late, path).collect()}
+    assert got == {1, 2, 3, 4, 5}
+    W.insert_new_rows(_orders(spark, (6, None, 1, 1), (2, None, 9, 9)), path, ["order_id"], "day")
+    assert sorted(r.order_id for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_changed_columns_need_a_full_refresh(spark, scratch_dir):
+    path, day = f"{scratch_dir}/t", dt.date(2026, 5, 1)
+    _upsert(_orders(spark, (1, day, 1, 1)), path)
+    narrow = _orders(spark, (1, day, 1, 2)).drop("total")
+    with pytest.raises(ValueError, match="total"):
+        _upsert(narrow, path)
+    assert spark.read.parquet(path).first().total == 1
+    assert "total" not in _upsert(narrow, path, full_refresh=True).columns
+
+
+def test_interrupted_first_load_starts_over(spark, scratch_dir):
+    path, day = f"{scratch_dir}/t", dt.date(2026, 5, 1)
+    # what a load that was stopped leaves behind: some rows and no marker
+    (_orders(spark, (1, day, 1, 1)).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+                                   .partitionBy("day").parquet(path))
+    assert not W.load_completed(spark, path)
+    W.run_incremental(_orders(spark, (1, day, 1, 1), (2, dt.date(2020, 1, 1), 1, 1)), path, ["order_id"], ["updated_at"],
+                      "day", 3, "merge", "day")
+    assert spark.read.parquet(path).count() == 2
+
+
+def test_incoming_row_wins_a_tie(spark, scratch_dir):
+    path, day = f"{scratch_dir}/t", dt.date(2026, 5, 1)
+    _upsert(_orders(spark, (1, day, 900, 5)), path)
+    assert _upsert(_orders(spark, (1, day, 100, 5)), path).first().total == 100
+
+
+def test_rejected_rows_are_kept_once(spark, scratch_dir):
+    bad = _orders(spark, (None, None, 1, 1), (None, None, 1, 1), (None, None, 2, 1))
+    for _ in range(2):
+        W.quarantine(bad, f"{scratch_dir}/q")
+    assert spark.read.parquet(f"{scratch_dir}/q").count() == 2

@@ -418,15 +418,18 @@ def test_materialization_advice_bands(spark):
     builds = [build("q1", "SMALL_FAST", 1_000, 500), build("q1", "SMALL_FAST", 1_000, 500),
               build("q2", "SMALL_SLOW", 120_000, 500),
               build("q3", "MID", 5_000, 5_000_000),
-              build("q4", "BIG_QUIET", 60_000, 1_000_000, kind="MERGE"),
+              build("q4", "BIG_QUIET", 60_000, 100_000_000),
               build("q5", "BIG_CHURN", 60_000, 90_000_000),
               build("q6", "BIG_BETWEEN", 60_000, 40_000_000),
               build("q9", "BIG_QUIET", 60_000, 100_000_000, status="FAILED_WITH_ERROR")]
     qh = spark.createDataFrame(builds, "query_id string, query_text string, query_type string, "
                                        "execution_status string, start_time timestamp, "
                                        "total_elapsed_time long, rows_produced long")
+    # changed rows in 30 days as a daily mean; a full rebuild that writes equal rows has none
+    changes = spark.createDataFrame([(4, 1_000_000.0), (5, 90_000_000.0), (6, 40_000_000.0)],
+                                    "table_id long, changed_rows double")
     out = {r.table_name: (r.builds, r.advice)
-           for r in materialization_advice(tables, qh, as_of="2027-01-01", days=30).collect()}
+           for r in materialization_advice(tables, qh, changes, as_of="2027-01-01", days=30).collect()}
     assert out == {"SMALL_FAST": (1, "view"), "SMALL_SLOW": (1, "review"), "MID": (1, "table"),
                    "BIG_QUIET": (1, "incremental"), "BIG_CHURN": (1, "table"),
                    "BIG_BETWEEN": (1, "review"), "NEVER_BUILT": (0, "review")}
@@ -507,3 +510,51 @@ def test_write_clustered_lays_out_narrow_key_ranges(spark, scratch_dir):
     for ranges in by_day.values():
         ranges.sort()
         assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_block_windows_equal_plain_windows_on_large_input(spark):
+    """Enough rows for the range cuts to be sampled, a hot key, and a column that is only carried."""
+    from pyspark.sql import Window
+    n = 400_000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, 7).otherwise(F.pmod(F.xxhash64("id"), F.lit(5000))).alias("k"),
+        F.pmod(F.xxhash64("id", F.lit(1)), F.lit(10 ** 9)).alias("v"), F.col("id").alias("u"),
+        F.sha2(F.col("id").cast("string"), 256).alias("carried"))
+    path = wn_scratch(spark)
+    rows.write.parquet(path)
+    rows = spark.read.parquet(path)
+    order = Window.partitionBy("k").orderBy("v", "u")
+    plain = (rows.withColumn("r", F.row_number().over(order)).withColumn("p", F.lag("v").over(order))
+                 .withColumn("s", F.sum("v").over(Window.orderBy("v", "u").rowsBetween(-6, 0))).select("u", "r", "p", "s"))
+    ranked = wn.rank_in_group(rows, ["k"], [F.col("v").asc(), F.col("u").asc()], "r2", blocks=16)
+    before = wn.previous_value(rows, ["k"], ["v", "u"], "v", "p2", blocks=16).select("u", "p2")
+    rolling = wn.rolling_sum(rows, ["v", "u"], "v", 7, "s2", blocks=16).select("u", "s2")
+    joined = plain.join(ranked, "u").join(before, "u").join(rolling, "u")
+    assert joined.count() == n
+    assert joined.where("r != r2 OR NOT p <=> p2 OR s != s2").count() == 0
+
+
+def wn_scratch(spark):
+    from costlens.sources.writer import new_location
+    return new_location(spark, "test_rows")
+
+
+def test_incremental_bound_reaches_the_scan(spark, scratch_dir):
+    day = F.date_add(F.lit(dt.date(2026, 1, 1)), F.col("id").cast("int"))
+    rows = spark.range(50).select("id", day.alias("d"), day.cast("timestamp").alias("t"))
+    rows.write.parquet(f"{scratch_dir}/src")
+    src = spark.read.parquet(f"{scratch_dir}/src")
+    target = rows.where("id < 40")
+    for column, frame, count in (("d", M.lookback_filter(src, target, "d", 3), 14),
+                                 ("t", M.lookback_filter(src, target, "t", 3), 14),
+                                 ("t", M.high_water_filter(src, target, "t"), 10)):
+        assert frame.count() == count
+        pushed = frame._jdf.queryExecution().executedPlan().toString().split("PushedFilters:")[1].split("]")[0]
+        assert "GreaterThan" in pushed and f"({column}," in pushed
+
+
+def test_version_picks_read_only_needed_columns(spark, sf_dir):
+    from costlens.plans import shop
+    for job, unwanted in ((shop.customer_metrics, "order_status"), (shop.first_event_per_user_type, "event_properties")):
+        plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert unwanted not in plan.split("ReadSchema:")[1].split(">")[0]
