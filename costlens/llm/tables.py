@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from costlens.sources.writer import new_location
 
-_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
-
 #: Texts of one Arrow batch are worked through in slices of at most this many bytes.
 SLICE_BYTES = 8 << 20
 
@@ -30,6 +28,13 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _free_unused() -> None:
+    """Return memory that this process holds but doesn't use (with the GNU C library)."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of Arrow batches in pieces of bounded text size; one row at least.
@@ -45,9 +50,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text",
             if end > start:
                 yield batch.slice(start, end - start)
         del batch
-        pa.default_memory_pool().release_unused()
-        if _trim:
-            _trim(0)
+        _free_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
