@@ -63,7 +63,7 @@ def learn_ngrams(rows: DataFrame, languages: Sequence[str], per_language: int =
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=2 << 20):
+    for batch in slices(batches, size=1 << 20):
         offsets, codes, words = plain_words(batch.column("text"))
         word, bucket = word_ngrams(words, NGRAMS, BITS)
         real = pc.not_equal(words, "").to_numpy(zero_copy_only=False)

@@ -168,7 +168,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
     if len(set(y[held])) < 2 or len(set(y[~held])) < 2:
         return Network(np.zeros((1 << BITS, 1), np.float32), [np.zeros((1, 1, 1), np.float32)],
                        [np.zeros(1, np.float32)], np.zeros(1, np.float32), cut=cut)
-    net = train([w for w, h in zip(words, held) if not h], y[~held])
+    used = ~held & np.array([len(w) > GAP for w in words])  # a text without words teaches nothing
+    net = train([w for w, u in zip(words, used) if u], y[used])
     tests = [w for w, h in zip(words, held) if h]
     raw = np.concatenate([_pooled(net, w, np.array([0, len(w)])) for w in tests]) @ net.out
     net.slope, net.shift = calibrate(raw, y[held], cut)

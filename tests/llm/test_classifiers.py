@@ -50,3 +50,10 @@ def test_odd_texts_and_missing_labels(spark, documents, module):
     found = module.score(docs, model).collect()
     assert sorted(r.doc_id for r in found) == [1, 1, 2, 3, 4, 5] and all(0 <= r.score <= 1 for r in found)
     assert module.score(documents([]), model).collect() == []
+
+
+def test_training_texts_without_words(spark, documents):
+    rows = [(i, None if i % 5 == 0 else "fine words here" if i % 2 else "zworg now", (i + 1) % 2) for i in range(80)]
+    docs, labels, _ = split(spark, documents, rows)
+    for module in (quality, toxicity):
+        assert module.score(docs, module.fit(docs, labels, "label")).count() == 80
