@@ -90,12 +90,6 @@ def week_start(c) -> Column:
     return F.to_date(F.date_trunc("week", col(c)))
 
 
-def hours_between(start, end) -> Column:
-    """Exact hours from ``start`` to ``end`` as a double (microsecond precision)."""
-    micros = F.unix_micros(col(end)) - F.unix_micros(col(start))
-    return micros.cast("double") / F.lit(3.6e9)
-
-
 # ------------------------------------------------------------------ rounding
 
 def _pow10(places: int) -> int:
@@ -140,11 +134,6 @@ def exact_ratio_decimal(num, den, places: int) -> Column:
     return F.when(d != 0, value)
 
 
-def round_decimal(c, places: int) -> Column:
-    """Round a DECIMAL half away from zero (Spark's decimal rounding is HALF_UP)."""
-    return F.round(col(c), places)
-
-
 def scaled_integer(c, scale: int) -> Column:
     """A DECIMAL with ``scale`` fraction digits as the exact integer c * 10^scale."""
     return (col(c) * F.lit(_pow10(scale))).cast("decimal(38,0)")
@@ -237,9 +226,5 @@ def is_production(target: str) -> bool:
     return (target or "").lower() in PRODUCTION_TARGETS
 
 
-def all_of(*conds: Column) -> Column:
-    return reduce(lambda a, b: a & b, conds)
-
-
 def any_of(*conds: Column) -> Column:
     return reduce(lambda a, b: a | b, conds)
