@@ -31,7 +31,7 @@ def test_names_keep_title_gender_and_script(documents):
     assert other[1] in surrogates.GIVEN["cyrillic", "male"] and re.fullmatch("[А-я]+", other[2])
 
 
-def test_stand_ins_stay_distinct_when_draws_collide(spark, monkeypatch):
+def test_stand_ins_stay_distinct_when_draws_collide(spark):
     # short numbers: 1000 stand-ins at most for 300 entities, so many first draws collide
     entities = spark.createDataFrame([("number", f"7{i:03d}") for i in range(300)], "kind string, name string")
     rows = surrogates.draw_stand_ins(entities, "k").collect()
