@@ -25,7 +25,8 @@ PASSAGE, STEP = 32, 16  # words
 #: One comparison also covers the passages that start up to so many words later.
 AHEAD = 64
 RANK, SKETCH = 64, 80
-#: Words that make up more than this share of the corpus carry no weight in the space.
+#: Words that make up more than this share of the corpus carry no weight in the space,
+#: unless an item needs them: the rarest words of each item, half of it, always have weight.
 COMMON = 0.001
 
 
@@ -92,6 +93,24 @@ def _random(size: int) -> np.ndarray:
     return np.random.default_rng(17).normal(size=(size, SKETCH)).astype(np.float32)
 
 
+def word_weights(items: list[list[int]], counts: np.ndarray) -> np.ndarray:
+    """The weight of every word from its count in the corpus (word 0 has none).
+
+    A passage copied into many documents makes its own words common, so at least half of
+    each item keeps its weight, rarest words first.
+    """
+    total = max(counts.sum(), 1)
+    rare = counts <= max(COMMON * total, 20)
+    used = rare.copy()
+    for item in items:
+        ids = np.array(item)
+        if 2 * rare[ids].sum() < len(ids):
+            ids = ids[np.lexsort((ids, counts[ids]))]
+            used[ids[:(len(ids) + 1) // 2]] = True
+    used[0] = False
+    return np.where(used, np.log1p(total / (counts + 1)), 0).astype(np.float32)
+
+
 def leading_vectors(product: np.ndarray, random: np.ndarray) -> np.ndarray:
     """Leading singular directions of a matrix A from one product A'A x ``random``."""
     shift = 1e-6 * np.linalg.norm(product) + 1e-12
@@ -128,7 +147,7 @@ def common_words(item: dict[int, int], size: int, text: list[int], least: int =
 
 
 def _latent(texts: list[np.ndarray], space: Space, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Latent vectors of all passages with two weighted words or more, with their text and first word.
+    """Latent vectors of all passages with weighted words, with their text and first word.
 
     A passage is two neighbouring blocks of ``STEP`` words; each text ends in an empty block.
     """
@@ -144,7 +163,7 @@ def _latent(texts: list[np.ndarray], space: Space, weights: np.ndarray) -> tuple
         sums[block[heads]] = np.add.reduceat(space.words[ids[held]], heads, axis=0)
     own = np.ones(len(sums), bool)
     own[first + blocks - 1] = own[-1] = False
-    start = np.flatnonzero(own[:-1] & (count[:-1] + count[1:] >= 2))
+    start = np.flatnonzero(own[:-1] & (count[:-1] + count[1:] > 0))
     text = np.searchsorted(first, start, "right") - 1
     return sums[start] + sums[start + 1], text, (start - first[text]) * STEP
 
@@ -228,10 +247,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     for r in (ids.mapInArrow(partial(_count, size=size, width=width), "word long, times long")
                  .groupBy("word").agg(F.sum("times").alias("times")).collect()):  # one row per benchmark word
         counts[r["word"]] = r["times"]
-    total = max(counts.sum(), 1)
-    weights = np.log(total / (counts + 1)).astype(np.float32)
-    weights[counts > max(COMMON * total, 20)] = 0
-    weights[0] = 0
+    weights = word_weights(items, counts)
 
     product = np.zeros((size, SKETCH))
     sums = [F.sum(F.col("part")[i]).alias(f"c{i}") for i in range(SKETCH)]

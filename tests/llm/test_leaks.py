@@ -47,6 +47,22 @@ def test_a_reworded_passage_needs_the_answer(spark, documents):
     assert [r.doc_id for r in find_leaks(docs, table, answer="answer").collect()] == [1]
 
 
+def test_an_item_copied_into_a_third_of_the_documents(spark, documents):
+    items = [text(30), text(30)]
+    rows = [(i, f"{text(40)} {items[0]} {text(40)}" if i % 3 == 0 else text(110)) for i in range(900)]
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = [(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()]
+    assert sorted(found) == [(i, 0) for i in range(0, 900, 3)]
+
+
+def test_an_item_of_common_words_only(spark, documents):
+    common, item = WORDS[:40], " ".join(WORDS[:20])
+    rows = [(i, " ".join(random.choice(common if n % 2 else WORDS) for n in range(200))) for i in range(300)]
+    rows += [(1000, f"{text(50)} {item} {text(50)}")]
+    benchmark = spark.createDataFrame([(0, item), (1, text(30))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()] == [(1000, 0)]
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([(1, "some words of a question")], "item_id long, text string")
     assert find_leaks(documents([]), benchmark).collect() == []
