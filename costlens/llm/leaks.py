@@ -11,15 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructField, StructType
 
-from costlens.llm.tables import plain_words, slices, stage
+from costlens.llm.tables import plain_words, slices
+from costlens.sources.writer import drop_own_folder, new_location
 
 PASSAGE, STEP = 32, 16  # words
 #: One comparison also covers the passages that start up to so many words later.
@@ -28,6 +30,13 @@ RANK, SKETCH = 64, 80
 #: Words that make up more than this share of the corpus carry no weight in the space,
 #: unless an item needs them: the rarest words of each item, half of it, always have weight.
 COMMON = 0.001
+#: Characters of the items searched at once.
+BLOCK_CHARS = 16 << 20
+#: Cosines of passages and items worked out at once.
+COSINES = 4 << 20
+
+#: What is found of an item, the number of the item first.
+FOUND = "item int, shared_words double, shared_answer double, word long"
 
 
 @dataclass
@@ -111,6 +120,24 @@ def word_weights(items: list[list[int]], counts: np.ndarray) -> np.ndarray:
     return np.where(used, np.log1p(total / (counts + 1)), 0).astype(np.float32)
 
 
+class ItemMatrix:
+    """The weighted word counts of all items, a row for each, without its zeros."""
+
+    def __init__(self, items: list[list[int]], weights: np.ndarray):
+        self.words, self.weights = np.concatenate([np.array(x) for x in items]), weights.astype(np.float64)[:, None]
+        self.item = np.repeat(np.arange(len(items)), [len(x) for x in items])
+        self.heads = np.flatnonzero(np.diff(self.item, prepend=-1))
+
+    def times(self, right: np.ndarray) -> np.ndarray:
+        right = right * self.weights
+        return np.stack([np.add.reduceat(column[self.words], self.heads) for column in right.T], axis=1)
+
+    def transposed_times(self, right: np.ndarray) -> np.ndarray:
+        """The transposed matrix x ``right``."""
+        return self.weights * np.stack([np.bincount(self.words, column[self.item], len(self.weights))
+                                        for column in right.T], axis=1)
+
+
 def leading_vectors(product: np.ndarray, random: np.ndarray) -> np.ndarray:
     """Leading singular directions of a matrix A from one product A'A x ``random``."""
     shift = 1e-6 * np.linalg.norm(product) + 1e-12
@@ -170,14 +197,19 @@ def _latent(texts: list[np.ndarray], space: Space, weights: np.ndarray) -> tuple
 
 def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray, width: str) -> Iterator[pa.RecordBatch]:
     longest = max(map(len, space.items))
-    items, answers = ([(places(x), len(x)) for x in group] for group in (space.items, space.answers))
+
+    @cache
+    def compared_words(i: int) -> tuple[dict[int, int], int, dict[int, int], int]:
+        return places(space.items[i]), len(space.items[i]), places(space.answers[i]), len(space.answers[i])
+
     vectors = space.vectors.T.astype(np.float32)
     for batch in slices(batches, text="ids", size=2 << 20):
         texts, found = [np.frombuffer(ids.as_buffer(), width) for ids in batch.column("ids")], []
         compared: dict[tuple[int, int], float] = {}  # up to which word a text was compared with an item
         latent, text, begin = _latent(texts, space, weights)
-        for at in range(0, len(latent), 20_000):
-            part = latent[at:at + 20_000]
+        at_once = max(1, COSINES // len(space.items))
+        for at in range(0, len(latent), at_once):
+            part = latent[at:at + at_once]
             length = np.maximum(np.linalg.norm(part, axis=1), 1e-9)
             passage, item = np.nonzero(part @ vectors >= space.near * length[:, None])
             for p, i in zip((at + passage).tolist(), item.tolist()):
@@ -186,10 +218,10 @@ def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray,
                     continue
                 near = texts[row][max(0, word - longest):word + AHEAD + PASSAGE + longest].tolist()
                 compared[row, i] = word + AHEAD
-                size = items[i][1]
-                share = common_words(*items[i], near, int(space.reworded * size)) / size
+                words, size, answer_words, answer_size = compared_words(i)
+                share = common_words(words, size, near, int(space.reworded * size)) / size
                 if share >= space.reworded:
-                    answer = common_words(*answers[i], near) / answers[i][1]
+                    answer = common_words(answer_words, answer_size, near) / answer_size
                     if share >= space.same or answer >= space.same:
                         found.append((row, i, share, answer, word))
                         compared[row, i] = np.inf
@@ -200,6 +232,19 @@ def _find(batches: Iterator[pa.RecordBatch], space: Space, weights: np.ndarray,
             ["key", "item", "shared_words", "shared_answer", "word"])
 
 
+def _blocks(benchmark: DataFrame, max_items: int) -> Iterator[list[Row]]:
+    """The rows of ``benchmark`` in lists of bounded length and text size, one list at a time."""
+    block, chars = [], 0
+    for row in benchmark.toLocalIterator():
+        block.append(row)
+        chars += len(row["text"] or "") + len(row["answer"] or "")
+        if len(block) >= max_items or chars >= BLOCK_CHARS:
+            yield block
+            block, chars = [], 0
+    if block:
+        yield block
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
                item_text: str = "text", answer: str | None = None, near: float = 0.45, same: float = 0.85,
                reworded: float = 0.65, max_items: int = 20_000) -> DataFrame:
@@ -210,17 +255,27 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     it shares ``same`` of the item, or ``reworded`` of it and ``same`` of the answer.
     The answer is the column ``answer``, or the last fifth of the item's text.
 
-    The benchmark travels to every task, so it may have ``max_items`` rows at most;
-    search a larger one in parts. Items without words and documents without text match
-    nothing. Repeated rows are reported once each; an empty table on either side gives
-    no rows; other columns are ignored.
+    A benchmark of any size is searched in blocks of ``max_items`` rows at most, each of
+    which travels to every task and reads the documents once. Items without words and
+    documents without text match nothing. Repeated rows are reported once each; an empty
+    table on either side gives no rows; other columns are ignored.
     """
-    columns = [F.col(item_key).alias("item"), F.col(item_text).cast("string").alias("text"),
-               (F.col(answer).cast("string") if answer else F.lit(None).cast("string")).alias("answer")]
-    rows = benchmark.select(*columns).limit(max_items + 1).collect()
-    if len(rows) > max_items:
-        raise ValueError(f"the benchmark has more than {max_items} items; search it in parts")
-
+    items = benchmark.select(F.col(item_key).alias("item"), F.col(item_text).cast("string").alias("text"),
+                             (F.col(answer).cast("string") if answer else F.lit(None).cast("string")).alias("answer"))
+    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    path = new_location(docs.sparkSession, "llm/leaks")
+    found = docs.sparkSession.createDataFrame([], f"key {source.schema['key'].dataType.simpleString()}, {FOUND}")
+    found = found.withColumn("item", F.col("item").cast(items.schema["item"].dataType))
+    found.write.parquet(path)
+    for block in _blocks(items, max_items):
+        _search(source, block, items.schema["item"].dataType, near, same, reworded, path)
+    return docs.sparkSession.read.schema(found.schema).parquet(path).select(
+        F.col("key").alias(key), F.col("item").alias(item_key), "shared_words", "shared_answer", "word")
+
+
+def _search(source: DataFrame, rows: list[Row], item_kind: DataType, near: float, same: float, reworded: float,
+            path: str) -> None:
+    """Add to the table at ``path`` what the documents hold of one block of items."""
     def words_of(values: list[str | None]) -> list[list[str]]:
         offsets, codes, words = plain_words(pa.array(values, pa.string()))
         names = words.to_pylist()
@@ -229,20 +284,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     texts, answers = words_of([r["text"] for r in rows]), words_of([r["answer"] for r in rows])
     used = [i for i, t in enumerate(texts) if t]
     names = sorted({w for i in used for w in texts[i] + answers[i]})
-    source = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    kind, item_kind = source.schema["key"].dataType.simpleString(), benchmark.schema[item_key].dataType
-    shape = f"key {kind}, item int, shared_words double, shared_answer double, word long"
     if not used:
-        empty = docs.sparkSession.createDataFrame([], shape)
-        return empty.select(F.col("key").alias(key), F.col("item").cast(item_kind).alias(item_key),
-                            "shared_words", "shared_answer", "word")
+        return
+    spark, kind = source.sparkSession, source.schema["key"].dataType.simpleString()
     number = {w: i + 1 for i, w in enumerate(names)}
     items = [[number[w] for w in texts[i]] for i in used]
     ends = [[number[w] for w in answers[i]] or items[n][-max(1, len(items[n]) // 5):] for n, i in enumerate(used)]
     size, width = len(names) + 1, "<u2" if len(names) < 1 << 16 else "<u4"
 
-    ids = stage(source.mapInArrow(partial(_to_ids, vocabulary=pa.array(names, pa.string()), width=width),
-                                  f"key {kind}, ids binary"), "benchmark_words")
+    words = new_location(spark, "llm/benchmark_words")
+    source.mapInArrow(partial(_to_ids, vocabulary=pa.array(names, pa.string()), width=width),
+                      f"key {kind}, ids binary").write.parquet(words)
+    ids = spark.read.schema(f"key {kind}, ids binary").parquet(words)
     counts = np.zeros(size)
     for r in (ids.mapInArrow(partial(_count, size=size, width=width), "word long, times long")
                  .groupBy("word").agg(F.sum("times").alias("times")).collect()):  # one row per benchmark word
@@ -255,15 +308,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                  .groupBy("word").agg(*sums).collect()):
         product[r[0]] = r[1:]
     random = _random(size).astype(np.float64)
-    own = np.zeros((len(items), size))
-    for n, item in enumerate(items):
-        np.add.at(own[n], item, 1)
-    own *= weights
-    boost = max(np.linalg.norm(product, 2), 1) / max(np.linalg.norm(own.T @ (own @ random), 2), 1e-9)
-    basis = leading_vectors(product + boost * (own.T @ (own @ random)), random)  # the items belong to the space
-    vectors = own @ basis
+    own = ItemMatrix(items, weights)
+    known = own.transposed_times(own.times(random))
+    boost = max(np.linalg.norm(product, 2), 1) / max(np.linalg.norm(known, 2), 1e-9)
+    basis = leading_vectors(product + boost * known, random)  # the items belong to the space
+    vectors = own.times(basis)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     space = Space(items, ends, (basis * weights[:, None]).astype(np.float32), vectors, near, same, reworded)
-    found = ids.mapInArrow(partial(_find, space=space, weights=weights, width=width), shape)
-    item_ids = F.array(*[F.lit(rows[i]["item"]).cast(item_kind) for i in used])
-    return found.select(F.col("key").alias(key), item_ids[F.col("item")].alias(item_key), "shared_words", "shared_answer", "word")
+    found = ids.mapInArrow(partial(_find, space=space, weights=weights, width=width), f"key {kind}, {FOUND}")
+    numbered = spark.createDataFrame([(n, rows[i]["item"]) for n, i in enumerate(used)],
+                                     StructType([StructField("item", IntegerType()), StructField("item_id", item_kind)]))
+    found.join(F.broadcast(numbered), "item").select(
+        "key", F.col("item_id").alias("item"), "shared_words", "shared_answer", "word").write.mode("append").parquet(path)
+    drop_own_folder(spark, words)

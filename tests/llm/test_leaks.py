@@ -1,6 +1,8 @@
 import random
 
-from costlens.llm.leaks import common_words, find_leaks, places
+import numpy as np
+
+from costlens.llm.leaks import ItemMatrix, common_words, find_leaks, places
 
 random.seed(9)
 WORDS = ["".join(random.choice("abcdefghij") for _ in range(5)) for _ in range(3000)]
@@ -63,6 +65,22 @@ def test_an_item_of_common_words_only(spark, documents):
     assert [(r.doc_id, r.item_id) for r in find_leaks(documents(rows), benchmark).collect()] == [(1000, 0)]
 
 
+def test_a_benchmark_of_several_blocks(spark, documents):
+    items = [text(30) for _ in range(7)]
+    benchmark = spark.createDataFrame([*((f"i{i}", x) for i, x in enumerate(items)), (None, "...")], "item_id string, text string")
+    docs = documents([(i, f"{text(40)} {item} {text(40)}") for i, item in enumerate(items)])
+    found = find_leaks(docs, benchmark, max_items=3)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, f"i{i}") for i in range(7)]
+
+
+def test_item_matrix_equals_the_dense_one():
+    items, weights = [[1, 2, 2], [3], [5, 1]], np.array([0, 1, 2, 3, 4, 5], np.float32)
+    dense = np.array([np.bincount(x, minlength=6) for x in items]) * weights
+    matrix, right = ItemMatrix(items, weights), np.arange(12.0).reshape(6, 2)
+    assert np.allclose(matrix.times(right), dense @ right)
+    assert np.allclose(matrix.transposed_times(right[:3]), dense.T @ right[:3])
+
+
 def test_empty_tables(spark, documents):
     benchmark = spark.createDataFrame([(1, "some words of a question")], "item_id long, text string")
     assert find_leaks(documents([]), benchmark).collect() == []
