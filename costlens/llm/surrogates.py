@@ -60,8 +60,12 @@ def _nibble(digest: Column, place: int) -> Column:
     return F.conv(F.substring(digest, place, 1), 16, 10).cast("int")
 
 
-def _stand_in(kind: Column, name: Column, digest: Column) -> Column:
-    """A stand-in of the same type from a hex digest."""
+def _stand_in(kind: Column, name: Column, digest: Column, attempt: int) -> Column:
+    """A stand-in of the same type from a hex digest.
+
+    A given name (its kind is the gender and surname) is one of ``GIVEN`` at first, and
+    has a second part in later attempts, so that there are enough for any family.
+    """
     digits = F.translate(digest, "abcdef", "274953")
     letters = F.translate(digest, "0123456789abcdef", "aeioubdfgklmnrst")
     octets = [F.conv(F.substring(digest, i, 2), 16, 10) for i in (1, 3, 5)]
@@ -70,7 +74,16 @@ def _stand_in(kind: Column, name: Column, digest: Column) -> Column:
                                              F.lit("@"), F.substring(letters, 14, 5), F.lit(".example")))
              .when(kind == "ip", F.concat_ws(".", (F.lit(240) + _nibble(digest, 9) % 15).cast("string"), *octets))
              .when(kind == "number", F.concat(F.substring(name, 1, 1), F.substring(digits, F.lit(1), F.length(name) - 1)))
-             .otherwise(surname))
+             .when(kind == "person", surname)
+             .otherwise(F.concat(_given(kind, name, digest), F.concat(F.lit("-"), surname) if attempt else F.lit(""))))
+
+
+def _given(kind: Column, name: Column, digest: Column) -> Column:
+    script, out = F.when(name.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin"), F.lit("")
+    for (one, gender), names in GIVEN.items():
+        chosen = F.array(*map(F.lit, names))[_nibble(digest, 8) % 8]
+        out = F.when((script == one) & kind.startswith(f"{gender} "), chosen).otherwise(out)
+    return out
 
 
 def _surname(script: str, digest: Column) -> Column:
@@ -78,23 +91,16 @@ def _surname(script: str, digest: Column) -> Column:
     return F.initcap(F.concat(*[syllables[_nibble(digest, i)] for i in range(1, 7)]))
 
 
-def _in_place(kind: Column, match: Column, stand_in: Column, secret: str) -> Column:
+def _in_place(kind: Column, match: Column, stand_in: Column, given: Column) -> Column:
     """The stand-in in the layout of the match: digits between the same separators, a
-    surname after the same title and a given name of the same gender."""
+    surname after the same title and the stand-in ``given`` if there was a given name."""
     digits = F.transform(F.sequence(F.lit(1), F.length(match)), lambda i: F.when(
         F.substring(match, i, F.lit(1)).rlike(r"\d"),
         F.substring(stand_in, F.length(F.regexp_replace(F.substring(match, F.lit(1), i), r"\D", "")), F.lit(1)))
         .otherwise(F.substring(match, i, F.lit(1))))
     title = F.regexp_extract(match, r"^[^ ]+ ", 0)
-    given = F.regexp_extract(match, rf"^[^ ]+ ({_WORD}) ", 1)
-    place = F.pmod(F.xxhash64(F.lit(secret), given), F.lit(8)).cast("int")
-    script = F.when(given.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(title.rlike(rf"^(?:{_MALE})\.? $"), "male").otherwise("female")
-    name = F.lit("")
-    for (one, other), names in GIVEN.items():
-        name = F.when((script == one) & (gender == other), F.array(*map(F.lit, names))[place]).otherwise(name)
     return (F.when(kind == "number", F.array_join(digits, ""))
-             .when(kind == "person", F.concat(title, F.when(given != "", F.concat(name, F.lit(" "))).otherwise(""), stand_in))
+             .when(kind == "person", F.concat(title, F.when(given != "", F.concat(given, F.lit(" "))).otherwise(""), stand_in))
              .otherwise(stand_in))
 
 
@@ -107,7 +113,7 @@ def draw_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
     first = Window.partitionBy("kind", "stand_in").orderBy("name")
     while settled is None or not waiting.isEmpty():
         digest = F.sha2(F.concat_ws("|", F.lit(secret), F.lit(str(attempt)), "kind", "name"), 256)
-        drawn = waiting.withColumn("stand_in", _stand_in(F.col("kind"), F.col("name"), digest))
+        drawn = waiting.withColumn("stand_in", _stand_in(F.col("kind"), F.col("name"), digest, attempt))
         free = drawn.withColumn("turn", F.row_number().over(first)).where("turn = 1").drop("turn")
         free = free.join(entities.select("kind", F.col("name").alias("stand_in")), ["kind", "stand_in"], "left_anti")
         if settled is not None:
@@ -119,6 +125,20 @@ def draw_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
     return settled
 
 
+def _with_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
+    """Distinct (kind, name, given, gender) with their stand_in and new_given ('' if there is no given name).
+
+    Two people of one surname and gender never get the same given name.
+    """
+    family = F.concat_ws(" ", "gender", "name")
+    named = entities.where("given != ''").select(family.alias("kind"), F.col("given").alias("name"))
+    drawn = stage(draw_stand_ins(stage(entities.select("kind", "name").unionByName(named).distinct(), "entities"), secret),
+                  "drawn")
+    given = drawn.select(F.col("kind").alias("family"), F.col("name").alias("given"), F.col("stand_in").alias("new_given"))
+    return (entities.join(drawn, ["kind", "name"]).withColumn("family", family).join(given, ["family", "given"], "left")
+                    .select("kind", "name", "given", "gender", "stand_in", F.coalesce("new_given", F.lit("")).alias("new_given")))
+
+
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``text`` with every entity replaced, and replaced (how many were).
 
@@ -133,9 +153,14 @@ def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", tex
                     "private_texts")
     found = private.select("row", F.posexplode("found").alias("pos", "match")).withColumn("kind", _kind(F.col("match")))
     found = found.withColumn("name", _canonical(F.col("kind"), F.col("match")))
-    stand_ins = draw_stand_ins(stage(found.select("kind", "name").distinct(), "entities"), secret)
-    placed = found.join(stand_ins, ["kind", "name"]).select(
-        "row", "pos", _in_place(F.col("kind"), F.col("match"), F.col("stand_in"), secret).alias("new"))
+    person = F.col("kind") == "person"
+    found = found.withColumns({
+        "given": F.when(person, F.regexp_extract("match", rf"^[^ ]+ ({_WORD}) ", 1)).otherwise(""),
+        "gender": F.when(person, F.when(F.col("match").rlike(rf"^(?:{_MALE})\.? "), "male").otherwise("female")).otherwise("")})
+    entity = ["kind", "name", "given", "gender"]
+    stand_ins = stage(_with_stand_ins(stage(found.select(*entity).distinct(), "found_entities"), secret), "placed_stand_ins")
+    placed = found.join(stand_ins, entity).select(
+        "row", "pos", _in_place(F.col("kind"), F.col("match"), F.col("stand_in"), F.col("new_given")).alias("new"))
     news = placed.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("pos", "new"))).alias("news"))
     whole = F.array_join(F.zip_with(F.split("text", ENTITY, -1), "news",
                                     lambda gap, new: F.concat(gap, F.coalesce(new["new"], F.lit("")))), "")

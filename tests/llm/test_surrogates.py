@@ -31,6 +31,13 @@ def test_names_keep_title_gender_and_script(documents):
     assert other[1] in surrogates.GIVEN["cyrillic", "male"] and re.fullmatch("[А-я]+", other[2])
 
 
+def test_people_of_one_surname_stay_distinct(documents):
+    names = ["Peter", "Paul", "Jan", "Karl", "Otto", "Emil", "Igor", "Ivo", "Max", "Tom", "Udo", "Kurt"]
+    got = replaced(documents, [f"Mr. {name} Novak" for name in names] * 2)
+    assert len(set(got.values())) == 12 and len({t.split()[-1] for t in got.values()}) == 1
+    assert all(got[i] == got[i + 12] for i in range(12))
+
+
 def test_stand_ins_stay_distinct_when_draws_collide(spark):
     # short numbers: 1000 stand-ins at most for 300 entities, so many first draws collide
     entities = spark.createDataFrame([("number", f"7{i:03d}") for i in range(300)], "kind string, name string")
