@@ -18,17 +18,21 @@ from pyspark.sql.window import Window
 
 from costlens.llm.tables import stage
 
-_MALE = "Mr|Herrn?|Monsieur|Señor|Sr|господин"
-_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|госпожа"
-_WORD = r"\p{Lu}[\p{L}'’-]+"
+_MALE = "Mr|Mister|Sir|Herrn?|Monsieur|Señor|Sr|господин|г-н"
+_FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|Srta|Doctora|Dra|Professorin|госпожа|г-жа"
+_EITHER = "Dr|Doctor|Doktor|Docteur|Prof|Professor|доктор|профессор"
+_TITLE = rf"(?:(?:{_MALE}|{_FEMALE}|{_EITHER})\.? )++"
+#: A capitalised word; the 's of a possessive is no part of it.
+_WORD = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))+"
 
 #: What counts as an entity, tried in this order at every place.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "number": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{10,11})(?!\w)",
-    "person": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? (?:{_WORD} )?{_WORD}",
+              r"|[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5} ?[A-Z0-9]{1,4}"  # a bank account
+              r"|\(\d{3}\) ?\d{3}-\d{4}|\d{3}[.-]\d{3}[.-]\d{4}|\d{3}-\d{2}-\d{4}|0\d(?:[ .-]\d{2}){4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{10,11})(?!\w)",
+    "person": rf"(?<!\p{{L}}){_TITLE}(?:{_WORD} )?{_WORD}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -47,13 +51,37 @@ SYLLABLES = {
 
 def _kind(match: Column) -> Column:
     return (F.when(match.contains("@"), "email").when(match.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip")
-             .when(match.rlike(r"^[+(]?\d"), "number").otherwise("person"))
+             .when(match.rlike(r"^(?:[+(]|[A-Z]{2})?\d"), "number").otherwise("person"))
 
 
 def _canonical(kind: Column, match: Column) -> Column:
     """What identifies the entity: digits of a number, a surname, else the text in lower case."""
     return (F.when(kind == "number", F.regexp_replace(match, r"\D", ""))
-             .when(kind == "person", F.regexp_extract(match, rf"{_WORD}$", 0)).otherwise(F.lower(match)))
+             .when(kind == "person", F.substring_index(match, " ", -1)).otherwise(F.lower(match)))
+
+
+def _titled(found: Column) -> Column:
+    return F.array_distinct(F.filter(found, lambda m: m.rlike(f"^{_TITLE}")))
+
+
+def _mentions(titled: Column) -> Column:
+    """What to add to ``ENTITY`` so that it also finds people with a title elsewhere in the
+    text by their full name, surname or given name alone, also before a genitive s; longer
+    names come first."""
+    names = F.transform(titled, lambda m: F.regexp_replace(m, f"^{_TITLE}", ""))
+    names = F.array_distinct(F.concat(names, F.flatten(F.transform(names, lambda n: F.split(n, " ")))))
+    names = F.array_sort(F.transform(names, lambda n: F.struct((-F.length(n)).alias("size"), n.alias("name"))))
+    return F.when(F.size(titled) > 0, F.concat(
+        F.lit(r"|(?<!\p{L})(?:"), F.array_join(names["name"], "|"), F.lit(r")(?=s?(?!\p{L}))"))).otherwise("")
+
+
+def _introduced(match: Column, titled: Column) -> Column:
+    """The match with a title that a match without one refers to; any other match itself."""
+    def first(fits):
+        return F.get(F.filter(titled, fits), F.lit(0))
+
+    return F.coalesce(F.when(match.rlike(f"^{_TITLE}"), match), first(lambda t: t.endswith(F.concat(F.lit(" "), match))),
+                      first(lambda t: t.contains(F.concat(F.lit(" "), match, F.lit(" ")))), match)
 
 
 def _nibble(digest: Column, place: int) -> Column:
@@ -91,15 +119,17 @@ def _surname(script: str, digest: Column) -> Column:
     return F.initcap(F.concat(*[syllables[_nibble(digest, i)] for i in range(1, 7)]))
 
 
-def _in_place(kind: Column, match: Column, stand_in: Column, given: Column) -> Column:
+def _in_place(kind: Column, match: Column, stand_in: Column, given: Column, alone: Column) -> Column:
     """The stand-in in the layout of the match: digits between the same separators, a
-    surname after the same title and the stand-in ``given`` if there was a given name."""
+    surname after the same title and the stand-in ``given`` if there was a given name,
+    or that one ``alone``."""
     digits = F.transform(F.sequence(F.lit(1), F.length(match)), lambda i: F.when(
         F.substring(match, i, F.lit(1)).rlike(r"\d"),
         F.substring(stand_in, F.length(F.regexp_replace(F.substring(match, F.lit(1), i), r"\D", "")), F.lit(1)))
         .otherwise(F.substring(match, i, F.lit(1))))
-    title = F.regexp_extract(match, r"^[^ ]+ ", 0)
+    title = F.regexp_extract(match, f"^{_TITLE}", 0)
     return (F.when(kind == "number", F.array_join(digits, ""))
+             .when(alone, given)
              .when(kind == "person", F.concat(title, F.when(given != "", F.concat(given, F.lit(" "))).otherwise(""), stand_in))
              .otherwise(stand_in))
 
@@ -128,9 +158,13 @@ def draw_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
 def _with_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
     """Distinct (kind, name, given, gender) with their stand_in and new_given ('' if there is no given name).
 
-    Two people of one surname and gender never get the same given name.
+    Two people of one surname and gender never get the same given name. Where the title
+    leaves the gender open, it is the one that the same name has elsewhere.
     """
-    family = F.concat_ws(" ", "gender", "name")
+    same = Window.partitionBy("kind", "name", "given")
+    entities = entities.withColumn("known", F.when(F.col("gender") != "", F.col("gender")).otherwise(
+        F.coalesce(F.max(F.nullif("gender", F.lit(""))).over(same), F.lit("female"))))
+    family = F.concat_ws(" ", "known", "name")
     named = entities.where("given != ''").select(family.alias("kind"), F.col("given").alias("name"))
     drawn = stage(draw_stand_ins(stage(entities.select("kind", "name").unionByName(named).distinct(), "entities"), secret),
                   "drawn")
@@ -142,27 +176,34 @@ def _with_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``text`` with every entity replaced, and replaced (how many were).
 
-    ``secret`` keys the stand-ins: the same secret gives the same ones in every run.
+    People are found by a title, and then wherever else the same text names them; names
+    that have no title anywhere in a text stay. ``secret`` keys the stand-ins: the same secret gives the same ones in every run.
     A NULL text stays NULL. Repeated rows stay; an empty table gives no rows; other
     columns are ignored.
     """
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     holds = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
-    private = stage(rows.where(holds).select(F.monotonically_increasing_id().alias("row"), "key", "text",
-                                             F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)).alias("found")),
-                    "private_texts")
-    found = private.select("row", F.posexplode("found").alias("pos", "match")).withColumn("kind", _kind(F.col("match")))
-    found = found.withColumn("name", _canonical(F.col("kind"), F.col("match")))
+    private = rows.where(holds).select(F.monotonically_increasing_id().alias("row"), "key", "text",
+                                       _titled(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("titled"))
+    private = private.withColumn("mentions", _mentions(F.col("titled")))
+    pattern = F.concat(F.lit(ENTITY), "mentions")
+    private = stage(private.withColumn("found", F.regexp_extract_all("text", pattern, F.lit(0))), "private_texts")
+    found = private.select("row", "titled", F.posexplode("found").alias("pos", "match")).withColumn("kind", _kind(F.col("match")))
     person = F.col("kind") == "person"
-    found = found.withColumns({
-        "given": F.when(person, F.regexp_extract("match", rf"^[^ ]+ ({_WORD}) ", 1)).otherwise(""),
-        "gender": F.when(person, F.when(F.col("match").rlike(rf"^(?:{_MALE})\.? "), "male").otherwise("female")).otherwise("")})
+    found = found.withColumn("whole", F.when(person, _introduced(F.col("match"), F.col("titled"))).otherwise(F.col("match")))
+    found = found.withColumn("name", _canonical(F.col("kind"), F.col("whole")))
+    given = F.regexp_extract("whole", rf"^{_TITLE}({_WORD}) ", 1)
+    found = found.select("row", "pos", "match", "kind", "name",
+        F.when(person & (F.col("match") != F.col("name")), given).otherwise("").alias("given"),
+        F.when(~person, "").when(F.col("whole").rlike(rf"^(?:(?:{_EITHER})\.? )*(?:{_MALE})\.? "), "male")
+         .when(F.col("whole").rlike(rf"^(?:(?:{_EITHER})\.? )*(?:{_FEMALE})\.? "), "female").otherwise("").alias("gender"))
     entity = ["kind", "name", "given", "gender"]
     stand_ins = stage(_with_stand_ins(stage(found.select(*entity).distinct(), "found_entities"), secret), "placed_stand_ins")
     placed = found.join(stand_ins, entity).select(
-        "row", "pos", _in_place(F.col("kind"), F.col("match"), F.col("stand_in"), F.col("new_given")).alias("new"))
+        "row", "pos", _in_place(F.col("kind"), F.col("match"), F.col("stand_in"), F.col("new_given"),
+                                F.col("match") == F.col("given")).alias("new"))
     news = placed.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("pos", "new"))).alias("news"))
-    whole = F.array_join(F.zip_with(F.split("text", ENTITY, -1), "news",
+    whole = F.array_join(F.zip_with(F.split("text", pattern, -1), "news",
                                     lambda gap, new: F.concat(gap, F.coalesce(new["new"], F.lit("")))), "")
     changed = private.join(news, "row").select("key", whole.alias("text"), F.size("news").alias("replaced"))
     same = rows.where(~holds).select("key", "text", F.lit(0).alias("replaced"))

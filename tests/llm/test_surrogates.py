@@ -38,6 +38,24 @@ def test_people_of_one_surname_stay_distinct(documents):
     assert all(got[i] == got[i + 12] for i in range(12))
 
 
+def test_later_mentions_and_more_titles(documents):
+    got = replaced(documents, ["Mr. Peter Novak called. Novak's son saw Peter Novak; Peter left.", "Dr. Peter Novak",
+                               "Herr Prof. Dr. Schmidt-Ott, Schmidt-Otts Haus, Schmidt-Ott", "Novak"])
+    first = re.fullmatch(r"Mr\. (\w+) (\w+) called\. (\w+)'s son saw (\w+) (\w+); (\w+) left\.", got[0])
+    assert first[1] == first[4] == first[6] != "Peter" and first[2] == first[3] == first[5] != "Novak"
+    assert got[1] == f"Dr. {first[1]} {first[2]}" and got[3] == "Novak"
+    other = re.fullmatch(r"Herr Prof\. Dr\. (\w+), (\w+)s Haus, (\w+)", got[2])
+    assert other[1] == other[2] == other[3]
+
+
+def test_more_number_forms(documents):
+    texts = ["123-45-6789", "555.123.4567", "01 23 45 67 89", "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"]
+    got = replaced(documents, [f"It is {t}." for t in texts])
+    for i, t in enumerate(texts):
+        assert got[i] != f"It is {t}." and re.sub(r"\d", "0", got[i]) == re.sub(r"\d", "0", f"It is {t}.")
+    assert got[3] == got[4].replace(" ", "").replace("Itis", "It is ")
+
+
 def test_stand_ins_stay_distinct_when_draws_collide(spark):
     # short numbers: 1000 stand-ins at most for 300 entities, so many first draws collide
     entities = spark.createDataFrame([("number", f"7{i:03d}") for i in range(300)], "kind string, name string")
