@@ -15,6 +15,9 @@ library imports this subpackage.
 ``packing``         fixed-length sequences at target source proportions
 ``secrets``         credentials, judged by who else owns a copy
 ``surrogates``      personal data replaced by consistent stand-ins
+``phrases``         word pairs and triples that belong together, mined from a sample
+``rules``           quality rules kept as bits, with versioned policies
+``periodic``        passages that repeat the same words over and over
 ==================  ===========================================================
 """
 

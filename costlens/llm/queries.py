@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import fingerprints, language, leaks, line_runs, neighbours, packing, quality, secrets, surrogates, toxicity
+from costlens.llm import (
+    fingerprints, language, leaks, line_runs, neighbours, packing, phrases, quality, rules, secrets, surrogates, toxicity,
+)
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -123,3 +125,19 @@ def documents_without_repeated_runs(spark: SparkSession, base_dir: str) -> DataF
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a passage of the benchmark, with the item they hold."""
     return leaks.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def phrases_that_belong_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest word pairs and triples of every language in the documents."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
+
+
+def documents_by_quality_rules(spark: SparkSession, base_dir: str, policy: str = "web-2") -> DataFrame:
+    """Measurements of every document, the rules it fails as bits, and the policy's verdict.
+
+    base_failed is the verdict of the basic policy, which every later one includes.
+    """
+    judged = rules.ledger(_table(spark, base_dir, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         rules.fails(rules.POLICIES["basic"]).alias("base_failed"),
+                         (~rules.fails(rules.POLICIES[policy])).alias("kept"), "failures")
