@@ -1,21 +1,22 @@
 """Phrases whose words belong together, mined by the sampling algorithm of Toivonen.
 
 A phrase is frequent only if every phrase inside it is. A sample of the texts therefore
-proposes phrases, and one pass over all texts counts these and their negative border
-exactly: the phrases that were not proposed although everything inside them was. If a
-phrase of the border turns out frequent, longer ones around it may have been missed. A
-further pass then counts just those, until no new frequent phrase turns up. The sample
-decides how many passes there are, never what comes out.
-
-Tasks test membership in a bit table of fixed size. A proposal can only seem to be there
-by chance, which means that more phrases are counted than needed, so a table too small
-for its corpus costs time and no results.
+proposes phrases, and one pass over all texts counts these and their negative border:
+the phrases that were not proposed although everything inside them was. If a phrase of
+the border turns out frequent, longer ones around it may have been missed. A further pass
+then counts just those, until no new frequent phrase turns up. The sample decides how
+many passes there are, never what comes out.
+
+These passes count hashes, since most of what they see is rare. A last one counts the
+phrases themselves, of those that can be frequent, so chance matches of hashes do no harm.
+Tasks test membership in a bit table of fixed size. There too a phrase can only seem to
+be a member by chance: a table too small for its corpus costs time and no results.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,94 +33,101 @@ _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 #: What ends a piece of text; no phrase reaches across.
 _PIECE_END = r"[.,;:!?\n-\r]+"
 
-#: Texts counted together in a task.
-_COUNT_BYTES = 24 << 20
-
-_COUNTS = "lang string, size int, phrase string, hash long, known boolean, count long"
-
-
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes are in the bit table, whose length is a power of 2."""
     at = hashes >> np.uint64(64 - (len(bits) * 8 - 1).bit_length())
     return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _phrases(lang: str, texts: pa.Array, longest: int, known: np.ndarray | None,
-             before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """Counts of phrases of 1 to ``longest`` words in texts of one language.
+class _Texts:
+    """The words of texts of one language, and the phrases in them."""
+
+    def __init__(self, lang: str, texts: pa.Array):
+        self.offsets, codes, self.words = split_words(
+            pc.replace_substring_regex(pc.ascii_lower(texts), _PIECE_END, " . "))
+        self.codes = codes.astype(np.int64)
+        seed = xxhash.xxh64_intdigest(lang)
+        self.hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in self.words.to_pylist()),
+                                  np.uint64, len(self.words))
+        breaks = pc.index(self.words, ".").as_py()
+        ends = np.union1d(np.flatnonzero(self.codes == breaks), self.offsets[1:])
+        #: Words from each one to the end of its piece.
+        self.left = np.repeat(ends, np.diff(ends, prepend=0)) - np.arange(len(self.codes))
+        self.left[self.codes == breaks] = 0
+
+    def phrases(self, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For 1 to ``longest`` words: the size, where phrases begin, the hash of the phrase at
+        every word, and those of one word less."""
+        shorter = hashes = self.hashes[self.codes] & ~np.uint64(1)
+        for size in range(1, longest + 1):
+            if size > 1:
+                last = np.roll(self.hashes[self.codes], 1 - size)
+                shorter, hashes = hashes, (hashes ^ (hashes >> np.uint64(29))) * _MIX + last
+                hashes = (hashes ^ (hashes >> np.uint64(32))) * _MIX & ~np.uint64(1)
+            yield size, np.flatnonzero(self.left >= size), hashes, shorter
+
+    def names(self, places: np.ndarray, size: int) -> pa.Array:
+        """The phrases of ``size`` words at ``places``."""
+        return pc.binary_join_element_wise(*[self.words.take(pa.array(self.codes[places + k])) for k in range(size)], " ")
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Texts]]:
+    for batch in slices(batches):
+        for lang in pc.unique(batch.column("lang")).to_pylist():
+            yield lang, _Texts(lang, batch.filter(pc.equal(batch.column("lang"), lang)).column("text"))
+
+
+def _count_hashes(batches: Iterator[pa.RecordBatch], longest: int, known: np.ndarray | None,
+                  before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+    """How often phrases occur, by hash; an odd hash marks one of ``longest`` words.
 
     Without ``known`` every phrase is counted. Otherwise a longer phrase needs both
     phrases of one word less inside it in ``known``, and what ``before`` admitted too was
     counted earlier.
     """
-    offsets, codes, words = split_words(pc.replace_substring_regex(pc.ascii_lower(texts), _PIECE_END, " . "))
-    codes, breaks = codes.astype(np.int64), pc.index(words, ".").as_py()
-    seed = xxhash.xxh64_intdigest(lang)
-    word_hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
-    last = np.repeat(offsets[1:], np.diff(offsets))  # the end of each word's text
-    places = np.flatnonzero(codes != breaks)
-    inner = np.zeros(len(codes) + longest, bool)
-    inner[places] = True
-    hashes, groups = word_hashes[codes], codes
-    admitted = places
-    for size in range(1, longest + 1):
-        if size > 1:
-            # the last word's phrase of one word less starts one word later
-            shorter = hashes
-            admitted = places[(places + size <= last[places]) & inner[places + size - 1]]
-            places = admitted
-            if known is not None:
-                fits = _has(known, shorter[admitted]) & _has(known, shorter[admitted + 1])
+    for _, texts in _by_language(batches):
+        for size, places, hashes, shorter in texts.phrases(longest):
+            if size > 1 and known is not None:
+                fits = _has(known, shorter)
                 if before is not None:
-                    fits &= ~(_has(before, shorter[admitted]) & _has(before, shorter[admitted + 1]))
-                admitted = admitted[fits]
-            hashes = np.zeros(len(codes), np.uint64)
-            mixed = (shorter[places] ^ (shorter[places] >> np.uint64(29))) * _MIX + word_hashes[codes[places + size - 1]]
-            hashes[places] = (mixed ^ (mixed >> np.uint64(32))) * _MIX
-        elif before is not None:
-            continue
-        groups = codes[admitted]
-        for k in range(1, size):
-            if k > 1:
-                groups = np.unique(groups, return_inverse=True)[1]
-            groups = groups * len(words) + codes[admitted + k]
-        _, first, count = np.unique(groups, return_index=True, return_counts=True)
-        first = admitted[first]
-        for part in range(0, len(first), 200_000):
-            at, own = first[part:part + 200_000], hashes[first[part:part + 200_000]]
-            parts = [words.take(pa.array(codes[at + k])) for k in range(size)]
-            seen = np.ones(len(at), bool) if known is None else _has(known, own)
+                    old = _has(before, shorter)
+                    places = places[~(old[places] & old[places + 1])]
+                places = places[fits[places] & fits[places + 1]]
+            elif before is not None:
+                continue
+            found, count = np.unique(hashes[places] | np.uint64(size == longest), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(count)], ["hash", "count"])
+
+
+def _count_phrases(batches: Iterator[pa.RecordBatch], longest: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often the phrases whose hashes are in ``frequent`` occur, and all words as size 0."""
+    for lang, texts in _by_language(batches):
+        for size, places, hashes, _ in texts.phrases(longest):
+            total = len(places)
+            places = places[_has(frequent, hashes[places])]
+            counts = texts.names(places, size).value_counts()
+            names, count = counts.field("values"), counts.field("counts")
+            if size == 1:
+                names, count = pa.concat_arrays([names, pa.array([""])]), pa.concat_arrays([count, pa.array([total])])
+            sizes = np.full(len(names), size, np.int32)
+            sizes[len(counts):] = 0
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(at), pa.string()), pa.array(np.full(len(at), size, np.int32)),
-                 pc.binary_join_element_wise(*parts, " "), pa.array(own.view(np.int64)), pa.array(seen),
-                 pa.array(count[part:part + 200_000])], ["lang", "size", "phrase", "hash", "known", "count"])
-    if before is None and (total := int((codes != breaks).sum())):
-        yield pa.RecordBatch.from_pylist([{"lang": lang, "size": 0, "phrase": "", "hash": 0, "known": True, "count": total}],
-                                         pa.schema([("lang", pa.string()), ("size", pa.int32()), ("phrase", pa.string()),
-                                                    ("hash", pa.int64()), ("known", pa.bool_()), ("count", pa.int64())]))
-
-
-def _count(batches: Iterator[pa.RecordBatch], longest: int, known: np.ndarray | None,
-           before: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=_COUNT_BYTES):
-        for lang in pc.unique(batch.column("lang")).to_pylist():
-            own = batch.filter(pc.equal(batch.column("lang"), lang))
-            yield from _phrases(lang, own.column("text"), longest, known, before)
+                [pa.array([lang] * len(names), pa.string()), pa.array(sizes), names, count],
+                ["lang", "size", "phrase", "count"])
 
 
-def _counted(rows: DataFrame, least: int, longest: int, known: np.ndarray | None = None,
-             before: np.ndarray | None = None) -> DataFrame:
-    """Phrases with ``least`` occurrences in all of ``rows``, written to a table."""
-    found = rows.mapInArrow(partial(_count, longest=longest, known=known, before=before), _COUNTS)
-    total = found.groupBy("lang", "size", "phrase", "hash", "known").agg(F.sum("count").alias("count"))
-    return stage(total.where((F.col("count") >= least) | (F.col("size") == 0)), "phrases")
+def _frequent_hashes(rows: DataFrame, least: int, longest: int, known: np.ndarray | None = None,
+                     before: np.ndarray | None = None) -> DataFrame:
+    """Hashes of phrases with ``least`` occurrences in all of ``rows``, written to a table."""
+    found = rows.mapInArrow(partial(_count_hashes, longest=longest, known=known, before=before), "hash long, count long")
+    return stage(found.groupBy("hash").agg(F.sum("count").alias("count")).where(F.col("count") >= least), "phrase_hashes")
 
 
-def _bit_table(phrases: DataFrame, bits: int) -> np.ndarray:
-    """A table of 2 ** ``bits`` bits with one set per phrase; at most an eighth of a byte per
+def _bit_table(hashes: DataFrame, bits: int) -> np.ndarray:
+    """A table of 2 ** ``bits`` bits with one set per hash; at most an eighth of a byte per
     bit reaches the driver, however many phrases there are."""
     place = F.shiftrightunsigned("hash", 64 - bits)
-    words = (phrases.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
+    words = (hashes.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit"))
                     .select("word", F.expr("shiftleft(one, bit)").alias("bits"))
                     .groupBy("word").agg(F.bit_or("bits").alias("bits"))).toArrow()
     table = np.zeros(1 << (bits - 6), np.int64)
@@ -133,16 +141,19 @@ def frequent_phrases(rows: DataFrame, least: int, longest: int, sample: float, b
 
     ``rows`` has lang and text, neither NULL.
     """
+    inside = F.col("hash") % 2 == 0
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(sample * 1_000_000))
-    proposed = _counted(drawn, max(2, int(least * sample)), longest - 1).where("size > 0")
-    known = _bit_table(proposed, bits)
-    tables = [_counted(rows, least, longest, known)]
-    while True:
-        missed = _bit_table(tables[-1].where(~F.col("known") & (F.col("size") < longest)), bits)
-        if not missed.any():
-            return reduce(DataFrame.unionByName, tables).select("lang", "size", "phrase", "count")
-        tables.append(_counted(rows, least, longest, known | missed, known))
-        known = known | missed
+    known = _bit_table(_frequent_hashes(drawn, max(2, int(least * sample)), longest).where(inside), bits)
+    hashes = _frequent_hashes(rows, least, longest, known)
+    frequent = _bit_table(hashes, bits)
+    while (missed := _bit_table(hashes.where(inside), bits) & ~known).any():
+        hashes = _frequent_hashes(rows, least, longest, known | missed, known)
+        frequent |= _bit_table(hashes, bits)
+        known |= missed
+    counted = rows.mapInArrow(partial(_count_phrases, longest=longest, frequent=frequent),
+                              "lang string, size int, phrase string, count long")
+    return stage(counted.groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count"))
+                        .where((F.col("count") >= least) | (F.col("size") == 0)), "phrases")
 
 
 def collocations(docs: DataFrame, least: int = 10, longest: int = 3, inside_percent: int = 50, top: int = 2000,
