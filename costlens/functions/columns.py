@@ -170,6 +170,11 @@ def is_table_build(c="query_text") -> Column:
     return contains_in_order(c, "create", "table")
 
 
+def is_model_build(c="query_type") -> Column:
+    """Statement creates a table from a query or merges into one, by its type in any case."""
+    return F.upper(col(c)).isin("CREATE_TABLE_AS_SELECT", "MERGE")
+
+
 def model_from_create(c="query_text") -> Column:
     """Model name of a CREATE ... TABLE statement, NULL when the pattern misses."""
     return F.nullif(F.regexp_extract(col(c), CREATE_MODEL_PATTERN, 1), F.lit(""))

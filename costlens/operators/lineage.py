@@ -170,3 +170,35 @@ def state_diff(prev: DataFrame, curr: DataFrame, keys: Sequence[str],
     return j.select(*keys, state.alias("state"),
                     F.when(state == "modified", groups)
                     .otherwise(F.array().cast("array<string>")).alias("changed_groups"))
+
+
+#: What makes a node of the model project differ from its earlier deployment.
+NODE_CODE = ("raw_code", "macro_code", "materialized", "schema_name")
+
+
+def build_plan(manifests: DataFrame, edges: DataFrame) -> DataFrame:
+    """The nodes that a build of only what changed must run, after the newest deployment.
+
+    A node is ``new`` if the deployment before lacks it, ``modified`` if its code,
+    materialization, schema or set of tags differ, and ``upstream`` if it is only reached
+    from such nodes, along edges between nodes of the newest deployment. ``depth`` is the
+    fewest edges from a changed node. Removed nodes are neither listed nor passed.
+    """
+    newest = [r[0] for r in manifests.select(F.unix_micros("deployed_at").alias("at")).where("at is not null")
+                                     .distinct().orderBy(F.desc("at")).limit(2).collect()]
+    tags = F.array_sort(F.array_distinct(F.coalesce("tags", F.array().cast("array<string>"))))
+
+    def deployment(n: int) -> DataFrame:
+        at = F.timestamp_micros(F.lit(newest[n])) if n < len(newest) else F.lit(None).cast("timestamp")
+        return manifests.where(F.col("deployed_at") == at).dropDuplicates(["node_id"]).withColumn("tags", tags)
+
+    current = deployment(0) if newest else manifests.limit(0)
+    states = state_diff(deployment(1), current, ["node_id"], {"code": [*NODE_CODE, "tags"]})
+    changed = states.where(F.col("state").isin("new", "modified")).select("node_id", "state")
+    nodes = current.select("node_id", "node_name")
+    inner = (edges.select("parent_id", "child_id")
+                  .join(nodes.select(F.col("node_id").alias("parent_id")), "parent_id", "left_semi")
+                  .join(nodes.select(F.col("node_id").alias("child_id")), "child_id", "left_semi"))
+    reached = lineage_closure(inner, changed.select("node_id"))
+    return (reached.join(nodes, "node_id").join(changed, "node_id", "left")
+                   .select("node_id", "node_name", F.coalesce("state", F.lit("upstream")).alias("reason"), "depth"))

@@ -209,7 +209,7 @@ def dim_customers(customers: DataFrame, orders: DataFrame, as_of="2027-01-01",
         "customer_id", "customer_name", "email", "segment",
         F.coalesce(F.col("total_orders"), F.lit(0)).cast("bigint").alias("total_orders"),
         ltv.alias("lifetime_value"), "first_order_date", "last_order_date",
-        exact_ratio_decimal(F.col("cents"), F.col("total_orders"), 2).alias("avg_order_value"),
+        exact_ratio_decimal(F.col("cents"), F.col("total_orders") * 100, 2).alias("avg_order_value"),
         F.datediff(date_lit(as_of), F.col("last_order_date")).cast("int").alias("days_since_last_order"),
         tier.alias("customer_tier"),
     )

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.columns import (
     any_of, contains_ci, contains_in_order, date_lit, day_start, exact_ratio, is_json_tag,
-    is_success, is_table_build, model_from_create, model_from_merge, scaled_integer, since_day,
+    is_model_build, is_success, is_table_build, model_from_create, model_from_merge, scaled_integer, since_day,
     table_after_into, tag_fields, to_instant, week_start,
 )
 from costlens.operators.windows import top_per_group
@@ -828,3 +828,38 @@ def concurrency_advice(qh: DataFrame) -> DataFrame:
     return (peaks.join(sizes, "warehouse_name", "left")
                  .select("warehouse_name", "warehouse_size", low.alias("min_threads"), high.alias("max_threads"),
                          "peak_concurrency").withColumn("verdict", verdict))
+
+
+# ------------------------------------------------------------ unread relations
+
+#: A stretch of the characters that dotted names consist of.
+_NAME = r"[\p{L}\p{N}_.]+"
+
+
+def unread_models(qh: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Relations that statements build, with how often and when last others read them.
+
+    The relation that a table-building or merging statement names first is built, all
+    others it names are read, as are those named in a SELECT. A name counts only as a
+    whole: part of a longer dotted name is another relation.
+
+    Every text is cut once into its dotted names, which then meet the catalog in a hash
+    join, so the work grows with the texts and not with texts times relations. Copies of
+    a statement name the same relations and fall together in the count per statement.
+    """
+    relations = catalog.where(F.col("deleted").isNull()).select(
+        "table_id", F.lower(F.concat_ws(".", "table_catalog", "table_schema", "table_name")).alias("name"))
+    builds = is_model_build()
+    names = F.filter(F.regexp_extract_all(F.lower("query_text"), F.lit(_NAME), F.lit(0)), lambda n: n.contains("."))
+    named = (qh.where(is_success() & (builds | (F.upper("query_type") == "SELECT")))
+               .select(QUERY_KEY, "start_time", "total_elapsed_time", builds.alias("builds"), F.posexplode(names).alias("place", "name"))
+               .join(relations, "name"))
+    per_statement = (named.groupBy(QUERY_KEY, "table_id", "start_time", "total_elapsed_time", "builds")
+                          .agg(F.min("place").alias("place")))
+    first = F.min("place").over(Window.partitionBy(QUERY_KEY))
+    used = per_statement.withColumn("built", F.col("builds") & (F.col("place") == first))
+    ms = F.sum(F.when(F.col("built"), F.col("total_elapsed_time")))
+    found = used.groupBy("table_id").agg(
+        F.count_if("built").alias("builds"), (ms / 60000.0).alias("build_minutes"),
+        F.count_if(~F.col("built")).alias("reads"), F.max(F.when(~F.col("built"), F.col("start_time"))).alias("last_read"))
+    return found.where(F.col("builds") > 0).withColumn("unread", F.col("reads") == 0)

@@ -56,6 +56,12 @@ def state_diff(spark, base_dir, cutoff="2026-10-01") -> DataFrame:
     return lg.state_diff(prev, curr, keys, groups)
 
 
+def ci_build_plan(spark, base_dir) -> DataFrame:
+    """What a change-only build must run: nodes changed by the newest deployment, and
+    everything downstream of them."""
+    return lg.build_plan(read_table(spark, base_dir, "model_manifests"), read_table(spark, base_dir, "model_edges"))
+
+
 def build_tag(spark, base_dir, project="shop_analytics", target="prod", invocation_id=None,
               full_refresh=False) -> DataFrame:
     """The JSON tag each model run would carry, for every undeleted model.
@@ -108,44 +114,8 @@ def check_incremental_builds(spark, base_dir, pattern="FCT_ORDERS", as_of="2027-
                                 max_ratio=max_ratio)
 
 
-def batch_check_results(orders: DataFrame, customers: DataFrame,
-                        accepted=ACCEPTED_ORDER_STATUSES) -> DataFrame:
-    """Check results of every daily order batch (rows loaded on one UTC day).
-
-    One row per (run, check) with status pass, fail or skipped and a failure
-    message. All runs are checked in one pass per check: grouped counts per
-    run for row-level and key checks, an anti join for the relationship.
-    """
-    batch = orders.withColumn("run_id", F.to_date("_loaded_at"))
-    row_level = batch.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("customer_id").isNull()).alias("not_null_customer_id"),
-        F.count_if(F.col("order_status").isNotNull()
-                   & ~F.col("order_status").isin(list(accepted))).alias("accepted_order_status"),
-        F.count(F.col("customer_id")).alias("keyed_rows"))
-    dupes = (batch.groupBy("run_id", "order_id").agg(F.count(F.lit(1)).alias("n"))
-                  .where(F.col("n") > 1).groupBy("run_id")
-                  .agg(F.count(F.lit(1)).alias("unique_order_id")))
-    orphans = (batch.where(F.col("customer_id").isNotNull()).select("run_id", "customer_id").distinct()
-                    .join(customers.select("customer_id"), "customer_id", "left_anti")
-                    .groupBy("run_id").agg(F.count(F.lit(1)).alias("relationship_customer_id")))
-    counts = (row_level.join(dupes, "run_id", "left").join(orphans, "run_id", "left")
-                       .na.fill(0, ["unique_order_id", "relationship_customer_id"]))
-    checks = ["unique_order_id", "not_null_customer_id", "accepted_order_status",
-              "relationship_customer_id"]
-    stack = ", ".join(f"'{c}', `{c}`" for c in checks)
-    long = counts.selectExpr("run_id", "keyed_rows",
-                             f"stack({len(checks)}, {stack}) as (check_name, failures)")
-    skipped = (F.col("check_name") == "relationship_customer_id") & (F.col("keyed_rows") == 0)
-    status = (F.when(skipped, "skipped").when(F.col("failures") == 0, "pass").otherwise("fail"))
-    message = F.when(status == "fail",
-                     F.format_string("%s: %d failing rows", F.col("check_name"), F.col("failures")))
-    return long.select("run_id", "check_name", "failures", status.alias("status"),
-                       message.alias("message"))
-
-
 def summarize_results(spark, base_dir) -> DataFrame:
-    """Per daily order batch: passed, failed and skipped checks with messages."""
-    results = batch_check_results(read_table(spark, base_dir, "shop_orders"),
-                                  read_table(spark, base_dir, "shop_customers"))
-    return qc.summarize_results(results)
+    """Per run of the data checks: passed, failed, skipped and warned checks, and which
+    ones failed with what message. A run that repeats a result counts it once."""
+    results = read_table(spark, base_dir, "check_results").dropDuplicates(["run_id", "check_name"])
+    return qc.summarize_results(results.withColumn("message", F.concat_ws(": ", "check_name", "message")))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.operators import freshness as fr
+from costlens.operators import landings as ld
 from costlens.operators import marts as mt
 from costlens.operators import merge as M
 from costlens.sources import writer as W
@@ -142,6 +143,58 @@ def customers_history(spark, base_dir, out_dir=None) -> DataFrame:
                     .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+#: Fields of a payment record and their types.
+PAYMENT_FIELDS = {"payment_id": "bigint", "order_id": "bigint", "amount": "decimal(18,2)", "method": "string",
+                  "paid_on": "date", "updated_at": "timestamp"}
+
+
+def payments_incremental_load(spark, base_dir, out_dir=None, lookback_days=3, full_refresh=False) -> DataFrame:
+    """Keep a payments table current from daily landings of JSON records.
+
+    Every landing day not yet handled is one load, in order of date. The first one loads
+    all its records. Later ones take those paid on or after the newest paid_on the table
+    then held minus ``lookback_days``, and upsert them on payment_id: the newest
+    updated_at wins, ties go to what landed last. The table is partitioned by paid_on.
+
+    A day whose records lack a field or bring a new one is refused and leaves the table as
+    it is, until a ``full_refresh`` rebuilds the table from all records of all days,
+    unknown fields left out. Unreadable records, and those without payment_id, paid_on or
+    updated_at, are kept in ``<table>__quarantine``. ``<table>__days`` lists the days
+    handled, whether they were refused, and the oldest paid_on they loaded; a rerun skips
+    them and so changes nothing.
+    """
+    path = _where(spark, out_dir, "payments").rstrip("/")
+    days_path = f"{path}__days"
+    landings = read_table(spark, base_dir, "payment_landings")
+    first = full_refresh or not W.load_completed(spark, path)
+    if not first:
+        landings = landings.join(F.broadcast(spark.read.parquet(days_path).select("landed_on")), "landed_on", "left_anti")
+    parsed, staged = W.stage_rows(ld.parse_records(landings, PAYMENT_FIELDS), path)
+    refused = dict(ld.changed_days(parsed, list(PAYMENT_FIELDS), "landed_on").collect())
+    if not refused and not first:
+        W.drop_own_folder(spark, staged)
+        return spark.read.parquet(path).select(*PAYMENT_FIELDS)
+    taken = sorted(day for day, changed in refused.items() if full_refresh or not changed)
+    readable = F.col("payment_id").isNotNull() & F.col("paid_on").isNotNull() & F.col("updated_at").isNotNull()
+    rows = parsed.where(F.col("fields").isNotNull() & readable & F.col("landed_on").isin(taken))
+    limits = dict.fromkeys(taken)
+    if not full_refresh:
+        stored = None if first else spark.read.parquet(path)
+        limits = ld.replay_bounds(rows, stored, taken, "payment_id", "paid_on",
+                                  ["updated_at", "landed_on", "landing_id"], "landed_on", lookback_days)
+    loaded = M.newest_per_key(rows.where(ld.within(limits, "paid_on", "landed_on")), ["payment_id"],
+                              ["updated_at", "landed_on", "landing_id"]).select(*PAYMENT_FIELDS)
+    table = W.upsert_table(loaded, path, ["payment_id"], ["updated_at"], "paid_on", full_refresh=first)
+
+    rejected = parsed.where(F.col("fields").isNull() | (~readable & F.col("landed_on").isin(taken)))
+    W.quarantine(rejected.select("landing_id", "landed_on", "record"), f"{path}__quarantine")
+    days = spark.createDataFrame([(day, changed and not full_refresh, limits.get(day)) for day, changed in refused.items()],
+                                 "landed_on date, refused boolean, paid_since date").coalesce(1)
+    days.write.mode("overwrite" if first else "append").parquet(days_path)
+    W.drop_own_folder(spark, staged)
+    return table.select(*PAYMENT_FIELDS)
+
+
 def dim_customers(spark, base_dir, out_dir=None, as_of="2027-01-01") -> DataFrame:
     """Write the customer dimension table (current customers and completed orders)."""
     path = _where(spark, out_dir, "dim_customers")

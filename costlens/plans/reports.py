@@ -336,6 +336,23 @@ def daily_user_sketches(spark, base_dir):
     return lt.daily_user_sketches(_events(spark, base_dir))
 
 
+# ------------------------------------------------- what to charge, tune and drop
+
+def credits_by_model(spark, base_dir):
+    """Credits of every warehouse by the models whose statements used them, adding up to the bill."""
+    return tg.credits_by_model(_qh(spark, base_dir), _mh(spark, base_dir))
+
+
+def model_tuning_worklist(spark, base_dir, as_of="2027-01-01", days=30):
+    """What wastes the build time of each model: spilling, pruning, wide rows, queueing, full rebuilds."""
+    return tg.model_tuning_worklist(_qh(spark, base_dir), as_of, days)
+
+
+def unread_models(spark, base_dir):
+    """Relations that are built, with how often and when last anything read them."""
+    return wl.unread_models(_qh(spark, base_dir), _cat(spark, base_dir))
+
+
 # ---------------------------------------------------------- freshness
 
 def staleness_report(spark, base_dir, as_of="2027-01-01 00:00:00"):

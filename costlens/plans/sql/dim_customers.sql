@@ -4,7 +4,7 @@ g AS (SELECT customer_id, count(*) AS total_orders, sum(order_total) AS ltv, min
       FROM co WHERE order_status = 'completed' GROUP BY 1)
 SELECT c.customer_id, c.customer_name, c.email, c.segment, coalesce(g.total_orders, 0) AS total_orders,
        coalesce(g.ltv, 0)::DECIMAL(38,2) AS lifetime_value, g.first_order_date, g.last_order_date,
-       ((CASE WHEN (g.total_orders) = 0 THEN NULL ELSE (sign((g.cents)::HUGEINT) * sign((g.total_orders)::HUGEINT) * ((2 * abs((g.cents)::HUGEINT) * 100 + abs((g.total_orders)::HUGEINT)) // (2 * abs((g.total_orders)::HUGEINT))))::DOUBLE / 100 END))::DECIMAL(38,2) AS avg_order_value,
+       ((CASE WHEN (g.total_orders * 100) = 0 THEN NULL ELSE (sign((g.cents)::HUGEINT) * sign((g.total_orders * 100)::HUGEINT) * ((2 * abs((g.cents)::HUGEINT) * 100 + abs((g.total_orders * 100)::HUGEINT)) // (2 * abs((g.total_orders * 100)::HUGEINT))))::DOUBLE / 100 END))::DECIMAL(38,2) AS avg_order_value,
        CAST(date_diff('day', g.last_order_date, DATE '2027-01-01') AS INTEGER) AS days_since_last_order,
        CASE WHEN coalesce(g.ltv, 0) >= 10000 THEN 'enterprise' WHEN coalesce(g.ltv, 0) >= 1000 THEN 'growth'
             WHEN coalesce(g.ltv, 0) >= 100 THEN 'standard' ELSE 'starter' END AS customer_tier

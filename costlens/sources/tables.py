@@ -94,6 +94,21 @@ APP_EVENTS = _schema(
     ("event_timestamp", _TS), ("event_date", _DATE), ("source_system", _STR), ("loaded_at", _TS),
 )
 
+PAYMENT_LANDINGS = _schema(("landing_id", _LONG), ("landed_on", _DATE), ("record", _STR))
+
+MODEL_MANIFESTS = _schema(
+    ("node_id", _LONG), ("deployed_at", _TS), ("node_name", _STR), ("resource_type", _STR),
+    ("folder", _STR), ("schema_name", _STR), ("materialized", _STR), ("tags", T.ArrayType(_STR)),
+    ("own_tag", _STR), ("raw_code", _STR), ("macro_code", _STR), ("invocation_id", _STR),
+    ("full_refresh", T.BooleanType()),
+)
+
+CHECK_RESULTS = _schema(
+    ("run_id", _LONG), ("started_at", _TS), ("check_name", _STR), ("table_id", _LONG),
+    ("status", _STR), ("failures", _LONG), ("message", _STR), ("execution_ms", _LONG),
+    ("rows_inserted", _LONG), ("rows_updated", _LONG), ("rows_deleted", _LONG),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "query_history": QUERY_HISTORY,
     "warehouse_metering": WAREHOUSE_METERING,
@@ -107,6 +122,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "order_shipments": ORDER_SHIPMENTS,
     "order_returns": ORDER_RETURNS,
     "app_events": APP_EVENTS,
+    "payment_landings": PAYMENT_LANDINGS,
+    "model_manifests": MODEL_MANIFESTS,
+    "check_results": CHECK_RESULTS,
 }
 
 

@@ -158,7 +158,7 @@ def _by_partition(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
     return df.repartitionByRange(n, *partition_by, _row_hash(df))
 
 
-def _stage(df: DataFrame, path: str, partition_by: Sequence[str]) -> tuple[DataFrame, str]:
+def stage_rows(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, str]:
     """Write the merge result to a fresh staging folder beside the table.
 
     The table is then overwritten from the staged copy, never from a plan that
@@ -227,13 +227,13 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
     like = batch
     tgt = read_stored(spark, path, like)
     if not partition_by:
-        staged, stage = _stage(merge(tgt, batch), path, [])
+        staged, stage = stage_rows(merge(tgt, batch), path, [])
         out = materialize_table(staged, path)
         drop_own_folder(spark, stage)
         return out
     # the batch feeds the touched-partition scan and the merge: stage it once
     # so its plan (joins, de-duplication) runs once and its lineage is cut
-    batch, batch_stage = _stage(batch, path, [])
+    batch, batch_stage = stage_rows(batch, path, [])
     matched = (tgt.select(*keys, partition_by)
                   .join(batch.select(*keys).distinct(), list(keys), "left_semi")
                   .select(partition_by))
@@ -242,7 +242,7 @@ def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
         drop_own_folder(spark, batch_stage)
         return tgt
     current = tgt.where(_in_partitions(partition_by, touched))
-    staged, stage = _stage(merge(current, batch), path, [partition_by])
+    staged, stage = stage_rows(merge(current, batch), path, [partition_by])
     overwrite_partitions(staged, path, [partition_by])
     kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
     emptied = [v for v in touched if v not in kept]
@@ -303,7 +303,7 @@ def quarantine(rejected: DataFrame, path: str) -> None:
     if table_exists(spark, path):
         new = new.exceptAll(read_stored(spark, path, rejected).distinct())
     if not new.isEmpty():
-        staged, stage = _stage(new, path, [])
+        staged, stage = stage_rows(new, path, [])
         append_table(staged, path)
         drop_own_folder(spark, stage)
 
@@ -325,11 +325,11 @@ def insert_new_rows(src: DataFrame, path: str, keys: Sequence[str],
     fresh_stage = None
     if partition_by:
         # the de-duplicated batch feeds the partition list and the anti join: stage it once
-        fresh, fresh_stage = _stage(fresh, path, [])
+        fresh, fresh_stage = stage_rows(fresh, path, [])
         touched = [r[0] for r in fresh.select(partition_by).distinct().collect()]
         tgt = tgt.where(_in_partitions(partition_by, touched))
     new_rows = fresh.join(tgt.select(*keys), list(keys), "left_anti")
-    staged, stage = _stage(new_rows, path, parts)
+    staged, stage = stage_rows(new_rows, path, parts)
     out = append_table(staged, path, parts)
     drop_own_folder(spark, stage)
     if fresh_stage:

@@ -12,7 +12,7 @@ import duckdb
 TABLES = (
     "query_history", "warehouse_metering", "relation_catalog", "model_edges", "shop_customers",
     "shop_orders", "order_lines", "product_catalog", "product_categories", "order_shipments",
-    "order_returns", "app_events",
+    "order_returns", "app_events", "payment_landings", "model_manifests", "check_results",
 )
 
 

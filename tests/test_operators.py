@@ -558,3 +558,18 @@ def test_version_picks_read_only_needed_columns(spark, sf_dir):
     for job, unwanted in ((shop.customer_metrics, "order_status"), (shop.first_event_per_user_type, "event_properties")):
         plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
         assert unwanted not in plan.split("ReadSchema:")[1].split(">")[0]
+
+
+def test_mean_order_value_by_hand(spark):
+    from decimal import Decimal
+    customers = spark.createDataFrame([(1, "a", None, None), (2, "b", None, None), (3, "c", None, None)],
+                                      "customer_id long, customer_name string, email string, segment string")
+    orders = spark.createDataFrame(
+        [(1, Decimal(x), "completed", dt.date(2026, 12, 30)) for x in ("100.00", "80.00", "0.20")]
+        + [(2, Decimal("-0.01"), "completed", dt.date(2026, 12, 31)), (2, Decimal("0.00"), "completed", dt.date(2026, 12, 1)),
+           (3, Decimal("5.00"), "pending", dt.date(2026, 12, 1))],
+        "customer_id long, order_total decimal(18,2), order_status string, order_date date")
+    found = {r.customer_id: (r.total_orders, r.lifetime_value, r.avg_order_value, r.days_since_last_order)
+             for r in mt.dim_customers(customers, orders).collect()}
+    assert found == {1: (3, Decimal("180.20"), Decimal("60.07"), 2), 2: (2, Decimal("-0.01"), Decimal("-0.01"), 1),
+                     3: (0, Decimal("0.00"), None, None)}
