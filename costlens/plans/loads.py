@@ -218,15 +218,15 @@ def fct_order_items(spark, base_dir, out_dir=None, lookback_days=3, full_refresh
     order_feed = read_table(spark, base_dir, "shop_orders")
     products = read_table(spark, base_dir, "product_catalog")
     first = full_refresh or not W.load_completed(spark, path)
+    stored = None if first else spark.read.parquet(path)
     if not first:
-        stored = spark.read.parquet(path)
         raw_lines = M.lookback_filter(raw_lines, stored, "updated_at", lookback_days)
     lines = mt.current_lines(raw_lines)
     if not first:
         order_feed = order_feed.join(lines.select("order_id").distinct(), "order_id", "left_semi")
     fact = mt.fct_order_items(lines, mt.current_orders(order_feed), products)
     return W.upsert_table(fact, path, ["order_item_key"], ["updated_at", "quantity"], "order_date",
-                          full_refresh)
+                          full_refresh, stored=stored)
 
 
 def check_freshness(spark, base_dir, out_dir=None, as_of="2027-01-01 00:00:00",

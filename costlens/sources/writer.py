@@ -3,12 +3,12 @@
 Tables are plain Parquet directories. An incremental load never rewrites the
 whole table: it works out which partitions a batch touches (those of the
 incoming rows plus those still holding an older version of an incoming key),
-merges only those, stages the result, and overwrites just those partitions in
-dynamic mode. Only the list of touched partition values reaches the driver.
+merges only those and overwrites just them in dynamic mode. Only the list of
+touched partition values reaches the driver.
 
-This is a single-writer scheme and not atomic across partitions. The staged
-result is removed only after the overwrite succeeds, so a load that fails
-midway leaves it in place to be replayed.
+This is a single-writer scheme and not atomic across partitions. Lost executors
+cost repeated tasks only, since new files take their place when all are written.
+If the driver stops while they do, load the table anew with a full refresh.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens.operators import merge as M
+from costlens.sources import key_index as keys_in
 
 
 # ------------------------------------------------------------------ locations
@@ -118,11 +119,14 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return read_stored(df.sparkSession, path, df)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace exactly the partitions present in ``df``; others keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
-    return read_stored(df.sparkSession, path, df)
+def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
+    """Replace exactly the partitions present in ``df``; others keep their files.
+
+    Rows are brought together by partition value in tasks of even size: a large
+    partition is split over several, many small ones share one.
+    """
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_by).parquet(path))
 
 
 def _empty_partitions(spark: SparkSession, path: str, like: DataFrame,
@@ -191,15 +195,19 @@ def load_completed(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
-def table_has_rows(spark: SparkSession, path: str, like: DataFrame) -> bool:
-    """True when a first load of the table was completed and it has rows.
+def table_has_rows(spark: SparkSession, path: str, like: DataFrame, stored: DataFrame | None = None) -> bool:
+    """True when a first load of the table was completed and it has rows
+    (``stored`` is the table as read before, if it was).
 
     Raises ValueError when the table's columns differ from those of ``like``:
     a changed feed needs a full refresh, or its new fields would get lost.
     """
-    if not load_completed(spark, path) or read_stored(spark, path, like).isEmpty():
+    if not load_completed(spark, path):
         return False
-    stored, incoming = set(spark.read.parquet(path).columns), set(like.columns)
+    table = spark.read.parquet(path) if stored is None else stored
+    if table.select(*[c for c in like.columns if c in table.columns][:1]).isEmpty():
+        return False
+    stored, incoming = set(table.columns), set(like.columns)
     if stored != incoming:
         raise ValueError(f"columns changed at {path}: {sorted(stored ^ incoming)}; run a full refresh")
     return True
@@ -211,63 +219,82 @@ def _in_partitions(partition_by: str, values: Sequence) -> Column:
     return listed | F.col(partition_by).isNull() if None in values else listed
 
 
+def _files(spark: SparkSession, path: str, partition_by: str, value) -> set[str]:
+    """Names of the files in one partition of a table."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(
+        f"{path.rstrip('/')}/{partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(folder)} if fs.exists(folder) else set()
+
+
 def merge_into_table(batch: DataFrame, path: str, keys: Sequence[str],
                      merge: Callable[[DataFrame, DataFrame], DataFrame],
-                     partition_by: str | None = None) -> DataFrame:
+                     partition_by: str | None = None, key_index: bool = False,
+                     stored: DataFrame | None = None) -> DataFrame:
     """Apply ``merge(current_rows, batch)`` to the stored table at ``path``.
 
-    With ``partition_by``, only the touched partitions are read, merged,
-    staged and overwritten: the partitions of the batch rows plus those holding
-    a stored row whose key is in the batch (found with a key-column scan of
-    the table). A touched partition left empty by the merge is overwritten with
-    an empty file. Without ``partition_by`` the whole table is merged and
-    rewritten through staging.
+    With ``partition_by``, only the touched partitions are read, merged and
+    overwritten: the partitions of the batch rows plus those holding a stored
+    row whose key is in the batch. The latter are found by scanning the stored
+    keys, or with ``key_index`` in the table's stored index of keys
+    (:mod:`costlens.sources.key_index`), which suits small batches into large
+    tables. Spark moves the new files into place when all of them are written,
+    so the merge reads the table it writes and each row is written once. A
+    touched partition left empty by the merge is overwritten with an empty file.
+    Without ``partition_by`` the whole table is merged and rewritten through
+    staging. ``stored`` is the table as read before, which saves listing its
+    files again.
     """
     spark = batch.sparkSession
     like = batch
-    tgt = read_stored(spark, path, like)
+    tgt = read_stored(spark, path, like) if stored is None else stored.select(*like.columns)
     if not partition_by:
-        staged, stage = stage_rows(merge(tgt, batch), path, [])
+        staged, staged_at = stage_rows(merge(tgt, batch), path)
         out = materialize_table(staged, path)
-        drop_own_folder(spark, stage)
+        drop_own_folder(spark, staged_at)
         return out
     # the batch feeds the touched-partition scan and the merge: stage it once
     # so its plan (joins, de-duplication) runs once and its lineage is cut
-    batch, batch_stage = stage_rows(batch, path, [])
-    matched = (tgt.select(*keys, partition_by)
-                  .join(batch.select(*keys).distinct(), list(keys), "left_semi")
-                  .select(partition_by))
-    touched = [r[0] for r in batch.select(partition_by).union(matched).distinct().collect()]
-    if not touched:
-        drop_own_folder(spark, batch_stage)
-        return tgt
-    current = tgt.where(_in_partitions(partition_by, touched))
-    staged, stage = stage_rows(merge(current, batch), path, [partition_by])
-    overwrite_partitions(staged, path, [partition_by])
-    kept = {r[0] for r in staged.select(partition_by).distinct().collect()}
-    emptied = [v for v in touched if v not in kept]
-    if emptied:
-        _empty_partitions(spark, path, like, partition_by, emptied)
-    drop_own_folder(spark, stage)
-    drop_own_folder(spark, batch_stage)
+    batch, staged_at = stage_rows(batch, path)
+    if key_index:
+        matched = keys_in.partitions_of(batch, path, keys, partition_by)
+    else:
+        matched = (tgt.select(*keys, partition_by)
+                      .join(batch.select(*keys).distinct(), list(keys), "left_semi").select(partition_by))
+    own = batch.select(partition_by, F.lit(True).alias("own")).distinct()
+    touched = dict(own.unionByName(matched.distinct().withColumn("own", F.lit(False)))
+                      .groupBy(partition_by).agg(F.max("own")).collect())
+    if touched:
+        # a partition that gets no rows keeps its old files, and then has to be emptied
+        before = {value: _files(spark, path, partition_by, value) for value, filled in touched.items() if not filled}
+        current = tgt.where(_in_partitions(partition_by, list(touched)))
+        overwrite_partitions(merge(current, batch), path, partition_by)
+        _empty_partitions(spark, path, like, partition_by, [
+            value for value, files in before.items() if files and files == _files(spark, path, partition_by, value)])
+    drop_own_folder(spark, staged_at)
     return read_stored(spark, path, like)
 
 
 def upsert_table(src: DataFrame, path: str, keys: Sequence[str], order: Sequence[str],
-                 partition_by: str | None = None, full_refresh: bool = False) -> DataFrame:
+                 partition_by: str | None = None, full_refresh: bool = False,
+                 key_index: bool = False, stored: DataFrame | None = None) -> DataFrame:
     """Upsert ``src`` into the table at ``path`` on ``keys``; newest by ``order`` wins.
 
     A missing or empty table, or ``full_refresh``, loads the newest row per key
     from ``src`` as the whole table. Otherwise only touched partitions are
     merged and overwritten. A stored row newer than an incoming one is kept,
     so re-running a batch (or replaying an older one) changes nothing.
+    ``key_index`` and ``stored`` work as in :func:`merge_into_table`.
     """
     spark = src.sparkSession
     batch = M.newest_per_key(src, keys, order)
-    if full_refresh or not table_has_rows(spark, path, src):
+    if not full_refresh and stored is None and load_completed(spark, path):
+        stored = spark.read.parquet(path)
+    if full_refresh or not table_has_rows(spark, path, src, stored):
         return materialize_table(batch, path, [partition_by] if partition_by else [])
     return merge_into_table(batch, path, keys,
-                            lambda tgt, b: M.merge_upsert(tgt, b, keys, order), partition_by)
+                            lambda tgt, b: M.merge_upsert(tgt, b, keys, order), partition_by, key_index, stored)
 
 
 def delete_insert_table(batch: DataFrame, path: str, keys: Sequence[str],
@@ -293,7 +320,9 @@ def merge_columns_table(batch: DataFrame, path: str, keys: Sequence[str],
 def replace_partitions_table(batch: DataFrame, path: str, partition_by: str) -> DataFrame:
     """Reload whole partitions: each partition value present in ``batch`` is
     replaced by the batch's rows; other partitions keep their files."""
-    return overwrite_partitions(batch, path, [partition_by])
+    overwrite_partitions(batch, path, partition_by)
+    keys_in.forget(batch.sparkSession, path)
+    return read_stored(batch.sparkSession, path, batch)
 
 
 def quarantine(rejected: DataFrame, path: str) -> None:
@@ -365,6 +394,10 @@ def run_incremental(src: DataFrame, path: str, keys: Sequence[str] = (),
     batch = src
     if date_col and lookback_days is not None:
         batch = M.lookback_filter(src, read_stored(spark, path, src), date_col, lookback_days)
+        if strategy == "insert_overwrite" and partition_by:
+            # the filter may cut into a partition, which is then replaced as a whole
+            whole = batch.select(partition_by).distinct()
+            batch = src.join(whole, src[partition_by].eqNullSafe(whole[partition_by]), "left_semi")
     if strategy == "merge":
         return upsert_table(batch, path, keys, order, partition_by)
     if strategy == "delete+insert":

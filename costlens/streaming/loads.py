@@ -45,11 +45,12 @@ def stream_upsert(stream: DataFrame, dest: str, keys: Sequence[str], order: Sequ
     Within a batch and across batches the newest row per key by ``order``
     wins, and an older late row never replaces a newer stored one, so the
     final table equals the batch upsert of the whole feed whatever the batch
-    split. The checkpoint takes the place of a high-water mark: no row is
+    split. The stored keys are looked up in an index, so a micro-batch reads only
+    what its own keys need. The checkpoint takes the place of a high-water mark: no row is
     skipped because it arrived late. Returns the started query.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        W.upsert_table(batch, dest, keys, order, partition_by)
+        W.upsert_table(batch, dest, keys, order, partition_by, key_index=partition_by is not None)
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

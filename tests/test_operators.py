@@ -561,7 +561,6 @@ def test_version_picks_read_only_needed_columns(spark, sf_dir):
 
 
 def test_mean_order_value_by_hand(spark):
-    from decimal import Decimal
     customers = spark.createDataFrame([(1, "a", None, None), (2, "b", None, None), (3, "c", None, None)],
                                       "customer_id long, customer_name string, email string, segment string")
     orders = spark.createDataFrame(
