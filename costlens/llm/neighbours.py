@@ -106,7 +106,8 @@ def nearest(table: DataFrame, queries: Column, k: int = 5, key: str = "vec_id",
     query_id, rank (from 1), vec_id and score, the cosine of the original vectors in
     double precision; ties go to the smaller id. A query is no candidate of its own.
     Vectors that are NULL, zero, or hold NULL or non-finite parts take no part, nor do
-    vectors of another length than the most common one. An empty table gives no rows.
+    vectors of another length than the most common one. A repeated id counts once, with the least of its vectors. An empty
+    table gives no rows.
 
     Of equal vectors only the ``k + 1`` smallest ids can ever be answers, so a vector
     that fills much of the table is searched only so many times.
@@ -117,7 +118,8 @@ def nearest(table: DataFrame, queries: Column, k: int = 5, key: str = "vec_id",
                        & F.exists("vector", lambda x: x != 0))
     sizes = sound.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     size = sizes[0]["size"] if sizes else 1
-    sound = sound.where(F.size("vector") == size)
+    sound = (sound.where(F.size("vector") == size).groupBy("id")
+                  .agg(F.min("vector").alias("vector"), F.max("query").alias("query")))
     turn = rotation(size)
 
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))

@@ -23,11 +23,12 @@ _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mademoiselle|Mlle|Señora|Sra|Señorita|S
 _EITHER = "Dr|Doctor|Doktor|Docteur|Prof|Professor|доктор|профессор"
 _TITLE = rf"(?:(?:{_MALE}|{_FEMALE}|{_EITHER})\.? )++"
 #: A capitalised word; the 's of a possessive is no part of it.
-_WORD = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))+"
+_JOINED = r"(?:['’-](?!s(?!\p{L}))\p{L}++)"
+_WORD = rf"\p{{Lu}}(?:\p{{L}}++{_JOINED}*+|{_JOINED}++)"
 
 #: What counts as an entity, tried in this order at every place.
 PATTERNS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "number": r"(?<![\w.+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
               r"|[A-Z]{2}\d{2} ?[A-Z0-9]{4} ?\d{4}(?: ?[A-Z0-9]{4}){0,5} ?[A-Z0-9]{1,4}"  # a bank account
@@ -91,17 +92,24 @@ def _nibble(digest: Column, place: int) -> Column:
 def _stand_in(kind: Column, name: Column, digest: Column, attempt: int) -> Column:
     """A stand-in of the same type from a hex digest.
 
-    A given name (its kind is the gender and surname) is one of ``GIVEN`` at first, and
-    has a second part in later attempts, so that there are enough for any family.
+    Later attempts have more to draw from, so that there is a stand-in for everyone: names
+    get longer by a syllable each (a given name, whose kind is the gender and surname, is one
+    of ``GIVEN`` at first and then gets a second part), addresses turn into ones of the newer,
+    longer kind, and numbers get more digits.
     """
     digits = F.translate(digest, "abcdef", "274953")
     letters = F.translate(digest, "0123456789abcdef", "aeioubdfgklmnrst")
     octets = [F.conv(F.substring(digest, i, 2), 16, 10) for i in (1, 3, 5)]
-    surname = F.when(name.rlike(r"\p{IsCyrillic}"), _surname("cyrillic", digest)).otherwise(_surname("latin", digest))
+    surname = F.when(name.rlike(r"\p{IsCyrillic}"), _surname("cyrillic", digest, attempt)).otherwise(
+        _surname("latin", digest, attempt))
+    address = F.concat_ws(".", (F.lit(240) + _nibble(digest, 9) % 15).cast("string"), *octets)
+    if attempt >= 4:
+        address = F.concat_ws(":", F.lit("2001:db8"), *[F.substring(digest, i, 4) for i in range(1, 25, 4)])
     return (F.when(kind == "email", F.concat(F.substring(letters, 1, 9), F.lit("."), F.substring(digits, 10, 3),
                                              F.lit("@"), F.substring(letters, 14, 5), F.lit(".example")))
-             .when(kind == "ip", F.concat_ws(".", (F.lit(240) + _nibble(digest, 9) % 15).cast("string"), *octets))
-             .when(kind == "number", F.concat(F.substring(name, 1, 1), F.substring(digits, F.lit(1), F.length(name) - 1)))
+             .when(kind == "ip", address)
+             .when(kind == "number", F.concat(F.substring(name, 1, 1), F.substring(
+                 digits, F.lit(1), F.length(name) - 1 + max(0, attempt - 8))))
              .when(kind == "person", surname)
              .otherwise(F.concat(_given(kind, name, digest), F.concat(F.lit("-"), surname) if attempt else F.lit(""))))
 
@@ -114,9 +122,9 @@ def _given(kind: Column, name: Column, digest: Column) -> Column:
     return out
 
 
-def _surname(script: str, digest: Column) -> Column:
+def _surname(script: str, digest: Column, attempt: int) -> Column:
     syllables = F.array(*map(F.lit, SYLLABLES[script]))
-    return F.initcap(F.concat(*[syllables[_nibble(digest, i)] for i in range(1, 7)]))
+    return F.initcap(F.concat(*[syllables[_nibble(digest, i)] for i in range(1, 7 + min(attempt, 50))]))
 
 
 def _in_place(kind: Column, match: Column, stand_in: Column, given: Column, alone: Column) -> Column:
@@ -128,7 +136,8 @@ def _in_place(kind: Column, match: Column, stand_in: Column, given: Column, alon
         F.substring(stand_in, F.length(F.regexp_replace(F.substring(match, F.lit(1), i), r"\D", "")), F.lit(1)))
         .otherwise(F.substring(match, i, F.lit(1))))
     title = F.regexp_extract(match, f"^{_TITLE}", 0)
-    return (F.when(kind == "number", F.array_join(digits, ""))
+    further = F.substring(stand_in, F.length(F.regexp_replace(match, r"\D", "")) + 1, F.length(stand_in))
+    return (F.when(kind == "number", F.concat(F.array_join(digits, ""), further))
              .when(alone, given)
              .when(kind == "person", F.concat(title, F.when(given != "", F.concat(given, F.lit(" "))).otherwise(""), stand_in))
              .otherwise(stand_in))
@@ -176,7 +185,7 @@ def _with_stand_ins(entities: DataFrame, secret: str) -> DataFrame:
 def replace_personal_data(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``text`` with every entity replaced, and replaced (how many were).
 
-    People are found by a title, and then wherever else the same text names them; names
+    Words and texts may be of any length. People are found by a title, and then wherever else the same text names them; names
     that have no title anywhere in a text stay. ``secret`` keys the stand-ins: the same secret gives the same ones in every run.
     A NULL text stays NULL. Repeated rows stay; an empty table gives no rows; other
     columns are ignored.

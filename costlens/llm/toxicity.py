@@ -66,7 +66,13 @@ def _vectors(words: np.ndarray, buckets: np.ndarray) -> np.ndarray:
 
 
 def _pooled(net: Network, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Highest response of every filter in each text, 0 at least."""
+    """Highest response of every filter in each text, 0 at least.
+
+    Only windows that begin at a word of the text count: one that begins in the blanks
+    behind it would see the next text.
+    """
+    ends = np.maximum(starts[1:] - GAP, starts[:-1] + 1)
+    spans, blank = np.stack([starts[:-1], ends], 1).ravel(), ends > starts[1:] - GAP
     used, codes = np.unique(buckets, return_inverse=True)
     vectors, parts = _vectors(net.words, used), []
     for kernel, bias in zip(net.kernels, net.biases):
@@ -76,7 +82,9 @@ def _pooled(net: Network, buckets: np.ndarray, starts: np.ndarray) -> np.ndarray
             total = response if total is None else np.add(total, response, out=total)
         total += bias
         total = np.concatenate([total, np.zeros((GAP, total.shape[1]), np.float32)])
-        parts.append(np.maximum(np.maximum.reduceat(total, starts[:-1], axis=0), 0))
+        top = np.maximum.reduceat(total, spans, axis=0)[::2]
+        top[blank] = bias
+        parts.append(np.maximum(top, 0))
     return np.concatenate(parts, axis=1)
 
 

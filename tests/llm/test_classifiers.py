@@ -52,6 +52,19 @@ def test_odd_texts_and_missing_labels(spark, documents, module):
     assert module.score(documents([]), model).collect() == []
 
 
+def test_a_text_scores_the_same_alone_and_beside_others(spark, documents, corpora):
+    docs, labels, _ = split(spark, documents, corpora[1][:200])
+    net = toxicity.fit(docs, labels, "label")
+    texts = ["", "zworg", None, "kvaxheit", " ", "fine words", "zworg at the front", "at the end zworg", "", "zworg"]
+    rows = list(enumerate(texts))
+
+    def scores(chosen):
+        return {r.doc_id: r.score for r in toxicity.score(documents(chosen).coalesce(1), net).collect()}
+
+    alone = {key: scores([(key, text)])[key] for key, text in rows}
+    assert scores(rows) == pytest.approx(alone, abs=1e-6) and scores(rows[::-1]) == pytest.approx(alone, abs=1e-6)
+
+
 def test_training_texts_without_words(spark, documents):
     rows = [(i, None if i % 5 == 0 else "fine words here" if i % 2 else "zworg now", (i + 1) % 2) for i in range(80)]
     docs, labels, _ = split(spark, documents, rows)

@@ -30,6 +30,15 @@ def test_equals_brute_force_with_ties_and_odd_vectors(spark):
     assert max(abs(r.score - w[3]) for r, w in zip(found, want)) < 1e-11
 
 
+def test_repeated_rows_count_once(spark):
+    random = np.random.default_rng(6)
+    rows = [(i, random.normal(size=8).round(2).tolist()) for i in range(40)]
+    rows += [rows[0]] * 3 + [rows[7]] * 9 + [(50 + i, rows[7][1]) for i in range(3)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 == 0).collect()
+    want = brute(list({i: (i, v) for i, v in rows}.values()), 5)
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in found) == [w[:3] for w in want]
+
+
 def test_few_rows(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<float>")
     assert [(r.query_id, r.vec_id) for r in nearest(table, F.col("vec_id") == 0).collect()] == [(0, 1)]

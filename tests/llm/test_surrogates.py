@@ -69,3 +69,18 @@ def test_repeated_rows_and_empty_table(documents):
     assert len({r.text for r in replace_personal_data(docs, "k").collect()}) == 1
     assert replace_personal_data(docs, "k").count() == 3
     assert replace_personal_data(documents([]), "k").collect() == []
+
+
+def test_very_long_words_and_names(documents):
+    texts = ["Mr. A" + "b" * 300_000 + " and Mr. Novak", "Mr. A" + "-b" * 100_000, "x@" + "y." * 50_000 + "test",
+             "Mr. " + "Novak " * 50_000, "1" * 300_000, "Mr. O'Brien's, Dr. D'Arc"]
+    got = replaced(documents, texts)
+    assert "Novak" not in got[0] and not got[0].startswith("Mr. Ab") and not got[1].startswith("Mr. A-b")
+    assert "Novak" not in got[3] and got[4] == texts[4] and "Brien" not in got[5] and "Arc" not in got[5] and "'s, Dr." in got[5]
+
+
+def test_draws_end_when_there_are_few_stand_ins(spark, monkeypatch):
+    monkeypatch.setitem(surrogates.SYLLABLES, "latin", ["bar"] * 16)
+    names = [("person", name) for name in ("Adler", "Barth", "Conti", "Duval")] + [("number", str(i)) for i in range(10, 20)]
+    drawn = surrogates.draw_stand_ins(spark.createDataFrame(names, "kind string, name string"), "k").collect()
+    assert len({(r.kind, r.stand_in) for r in drawn}) == len(names) and all(r.stand_in != r.name for r in drawn)
