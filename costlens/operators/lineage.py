@@ -11,6 +11,7 @@ level; only the frontier's emptiness reaches the driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -122,29 +123,44 @@ def lineage_closure(edges: DataFrame, seeds: Sequence[int] | DataFrame, directio
     return _walk(seed_df, _oriented(edges, direction, parent, child), max_depth, workdir)
 
 
-def select_nodes(nodes: DataFrame, include: Sequence[Column] = (), require: Sequence[Column] = (),
-                 exclude: Sequence[Column] = (), key: str = "table_id") -> DataFrame:
-    """Pick nodes by predicates and combine the sets.
+def has_tag(tag: str, tags: str = "tags") -> Column:
+    """Nodes that carry ``tag`` (exact text)."""
+    return F.coalesce(F.array_contains(tags, tag), F.lit(False))
+
+
+def in_folder(path: str, folder: str = "folder") -> Column:
+    """Nodes in a folder or in any below it; ``mart`` does not match ``marts``."""
+    return F.concat(F.col(folder), F.lit("/")).startswith(f"{path.strip('/')}/")
+
+
+def select_nodes(nodes: DataFrame, include: Sequence[Column | DataFrame] = (), require: Sequence[Column | DataFrame] = (),
+                 exclude: Sequence[Column | DataFrame] = (), key: str = "table_id") -> DataFrame:
+    """Pick nodes by predicates and other sets, and combine them.
 
     The result is the union of the ``include`` sets (all nodes when empty),
-    intersected with every ``require`` set, minus every ``exclude`` set.
-    Predicates are Columns over ``nodes`` (schema, name prefix, type, tags...).
-    Set algebra runs on the key column, then the node rows are joined back.
+    intersected with every ``require`` set, minus every ``exclude`` set. A set is
+    a Column over ``nodes`` (schema, name prefix, :func:`has_tag`, :func:`in_folder`),
+    or a DataFrame whose first column holds keys, such as a :func:`lineage_closure`.
+    Predicates are tested in the scan of the nodes; only sets of keys need a join.
     """
-    keys = nodes.select(key)
-    if include:
-        picked = None
-        for pred in include:
-            part = nodes.where(pred).select(key)
-            picked = part if picked is None else picked.union(part)
-        picked = picked.distinct()
-    else:
-        picked = keys.distinct()
-    for pred in require:
-        picked = picked.intersect(nodes.where(pred).select(key))
-    for pred in exclude:
-        picked = picked.subtract(nodes.where(pred).select(key))
-    return nodes.join(picked, key, "left_semi")
+    def member(sets: Sequence, found: DataFrame, mark: str) -> tuple[DataFrame, list[Column]]:
+        tests = []
+        for i, one in enumerate(sets):
+            if isinstance(one, Column):
+                tests.append(F.coalesce(one, F.lit(False)))
+            else:
+                name = f"__{mark}{i}"
+                keys = one.select(F.col(one.columns[0]).alias(key)).distinct().withColumn(name, F.lit(True))
+                found = found.join(keys, key, "left")
+                tests.append(F.col(name).isNotNull())
+        return found, tests
+
+    found, included = member(include, nodes, "include")
+    found, required = member(require, found, "require")
+    found, excluded = member(exclude, found, "exclude")
+    chosen = reduce(lambda a, b: a | b, included, F.lit(not included))
+    chosen = reduce(lambda a, b: a & b, required, chosen)
+    return found.where(reduce(lambda a, b: a & ~b, excluded, chosen)).select(*nodes.columns)
 
 
 def state_diff(prev: DataFrame, curr: DataFrame, keys: Sequence[str],

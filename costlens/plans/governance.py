@@ -56,6 +56,19 @@ def state_diff(spark, base_dir, cutoff="2026-10-01") -> DataFrame:
     return lg.state_diff(prev, curr, keys, groups)
 
 
+def select_project_nodes(spark, base_dir, tag="critical", folder="marts", downstream_of="staging",
+                         exclude_materialized=("ephemeral",)) -> DataFrame:
+    """Nodes of the newest deployment that carry ``tag`` or lie in ``folder``, and depend on
+    any node in the folder ``downstream_of``; nodes that build nothing are left out."""
+    manifests = read_table(spark, base_dir, "model_manifests")
+    newest = manifests.agg(F.max(F.unix_micros("deployed_at"))).first()[0]
+    nodes = manifests.where(F.unix_micros("deployed_at") == newest).dropDuplicates(["node_id"]).select(
+        "node_id", "node_name", "folder", "materialized", "tags")
+    below = lg.lineage_closure(read_table(spark, base_dir, "model_edges"), nodes.where(lg.in_folder(downstream_of)).select("node_id"))
+    return lg.select_nodes(nodes, include=[lg.has_tag(tag), lg.in_folder(folder)], require=[below.where("depth > 0")],
+                           exclude=[F.col("materialized").isin(list(exclude_materialized))], key="node_id")
+
+
 def ci_build_plan(spark, base_dir) -> DataFrame:
     """What a change-only build must run: nodes changed by the newest deployment, and
     everything downstream of them."""

@@ -143,6 +143,16 @@ def customers_history(spark, base_dir, out_dir=None) -> DataFrame:
                     .withColumn("is_current", F.col("valid_to").isNull()))
 
 
+def clustered_order_lines(spark, base_dir, out_dir=None, files=None) -> DataFrame:
+    """Write all order lines with their product's category, so that filters on order date
+    and filters on category both read only part of the files."""
+    path = _where(spark, out_dir, "clustered_order_lines")
+    categories = read_table(spark, base_dir, "product_catalog").select("product_id", "category_id")
+    lines = read_table(spark, base_dir, "order_lines")
+    joined = lines.join(categories, "product_id", "left").select(*lines.columns, "category_id")
+    return W.write_interleaved(joined, path, ["order_date", "category_id"], files)
+
+
 #: Fields of a payment record and their types.
 PAYMENT_FIELDS = {"payment_id": "bigint", "order_id": "bigint", "amount": "decimal(18,2)", "method": "string",
                   "paid_on": "date", "updated_at": "timestamp"}

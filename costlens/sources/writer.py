@@ -110,6 +110,47 @@ def write_clustered(df: DataFrame, path: str, cluster_by: Sequence[str],
     return _replace_table(laid_out, path, partition_by)
 
 
+#: Rows that one file of a table laid out by several columns holds, roughly, and the least files.
+ROWS_PER_FILE = 5_000_000
+LEAST_FILES = 16
+
+
+def _slab(column: Column, bounds: Sequence) -> Column:
+    """How many of the ascending ``bounds`` lie below a value, by halving; 0 for NULL."""
+    if not bounds:
+        return F.lit(0)
+    half = len(bounds) // 2
+    return F.when(column > bounds[half], half + 1 + _slab(column, bounds[half + 1:])).otherwise(_slab(column, bounds[:half]))
+
+
+def write_interleaved(df: DataFrame, path: str, columns: Sequence[str], files: int | None = None) -> DataFrame:
+    """Replace a table, laid out so that a filter on any one of ``columns`` skips files.
+
+    Each column (a number, date or timestamp) is cut into slabs of equal row counts, which
+    makes a grid of cells. Rows are ordered along a curve that visits neighbouring cells one
+    after the other, and cut into ``files`` even pieces. So each file covers a few
+    neighbouring cells and is narrow in every column, where sorting by one column
+    after the other would scatter all but the first over all files. A value that
+    fills many cells spreads over several files. The curve turns back at the end of
+    every row of cells, as a jump would give a file the whole range of a column.
+    """
+    numbers = {c: F.unix_micros(c) if isinstance(df.schema[c].dataType, T.TimestampType)
+               else F.unix_date(c) if isinstance(df.schema[c].dataType, T.DateType) else F.col(c) for c in columns}
+    cuts = [i / 256 for i in range(1, 256)]
+    found = df.agg(F.count("*").alias("rows"), *[F.percentile_approx(number, cuts).alias(c) for c, number in numbers.items()]).first()
+    files = files or max(LEAST_FILES, -(-found["rows"] // ROWS_PER_FILE))
+    slabs = min(256, max(2, round(files ** (1 / len(columns)))))
+    place, back = F.lit(0).cast("long"), F.lit(False)
+    for column, number in numbers.items():
+        bounds = sorted({found[column][round(256 * i / slabs) - 1] for i in range(1, slabs)}) if found[column] else []
+        slab = _slab(number, bounds)
+        place = place * slabs + F.when(back, slabs - 1 - slab).otherwise(slab)
+        back = place % 2 == 1
+    laid_out = (df.withColumn("__place", place).repartitionByRange(files, "__place", *columns, _row_hash(df))
+                  .sortWithinPartitions("__place", *columns).drop("__place"))
+    return _replace_table(laid_out, path, ())
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Insert rows without matching; a rerun of the same batch duplicates them."""
     writer = _by_partition(df, partition_by).write.mode("append")

@@ -84,6 +84,21 @@ def test_only_whole_names_are_read(spark):
     assert found == {0: (1, 1.0, 1, 3, False), 2: (1, 1.0, 0, None, True), 4: (1, 1.0, 0, None, True)}
 
 
+def test_selection_combines_tags_folders_and_lineage(spark):
+    nodes = spark.createDataFrame(
+        [(1, "marts", ["a"]), (2, "marts/x", None), (3, "martsy", ["a", "b"]), (4, None, ["b"]), (5, "raw", ["b"]), (6, "raw", [])],
+        "node_id long, folder string, tags array<string>")
+    below = spark.createDataFrame([(2, 1), (3, 1), (3, 2), (4, 1), (9, 1)], "id long, depth int")
+
+    def chosen(**sets):
+        return sorted(r.node_id for r in lg.select_nodes(nodes, key="node_id", **sets).collect())
+
+    assert chosen() == [1, 2, 3, 4, 5, 6]
+    assert chosen(include=[lg.has_tag("b"), lg.in_folder("marts")]) == [1, 2, 3, 4, 5]
+    assert chosen(include=[lg.has_tag("b"), lg.in_folder("marts/")], require=[below], exclude=[lg.has_tag("a")]) == [2, 4]
+    assert chosen(include=[below], exclude=[below.where("id = 3")]) == [2, 4]
+
+
 def plan(old, new, edges):
     """Search from every changed node, breadth first."""
     def same(a, b):
