@@ -1,13 +1,14 @@
 """Pack tokenized documents into fixed-length sequences at target source proportions.
 
-Every source is a queue of tokens. A deficit round-robin serves the queues: each
-sequence adds its share of the length to the deficit of every queue, the queues
-with the largest deficits send runs of ``run`` tokens, and what a queue is still
-owed (or has had too much) carries over to the next sequence. A source too small
-for every sequence therefore appears regularly in some. The service pattern is
-worked out once for a cycle of sequences and repeats, so the place of any token
-follows from its position in its queue by arithmetic alone: tasks need no shared
-state, and deficits carry across partitions as well as across sequences.
+Every source is a queue of tokens, sent in runs of ``run`` tokens. A deficit round-robin
+serves the queues: with every token laid down, each queue is owed its share of it, and a
+queue sends its next run when it is owed half a run. What it is owed, or has had too much,
+is never reset, so deficits carry from sequence to sequence and from task to task, and a
+source of a few documents is spread over the whole corpus.
+
+When each run falls due follows from its number and the queue's share alone. So the place
+of any run is a sum over the queues of the tokens due before it, which each task works
+out on its own, in whole numbers.
 """
 
 from __future__ import annotations
@@ -27,13 +28,15 @@ from tokenizers import Tokenizer
 
 from costlens.llm.tables import slices, split_words, stage
 
-#: Runs that one cycle of the round-robin hands out.
-CYCLE_RUNS = 4096
-
 #: Text encoded at once; the more, the fewer words are encoded again.
 ENCODE_BYTES = 32 << 20
 
 
+#: A letter and the ASCII mark behind it. In lower case İ ends in a combining dot, which
+#: belongs to what follows.
+_LETTER_AND_MARK = r"([^\PLİ])([!-/:-@\[-`{-~])"
+
+
 def load_tokenizer(definition: str) -> Tokenizer:
     """The tokenizer of a definition (JSON text), on one thread: Spark runs a task per core."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -67,7 +70,7 @@ def encode(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarr
     words, the ids of a word those of its parts, and a part is encoded only once.
     """
     offsets, codes, words = split_words(texts)
-    parts = pc.replace_substring_regex(pc.ascii_lower(words), r"(\pL)([!-/:-@\[-`{-~])", r"\1 \2")
+    parts = pc.replace_substring_regex(pc.ascii_lower(words), _LETTER_AND_MARK, r"\1 \2")
     parts = pc.if_else(pc.match_substring(words, "<|"), words, parts)  # may name a special token
     part_offsets, part_codes, distinct = split_words(parts)
     flat, counts = _encode_words(distinct, tokenizer)
@@ -100,45 +103,30 @@ def _encode_partition(batches: Iterator[pa.RecordBatch], definition: str, end_id
             ["doc_id", "queue", "part", "before", "doc_tokens", "ids"])
 
 
-def round_robin(shares: np.ndarray, runs_per_sequence: int, cycle_runs: int = CYCLE_RUNS) -> np.ndarray:
-    """The queue served by each run of one cycle.
-
-    Every sequence adds ``share * runs_per_sequence`` to each queue's deficit; its
-    runs go to the queues with the largest deficits, each run costing 1. Runs of
-    one queue stand side by side within a sequence. Every queue is served.
-    """
-    deficit, served = np.zeros(len(shares)), []
-    for _ in range(cycle_runs // runs_per_sequence):
-        deficit += shares * runs_per_sequence
-        now = []
-        for _ in range(runs_per_sequence):
-            queue = int(np.argmax(deficit))
-            deficit[queue] -= 1
-            now.append(queue)
-        served += sorted(now)
-    return np.array(served + sorted(set(range(len(shares))) - set(served)), np.int64)
-
-
 class Schedule:
-    """Where each queue position lands when the cycle repeats until all queues are empty.
+    """Where each run of every queue lands, if all queues are served at once by their shares.
 
-    A queue that runs out is skipped from then on, and the others move up.
+    Run ``r`` of a queue with weight ``w`` falls due at ``(2 * r + 1) / w``. At one time the
+    earlier queue comes first. A queue that runs out is skipped from then on, and the
+    others move up.
     """
 
-    def __init__(self, totals: np.ndarray, served: np.ndarray, run: int):
-        self.totals, self.run, self.cycle = totals, run, len(served)
-        hits = served[None, :] == np.arange(len(totals))[:, None]
-        self.per_cycle = hits.sum(1)
-        self.before = np.concatenate([np.zeros((len(totals), 1), np.int64), hits.cumsum(1)], axis=1)
-        self.slots = [np.flatnonzero(h) for h in hits]
+    def __init__(self, totals: np.ndarray, weights: np.ndarray, run: int):
+        self.totals, self.run = totals, run
+        self.runs = -(-totals // run)
+        # as exact as the products of weights and run numbers allow in 64 bits
+        scale = min(1 << 40, (1 << 61) // (2 * int(self.runs.max(initial=0)) + 1))
+        self.weights = np.maximum(1, np.round(weights / max(weights.sum(), 1e-300) * scale)).astype(np.int64)
 
     def place(self, queue: int, runs: np.ndarray) -> np.ndarray:
         """Position, over all sequences, of the first token of each run of a queue."""
-        cycle, nth = np.divmod(runs, self.per_cycle[queue])
-        slot = self.slots[queue][nth]
-        place = np.zeros(len(runs), np.int64)
-        for other, total in enumerate(self.totals):
-            place += np.minimum(total, (cycle * self.per_cycle[other] + self.before[other][slot]) * self.run)
+        own, place = self.weights[queue], np.zeros(len(runs), np.int64)
+        earlier = np.arange(len(self.weights)) < queue
+        step = max(1, 4_000_000 // len(self.weights))
+        for at in range(0, len(runs), step):
+            due = (2 * runs[at:at + step, None].astype(np.int64) + 1) * self.weights
+            sent = np.minimum((due + own - 1 + earlier) // (2 * own), self.runs)
+            place[at:at + step] = np.minimum(sent * self.run, self.totals).sum(1)
         return place
 
 
@@ -182,16 +170,17 @@ def _cut(batches: Iterator[pa.RecordBatch], schedule: Schedule, length: int,
             yield from table.to_batches(max_chunksize=20_000)
 
 
-def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, run: int = 128,
+def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, run: int = 256,
          key: str = "doc_id", text: str = "text", source: str = "source",
-         targets: dict[str, float] | None = None, max_queues: int = 256) -> DataFrame:
+         targets: dict[str, float] | None = None, max_queues: int = 4096) -> DataFrame:
     """Cut ``docs`` into pieces and lay them into sequences of ``length`` tokens.
 
     ``tokenizer`` is the path of a tokenizer definition that splits at white space.
     ``targets`` maps sources to weights; by default each source has its share of
-    the corpus, so all queues run out together. The ``max_queues`` largest sources
-    have queues of their own and all others share one. Only the last sequence can
-    be short.
+    the corpus, so all queues run out together; with ``targets``, other sources come
+    last. The sources in ``targets`` and the largest others have queues of their own,
+    ``max_queues`` in all. Any sources beyond that share one queue, at their common share.
+    Only the last sequence can be short.
 
     Returns one row per piece: doc_id, start (its document's tokens before it),
     length, doc_tokens (with ``end_id``), sequence_id, offset, source and ids
@@ -212,8 +201,9 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, r
         f"doc_id {key_type}, queue string, part int, before long, doc_tokens long, ids binary"), "packing_ids")
 
     sums = stage(encoded.groupBy("part", "queue").agg(F.sum("doc_tokens").alias("tokens")), "packing_sums")
+    wanted = F.col("queue").isin(list(targets or {}))
     largest = (sums.groupBy("queue").agg(F.sum("tokens").alias("tokens"))
-                   .orderBy(F.desc("tokens"), "queue").limit(max_queues).collect())
+                   .orderBy(wanted.desc(), F.desc("tokens"), "queue").limit(max_queues).collect())
     everything = sums.agg(F.sum("tokens")).first()[0] or 0
     names = [r["queue"] for r in largest]
     totals = np.array([r["tokens"] for r in largest] + [everything - sum(r["tokens"] for r in largest)], np.int64)
@@ -221,15 +211,12 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, r
         totals = totals[:-1]
     weights = totals.astype(float)
     if targets is not None:
-        weights = np.array([targets.get(n, 0) for n in names] + [0.0] * (len(totals) - len(names)))
-        weights = np.maximum(weights, weights.sum() * 1e-6 + 1e-12)  # the rest is served last
-    served = round_robin(weights / max(weights.sum(), 1e-12), length // run) if len(totals) else np.zeros(0, np.int64)
-    schedule = Schedule(totals, served, run)
+        weights = np.array([targets.get(n, 0) for n in names] + [0.0] * (len(totals) - len(names)), float)
+    schedule = Schedule(totals, weights, run)
 
-    numbers = F.create_map(*[F.lit(x) for pair in ((n, i) for i, n in enumerate(names)) for x in pair]) \
-        if names else F.create_map().cast("map<string,int>")
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "queue_no int, queue string")
     in_queue = Window.partitionBy("queue_no").orderBy("part", "queue").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (sums.withColumn("queue_no", F.coalesce(numbers[F.col("queue")], F.lit(len(names))))
+    begins = (sums.join(F.broadcast(numbers), "queue", "left").withColumn("queue_no", F.coalesce("queue_no", F.lit(len(names))))
                   .select("part", "queue", "queue_no",
                           F.coalesce(F.sum("tokens").over(in_queue), F.lit(0)).alias("begin")))
     placed = (encoded.join(begins, ["part", "queue"])

@@ -2,10 +2,11 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from costlens.llm.packing import pack, round_robin
+from costlens.llm.packing import Schedule, encode, pack
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(PATH), reason="TOKENIZER_DIR names no tokenizer")
@@ -59,7 +60,29 @@ def test_targets_and_shared_queue(documents):
     assert early["s0"] > 2 * early["s1"]
 
 
-def test_deficits_carry_over():
-    served = round_robin(np.array([0.9, 0.1]), 4, 400)
-    first = np.cumsum(served == 1)
-    assert np.abs(first - 0.1 * np.arange(1, 401)).max() <= 4 and first[-1] == 40
+def test_deficits_carry_over_however_small_a_source():
+    totals = np.concatenate([[40_000_000, 400], np.random.default_rng(2).integers(1, 9_000, 1000)])
+    schedule = Schedule(totals, totals.astype(float), 32)
+    spans = []
+    for queue, total in enumerate(totals.tolist()):
+        runs = np.arange(-(-total // 32))
+        place = schedule.place(queue, runs)
+        spans.append(np.stack([place, place + np.minimum(32, total - 32 * runs)], 1))
+        owed = place * (total / totals.sum()) - 32 * runs
+        assert np.abs(owed).max() <= (64 if queue else 16 * len(totals))  # the largest gives way to all others
+    assert spans[1][-1, 0] > 0.9 * totals.sum()  # 13 runs among 1.4 million last to the end
+    order = np.concatenate(spans)
+    order = order[np.argsort(order[:, 0])]
+    assert order[0, 0] == 0 and order[-1, 1] == totals.sum() and (order[1:, 0] == order[:-1, 1]).all()
+
+
+def test_ids_equal_those_of_the_tokenizer_on_any_characters():
+    random = np.random.default_rng(4)
+    marks, letters = "!-/:@[`{~.'", "aZéßİıǅﬁΣ字かأ"
+    other = [chr(c) for c in random.integers(33, 0x2FFF, 400) if not chr(c).isspace()]
+    texts = ["".join(random.choice([*marks, *letters, " ", *random.choice(other, 8)], random.integers(1, 60)))
+             for _ in range(1500)] + ["İ.", "xİ-İ!", "i\u0307."]
+    tokenizer = Tokenizer.from_file(PATH)
+    ids, offsets = encode(pa.array(texts), tokenizer, 1)
+    for text, start, end in zip(texts, offsets[:-1], offsets[1:]):
+        assert ids[start:end - 1].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
