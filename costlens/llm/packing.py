@@ -216,9 +216,10 @@ def pack(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, r
 
     numbers = docs.sparkSession.createDataFrame(list(enumerate(names)), "queue_no int, queue string")
     in_queue = Window.partitionBy("queue_no").orderBy("part", "queue").rowsBetween(Window.unboundedPreceding, -1)
-    begins = (sums.join(F.broadcast(numbers), "queue", "left").withColumn("queue_no", F.coalesce("queue_no", F.lit(len(names))))
-                  .select("part", "queue", "queue_no",
-                          F.coalesce(F.sum("tokens").over(in_queue), F.lit(0)).alias("begin")))
+    numbered = sums.join(F.broadcast(numbers), "queue", "left").withColumn("queue_no", F.coalesce("queue_no", F.lit(len(names))))
+    # written first: Spark then knows its size, and a short table needs no shuffle of the ids
+    begins = stage(numbered.select("part", "queue", "queue_no",
+                                   F.coalesce(F.sum("tokens").over(in_queue), F.lit(0)).alias("begin")), "packing_begins")
     placed = (encoded.join(begins, ["part", "queue"])
                      .select("doc_id", "queue", "queue_no", (F.col("begin") + F.col("before")).alias("position"),
                              "doc_tokens", "ids"))

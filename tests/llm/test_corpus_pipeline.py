@@ -23,3 +23,9 @@ def test_stages_keep_clean_documents_and_their_columns(spark, scratch_dir):
         out.write.parquet(f"{scratch_dir}/{name}")
         docs = spark.read.parquet(f"{scratch_dir}/{name}")
     assert {r.doc_id for r in docs.collect()} == set(range(40))
+
+
+def test_one_row_stays_of_repeated_ids(spark, documents, scratch_dir):
+    rows = [(1, "one text of its own"), (1, "one text of its own"), (2, "another text that stands here"), (3, "one text of its own")]
+    kept = corpus_pipeline.one_of_near_copies(spark, documents(rows), scratch_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
