@@ -24,6 +24,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(stage(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(*docs.columns)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per id. Only rows whose id is repeated are shuffled."""
+    repeated = stage(docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return docs
+    return _without(docs, repeated).unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents in none of the known languages, among them those without words."""
     found = language.detect(docs, LANGUAGES, "doc_id", "text", markup=F.col("lang"), host=F.col("source"))
@@ -41,7 +49,8 @@ def first_copies_of_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near copies."""
+    """Keep the document with the least id of every group of near copies, and one row of it."""
+    docs = _once(docs)
     return _without(docs, fingerprints.near_copies(docs).where("doc_id != component_id"))
 
 
