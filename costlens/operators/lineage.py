@@ -218,3 +218,70 @@ def build_plan(manifests: DataFrame, edges: DataFrame) -> DataFrame:
     reached = lineage_closure(inner, changed.select("node_id"))
     return (reached.join(nodes, "node_id").join(changed, "node_id", "left")
                    .select("node_id", "node_name", F.coalesce("state", F.lit("upstream")).alias("reason"), "depth"))
+
+
+def all_above(edges: DataFrame, parent: str = "parent_id", child: str = "child_id") -> DataFrame:
+    """Every node with every node above it, however far: (node_id, above_id), each pair once.
+
+    Known pairs are joined with themselves, which doubles the distance covered, so a tree of
+    any depth takes few joins. The size of the result is the number of such pairs: meant for
+    category trees and parts of a graph, not for a whole lineage. A cycle ends too; its nodes
+    are then above themselves.
+    """
+    spark = edges.sparkSession
+    pairs = (edges.select(F.col(child).alias("node_id"), F.col(parent).alias("above_id"))
+                  .where("node_id is not null and above_id is not null").distinct())
+    count = -1
+    while True:
+        path = new_location(spark, "all_above")
+        pairs.write.parquet(path)
+        known = spark.read.schema(pairs.schema).parquet(path)
+        before, count = count, known.count()  # from the files' footers
+        if count == before or count == 0:
+            return known
+        further = known.withColumnRenamed("above_id", "via").join(
+            known.select(F.col("node_id").alias("via"), "above_id"), "via")
+        pairs = known.unionByName(further.select("node_id", "above_id")).distinct()
+
+
+def stacked_views(relations: DataFrame, edges: DataFrame) -> DataFrame:
+    """Views that read other views: how many views one read of them runs, itself included,
+    and how many stored relations those read. Dropped relations are passed over."""
+    live = (relations.where(F.col("deleted").isNull() & F.col("table_id").isNotNull()).groupBy("table_id")
+                     .agg(F.max(F.coalesce(F.col("table_type") == "VIEW", F.lit(False))).alias("is_view")))
+    views = live.where("is_view").select(F.col("table_id").alias("child_id"))
+    reads = (edges.select("parent_id", "child_id").where("parent_id != child_id").distinct().join(views, "child_id")
+                  .join(live.withColumnRenamed("table_id", "parent_id"), "parent_id"))
+    beneath = all_above(reads.where("is_view"))
+    runs = beneath.unionByName(beneath.select("node_id", F.col("node_id").alias("above_id"))).distinct()
+    tables = reads.where("not is_view").select(F.col("child_id").alias("above_id"), "parent_id")
+    read = runs.join(tables, "above_id").groupBy("node_id").agg(F.count_distinct("parent_id").alias("tables_read"))
+    return (runs.groupBy("node_id").agg(F.count(F.lit(1)).alias("views_run")).join(read, "node_id", "left")
+                .select(F.col("node_id").alias("table_id"), "views_run", F.coalesce("tables_read", F.lit(0)).alias("tables_read")))
+
+
+def failing_tables(results: DataFrame, edges: DataFrame) -> DataFrame:
+    """Tables with a check that fails now: how many do, since when, and how many edges
+    upstream the nearest other failing table is (NULL: the fault starts here).
+
+    A check fails since the first failure after its last result of another kind; skipped
+    runs say nothing. One walk downstream from all failing tables at once gives every node
+    its distance to the nearest, and a table asks its parents. The lineage has no cycles.
+    """
+    key, at = ["table_id", "check_name"], F.struct("started_at", "run_id")
+    rows = (results.where(F.coalesce(F.col("status") != "skipped", F.lit(True)) & F.col("table_id").isNotNull())
+                   .select(*key, "run_id", "started_at", F.coalesce(F.col("status").isin("fail", "error"), F.lit(False)).alias("fails"))
+                   .dropDuplicates(["check_name", "run_id"]))
+    fine = rows.where("not fails").groupBy(*key).agg(F.max(at).alias("last_fine")).alias("f")
+    failing = (rows.where("fails").alias("r")
+                   .join(fine, (F.col("r.table_id") == F.col("f.table_id")) & F.col("r.check_name").eqNullSafe(F.col("f.check_name")), "left")
+                   .where(F.col("last_fine").isNull() | (F.struct("r.started_at", "r.run_id") > F.col("last_fine")))
+                   .groupBy("r.table_id", "r.check_name").agg(F.min("started_at").alias("since")))
+    path = new_location(results.sparkSession, "failing_tables")
+    (failing.groupBy("table_id").agg(F.count(F.lit(1)).alias("failing_checks"), F.min("since").alias("failing_since"))
+            .write.parquet(path))
+    tables = results.sparkSession.read.parquet(path)
+    reached = lineage_closure(edges.where("parent_id != child_id"), tables.select("table_id"))
+    nearest = (edges.where("parent_id != child_id").join(reached.withColumnRenamed("node_id", "parent_id"), "parent_id")
+                    .groupBy(F.col("child_id").alias("table_id")).agg((F.min("depth") + 1).alias("upstream_distance")))
+    return tables.join(nearest, "table_id", "left").select("table_id", "failing_checks", "failing_since", "upstream_distance")

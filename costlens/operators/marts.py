@@ -343,3 +343,23 @@ def _bound(df: DataFrame, col: str, as_of, days: int) -> Column:
     if isinstance(df.schema[col].dataType, T.DateType):
         return date_lit(to_date(as_of) - dt.timedelta(days=days))
     return F.lit(day_start(as_of, days))
+
+
+def monthly_category_sales(lines: DataFrame, products: DataFrame, above: DataFrame) -> DataFrame:
+    """Orders, quantity and net total per month and category, each with all below it.
+
+    ``lines`` are current lines and ``above`` pairs every category with each one above it.
+    The categories of a product are gathered before the lines meet them, so a line is joined
+    once and then counts for each; lines without a known category count under NULL.
+    """
+    known = products.select("product_id", "category_id").where("product_id is not null and category_id is not null").distinct()
+    higher = known.join(above.select(F.col("node_id").alias("category_id"), "above_id"), "category_id")
+    of_product = (known.unionByName(higher.select("product_id", F.col("above_id").alias("category_id")))
+                       .groupBy("product_id").agg(F.collect_set("category_id").alias("categories")))
+    net = (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price")).cast("decimal(38,2)") - F.coalesce("discount_amount", F.lit(0))
+    sold = (lines.join(of_product, "product_id", "left")
+                 .select(F.trunc("order_date", "month").alias("month"), F.explode_outer("categories").alias("category_id"),
+                         "order_id", "quantity", net.alias("net")))
+    return sold.groupBy("month", "category_id").agg(
+        F.count_distinct("order_id").alias("orders"), F.sum("quantity").alias("quantity"),
+        F.sum("net").cast("decimal(38,2)").alias("net_total"))

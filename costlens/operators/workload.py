@@ -604,6 +604,13 @@ def source_updates(qh: DataFrame, database: str = "RAW", as_of="2027-01-01", day
     return g.select("table_name", "last_update", hours.alias("hours_since"), "update_count")
 
 
+def source_loads(qh: DataFrame, database: str = "RAW", dedup: bool = True) -> DataFrame:
+    """Table (in upper case) and end of every successful INSERT or COPY into ``database``."""
+    return recent_queries(qh, None, None, is_success(), F.col("database_name") == database,
+                          F.upper("query_type").isin("INSERT", "COPY"), F.col("end_time").isNotNull(), dedup=dedup,
+                          cols=[F.upper(table_after_into()).alias("table_name"), "end_time"])
+
+
 # ------------------------------------------------------------------ metering
 
 def _environment(name: Column) -> Column:

@@ -75,6 +75,16 @@ def ci_build_plan(spark, base_dir) -> DataFrame:
     return lg.build_plan(read_table(spark, base_dir, "model_manifests"), read_table(spark, base_dir, "model_edges"))
 
 
+def stacked_views(spark, base_dir) -> DataFrame:
+    """Views on top of views, with how many views and tables a read of each one touches."""
+    return lg.stacked_views(read_table(spark, base_dir, "relation_catalog"), read_table(spark, base_dir, "model_edges"))
+
+
+def failing_tables(spark, base_dir) -> DataFrame:
+    """Tables whose data checks fail now, since when, and how far upstream another one fails."""
+    return lg.failing_tables(read_table(spark, base_dir, "check_results"), read_table(spark, base_dir, "model_edges"))
+
+
 def build_tag(spark, base_dir, project="shop_analytics", target="prod", invocation_id=None,
               full_refresh=False) -> DataFrame:
     """The JSON tag each model run would carry, for every undeleted model.

@@ -15,6 +15,7 @@ from costlens.operators import freshness as fr
 from costlens.operators import landings as ld
 from costlens.operators import marts as mt
 from costlens.operators import merge as M
+from costlens.operators.lineage import all_above
 from costlens.sources import writer as W
 from costlens.sources.tables import SCHEMAS, read_table
 
@@ -239,6 +240,15 @@ def fct_order_items(spark, base_dir, out_dir=None, lookback_days=3, full_refresh
                           full_refresh, stored=stored)
 
 
+def monthly_category_sales(spark, base_dir, out_dir=None) -> DataFrame:
+    """Write the monthly sales table per category, each category with everything below it."""
+    path = _where(spark, out_dir, "monthly_category_sales")
+    lines = mt.current_lines(read_table(spark, base_dir, "order_lines").select(
+        *mt.LINE_KEY, "product_id", "quantity", "unit_price", "discount_amount", "order_date", "updated_at"))
+    above = all_above(read_table(spark, base_dir, "product_categories"), "parent_category_id", "category_id")
+    return W.materialize_table(mt.monthly_category_sales(lines, read_table(spark, base_dir, "product_catalog"), above), path)
+
+
 def check_freshness(spark, base_dir, out_dir=None, as_of="2027-01-01 00:00:00",
                     warn_after_hours=12, error_after_hours=24) -> DataFrame:
     """Check each event source's newest load against the thresholds and write the

@@ -353,8 +353,23 @@ def unread_models(spark, base_dir):
     return wl.unread_models(_qh(spark, base_dir), _cat(spark, base_dir))
 
 
+def warehouse_size_costs(spark, base_dir):
+    """What a production build of each model costs per warehouse size, and the cheapest size."""
+    return tg.warehouse_size_costs(_qh(spark, base_dir))
+
+
+def deployment_impact(spark, base_dir):
+    """Whether production builds of a changed model got cheaper or dearer with its deployment."""
+    return tg.deployment_impact(_qh(spark, base_dir), read_table(spark, base_dir, "model_manifests"))
+
+
 # ---------------------------------------------------------- freshness
 
+def source_sla_misses(spark, base_dir, as_of="2027-01-01 00:00:00"):
+    """Raw tables by how often and how far the gaps between their loads passed the limits."""
+    return fr.load_gaps(wl.source_loads(_qh(spark, base_dir)), as_of)
+
+
 def staleness_report(spark, base_dir, as_of="2027-01-01 00:00:00"):
     """Hours since the newest load per source, stalest first."""
     return fr.staleness_report(fr.check_freshness(_events(spark, base_dir), as_of=as_of))
