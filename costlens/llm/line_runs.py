@@ -1,12 +1,16 @@
 """Repeated runs of lines: the first copy in the corpus stays, later ones are deleted.
 
-A text is a sequence of line ids. Prefix doubling names every run of 1, 2, 4, ... lines
-from the names of its halves, and two such names identify a run of any length. Names
-are hashes of content, so every task derives the same ones on its own and the doubling
-needs no exchange of data. Suffixes that share a name have a common prefix of that many
-lines: grouping by it yields the intervals of the suffix array that matter, those whose
-common prefix just reaches ``min_words`` words. A longer repeated run is the union of
-such intervals, read forwards from every line and backwards to every line.
+A text is a sequence of line ids, and prefix doubling sorts all suffixes of all texts:
+the rank of 2n lines follows from the ranks of its halves. Each round is a few joins, in
+which Spark groups equal pairs of ranks, sorts the groups and numbers them in that order.
+A group is an interval of the suffix array with a common prefix of that length. One that
+holds a single suffix can't be part of a repeated run and leaves the search, so later
+rounds only see what repeats.
+
+The intervals that matter are those whose common prefix just reaches ``min_words`` words,
+read forwards from every line and backwards to every line. Any longer repeated run is a
+union of such. Their lengths lie between two rounds, and the ranks of two overlapping
+halves identify them.
 """
 
 from __future__ import annotations
@@ -23,54 +27,106 @@ from pyspark.sql import functions as F
 
 from costlens.llm.tables import slices, stage
 
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
-
-def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = (first ^ (first >> np.uint64(29))) * _A + second
-    return (mixed ^ (mixed >> np.uint64(32))) * _B
-
-
-def windows(lines: np.ndarray, words: np.ndarray, offsets: np.ndarray,
-            min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shortest runs of at least ``min_words`` words from and to every line: first
-    line, end and name. ``lines`` has the line ids of all texts, which begin at ``offsets``."""
+def shortest_runs(words: np.ndarray, offsets: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First line and end of the shortest runs with ``min_words`` words from and to every
+    line. ``words`` has the words in each line of all texts, which begin at ``offsets``."""
     total = np.concatenate([[0], np.cumsum(words)])
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    here = np.arange(len(lines))
+    here = np.arange(len(words))
     end = np.searchsorted(total, total[:-1] + min_words)
     forward = end <= offsets[1:][text_of]
     start = np.searchsorted(total, total[1:] - min_words, "right") - 1
     backward = (start >= offsets[:-1][text_of]) & (total[1:] >= min_words)
     spans = np.unique(np.concatenate([np.stack([here[forward], end[forward]], 1),
                                       np.stack([start[backward], here[backward] + 1], 1)]), axis=0)
-    first, end = spans[:, 0], spans[:, 1]
-    length = end - first
-    names, size, out = lines, 1, np.zeros(len(first), np.uint64)
-    while True:
-        own = (length >= size) & (length < 2 * size)
-        out[own] = _pair(_pair(names[first[own]], names[end[own] - size]), length[own].astype(np.uint64))
-        if not (length >= 2 * size).any():
-            return first, end, out.view(np.int64)
-        names = _pair(names[:-size], names[size:])
-        size *= 2
+    return spans[:, 0], spans[:, 1]
 
 
-def _runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every line with the halves of its 128-bit id and its number of words."""
     for batch in slices(batches):
         lists = pc.split_pattern(pc.fill_null(batch.column("text"), ""), "\n")
         offsets, lines = lists.offsets.to_numpy().astype(np.int64), pc.ascii_trim_whitespace(lists.flatten())
         offsets = offsets - offsets[0]
         words = np.where(pc.equal(lines, "").to_numpy(zero_copy_only=False), 0,
                          pc.list_value_length(pc.ascii_split_whitespace(lines)).to_numpy())
-        digest = xxhash.xxh64_intdigest
-        ids = np.fromiter((digest(x) for x in lines.to_pylist()), np.uint64, len(lines))
-        first, end, names = windows(ids, words, offsets, min_words)
-        row = np.searchsorted(offsets, first, "right") - 1
+        digest = xxhash.xxh3_128_digest
+        ids = np.frombuffer(b"".join([digest(x) for x in lines.to_pylist()]), np.int64).reshape(-1, 2)
+        row = np.repeat(np.arange(batch.num_rows), np.diff(offsets))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(names), batch.column("key").take(pa.array(row)), batch.column("text_id").take(pa.array(row)),
-             pa.array((first - offsets[row]).astype(np.int32)), pa.array((end - offsets[row]).astype(np.int32))],
-            ["name", "key", "text_id", "first", "end"])
+            [pa.array(ids[:, 0]), pa.array(ids[:, 1]), batch.column("key").take(pa.array(row)),
+             batch.column("text_id").take(pa.array(row)), pa.array((np.arange(len(lines)) - offsets[row]).astype(np.int32)),
+             pa.array(words.astype(np.int32))], ["a", "b", "key", "text_id", "first", "words"])
+
+
+def _pairs(batches: Iterator[pa.RecordBatch], size: int, min_words: int) -> Iterator[pa.RecordBatch]:
+    """Runs of more than ``size`` and up to twice as many lines, named by the ranks of their
+    first and last ``size`` lines: the shortest runs with enough words (``whole``), and the
+    parts of longer ones that the next round needs."""
+    for batch in batches:
+        lines, ranked = batch.column("lines"), batch.column("ranked")
+        numbers = lines.flatten().field("first").to_numpy()
+        ends = lines.offsets.to_numpy() - lines.offsets[0].as_py()
+        height = np.maximum.reduceat(numbers, ends[:-1]) + 1 if len(numbers) else np.zeros(0, np.int64)
+        offsets = np.concatenate([[0], np.cumsum(height, dtype=np.int64)])
+        words = np.full(offsets[-1], min_words, np.int64)  # lines found nowhere else end every run
+        words[np.repeat(offsets[:-1], np.diff(ends)) + numbers] = lines.flatten().field("words").to_numpy()
+        rank = np.full(offsets[-1] + 1, -1, np.int64)
+        rank[np.repeat(offsets[:-1], pc.list_value_length(ranked).to_numpy())
+             + ranked.flatten().field("first").to_numpy()] = ranked.flatten().field("rank").to_numpy()
+        first, end = shortest_runs(words, offsets, min_words)
+        length = end - first
+        whole = (length > size) & (length <= 2 * size)
+        # parts of longer runs: every start in [first, end - 2 * size]
+        longer = length > 2 * size
+        depth = np.zeros(offsets[-1] + 1, np.int64)
+        np.add.at(depth, first[longer], 1)
+        np.add.at(depth, end[longer] - 2 * size + 1, -1)
+        part = np.flatnonzero(np.cumsum(depth) > 0)
+        start = np.concatenate([first[whole], part])
+        last = np.concatenate([end[whole], part + 2 * size]) - size
+        a, b = rank[start], rank[last]
+        kept = (a >= 0) & (b >= 0)
+        start, last = start[kept], last[kept]
+        row = np.searchsorted(offsets, start, "right") - 1
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(a[kept]), pa.array(b[kept]), batch.column("key").take(pa.array(row)),
+             batch.column("text_id").take(pa.array(row)), pa.array((start - offsets[row]).astype(np.int32)),
+             pa.array((last + size - start).astype(np.int32)), pa.array((np.arange(len(kept)) < whole.sum())[kept])],
+            ["a", "b", "key", "text_id", "first", "length", "whole"])
+
+
+def _ranked(runs: DataFrame, name: str) -> DataFrame:
+    """The runs that occur at several places, with their rank among all and whether an
+    earlier place has the same."""
+    place = F.struct("key", "text_id", "first")
+    groups = (runs.groupBy("a", "b", "length").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
+                  .where("kept != last").orderBy("a", "b", "length")
+                  .select("a", "b", "length", "kept", F.monotonically_increasing_id().alias("rank")))
+    found = runs.join(groups, ["a", "b", "length"])
+    return stage(found.select(*[c for c in runs.columns if c not in "ab"], "rank", (place != F.col("kept")).alias("later")), name)
+
+
+def repeated_runs(rows: DataFrame, min_words: int) -> DataFrame:
+    """Later copies of the shortest repeated runs with ``min_words`` words: text_id, first
+    line and end. ``rows`` has key, text_id and text."""
+    kind = rows.schema["key"].dataType.simpleString()
+    lines = stage(rows.mapInArrow(_lines, f"a long, b long, key {kind}, text_id long, first int, words int"), "lines")
+    found = _ranked(lines.withColumn("length", F.lit(1)), "ranked_lines")
+    texts = stage(found.groupBy("text_id").agg(F.first("key").alias("key"), F.collect_set(F.struct("first", "words")).alias("lines")),
+                  "repeated_lines")
+    cuts = found.where(F.col("later") & (F.col("words") >= min_words)).select("text_id", "first", "length")
+    size = 1
+    while not found.isEmpty():
+        ranked = found.where(F.col("length") == size).groupBy("text_id").agg(F.collect_set(F.struct("first", "rank")).alias("ranked"))
+        runs = stage(texts.join(ranked, "text_id").mapInArrow(
+            partial(_pairs, size=size, min_words=min_words),
+            f"a long, b long, key {kind}, text_id long, first int, length int, whole boolean"), "line_runs")
+        found = _ranked(runs, "ranked_runs")
+        cuts = cuts.unionByName(found.where("whole and later").select("text_id", "first", "length"))
+        size *= 2
+    return cuts.select("text_id", "first", (F.col("first") + F.col("length")).alias("end"))
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,14 +160,7 @@ def remove_repeated_runs(docs: DataFrame, min_words: int = 40, key: str = "doc_i
     """
     text_id = F.xxhash64(key, text)
     rows = docs.select(F.col(key).alias("key"), text_id.alias("text_id"), F.col(text).cast("string").alias("text"))
-    kind = rows.schema["key"].dataType.simpleString()
-    runs = stage(rows.mapInArrow(partial(_runs, min_words=min_words),
-                                 f"name long, key {kind}, text_id long, first int, end int"), "line_runs")
-    place = F.struct("key", "text_id", "first")
-    kept = (runs.groupBy("name").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-                .where("kept != last").select("name", "kept"))
-    later = runs.join(kept, "name").where(place != F.col("kept"))
-    cuts = later.groupBy("text_id").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
+    cuts = repeated_runs(rows, min_words).groupBy("text_id").agg(F.collect_set(F.struct("first", "end")).alias("runs"))
     others = [c for c in docs.columns if c not in (text, "removed_lines")]
     whole = docs.select(F.struct(*others).alias("rest"), F.col(text).cast("string").alias("text"), text_id.alias("text_id"))
     rest = whole.schema["rest"].dataType.simpleString()
