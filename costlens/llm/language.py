@@ -25,6 +25,8 @@ NGRAMS, BITS = (1, 2, 3), 14
 UNKNOWN = "und"
 #: n-grams of one text overlap and repeat, so their joint likelihood counts only in part.
 TEMPER = 0.15
+#: Log-probability of an n-gram in a language without examples: no other evidence makes up for it.
+NEVER = -1e6
 #: Texts that the level above stands for in the priors of a host and of a domain.
 LEAN = 20.0
 
@@ -47,7 +49,8 @@ def _counts(batches: Iterator[pa.RecordBatch], languages: Sequence[str]) -> Iter
 def learn_ngrams(rows: DataFrame, languages: Sequence[str], per_language: int = 400) -> np.ndarray:
     """Log-probability of each hashed n-gram in each language, from at most
     ``per_language`` texts (columns key, text, label) that declare it. The last column
-    is a language nobody knows, in which all n-grams are equally likely."""
+    is a language nobody knows, in which all n-grams are equally likely. A language that no
+    text declares can't be told from others and is never the likeliest."""
     sample = None
     for language in languages:
         one = (rows.where(F.col("label") == language).select("key", "label")
@@ -59,7 +62,9 @@ def learn_ngrams(rows: DataFrame, languages: Sequence[str], per_language: int =
                     .groupBy("language", "bucket").agg(F.sum("times").alias("times")).collect()):
         counts[r["bucket"], r["language"]] += r["times"]  # at most 2 ** BITS rows for each language
     counts[:, -1] = 1
-    return np.log(counts / counts.sum(axis=0))
+    table = np.log(counts / counts.sum(axis=0))
+    table[:, (counts < 1).all(axis=0)] = NEVER
+    return table
 
 
 def _likelihoods(batches: Iterator[pa.RecordBatch], table: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -107,7 +112,10 @@ def detect(rows: DataFrame, languages: Sequence[str], key: str, text: str, marku
 
     ``markup`` is the declared language, ``suffix`` the end of the address, ``host``
     and ``domain`` who serves the text; each may be missing or NULL and then counts
-    for nothing. A text without words, or unlike every one of ``languages``, is "und".
+    for nothing. What a language looks like is learned from the texts that declare it, so
+    one that no text declares is never found. A text without words, or unlike every one of
+    ``languages``, is "und"; of two equally likely languages the first one counts. Texts may
+    have any length.
     Repeated rows stay; an empty table gives no rows; other columns are ignored.
     """
     def given(value: Column | None) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.subwords import calibrate, sigmoid, word_ngrams
-from costlens.llm.tables import labelled_sample, slices, split_words, sum_by_text
+from costlens.llm.tables import labelled_sample, slices, split_words, sum_by_text, training_texts
 
 NGRAMS = (2, 3, 4)
 BITS = 16
@@ -85,16 +85,17 @@ def train(examples: list[tuple[np.ndarray, np.ndarray, int]], size: int = 12, ep
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text",
-        rows_per_class: int = 1500, cut: float = 0.7) -> tuple[np.ndarray, float]:
+        rows_per_class: int = 1500, max_chars: int = 200_000, cut: float = 0.7) -> tuple[np.ndarray, float]:
     """Log-odds of label 1 for each hashed feature, and a constant.
 
-    Trains on at most ``2 * rows_per_class`` labelled texts, a fifth of them held
+    Trains on at most ``2 * rows_per_class`` labelled texts of up to ``max_chars``
+    characters (longer ones are scored, but teach nothing), a fifth of them held
     back to put the best cut between the classes at a score of ``cut``. Without
     examples of both labels every text scores 0.5.
     """
     chosen = labelled_sample(labels, label, key, rows_per_class)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-    rows = (texts.join(F.broadcast(chosen), "key").select("label", "text")
+    rows = (training_texts(texts, chosen, max_chars).select("label", "text")
                  .mapInArrow(_features, "label int, buckets binary, shares binary").toPandas())
     examples = [(np.frombuffer(b, "<u2").astype(np.int64), np.frombuffer(s, "<f4"), int(y))
                 for y, b, s in rows.itertuples(index=False)]

@@ -95,3 +95,15 @@ def labelled_sample(labels: DataFrame, label: str, key: str, rows_per_class: int
     classes = [known.where(F.col("label") == value).orderBy(F.xxhash64("key"), "key").limit(rows_per_class)
                for value in (0, 1)]
     return classes[0].unionByName(classes[1])
+
+
+def training_texts(texts: DataFrame, chosen: DataFrame, max_chars: int) -> DataFrame:
+    """The texts of a labelled sample, each key once: a bounded amount for the driver.
+
+    ``texts`` has key and text. Texts of more than ``max_chars`` characters are no examples;
+    one that repeats a key with another text counts by the lesser hash.
+    """
+    found = texts.join(F.broadcast(chosen), "key").where(F.coalesce(F.length("text"), F.lit(0)) <= max_chars)
+    others = [c for c in found.columns if c != "key"]
+    least = F.min_by(F.struct(*others), F.struct(F.xxhash64(*others), F.length("text"))).alias("row")
+    return found.groupBy("key").agg(least).select("key", "row.*")

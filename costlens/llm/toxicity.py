@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costlens.llm.subwords import calibrate, hash_words, sigmoid
-from costlens.llm.tables import labelled_sample, slices, split_words
+from costlens.llm.tables import labelled_sample, slices, split_words, training_texts
 
 BITS = 15
 WIDTHS = (1, 2, 3)
@@ -157,9 +157,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", text: str = "text",
-        lang: str = "lang", rows_per_class: int = 2000, cut: float = 0.7, least: int = 40) -> Network:
+        lang: str = "lang", rows_per_class: int = 2000, max_chars: int = 200_000, cut: float = 0.7, least: int = 40) -> Network:
     """Train on at most ``2 * rows_per_class`` labelled texts and calibrate on a fifth of them.
 
+    Texts of more than ``max_chars`` characters are scored, but teach nothing.
+
     The common cut lies at a score of ``cut``. A language with at least ``least``
     held-back examples gets a cut of its own; it is used only for flagging, never
     for the score.
@@ -167,7 +169,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str, key: str = "doc_id", tex
     chosen = labelled_sample(labels, label, key, rows_per_class)
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"),
                         F.coalesce(F.col(lang).cast("string"), F.lit("")).alias("lang"))
-    rows = (texts.join(F.broadcast(chosen), "key").select("label", "lang", "text")
+    rows = (training_texts(texts, chosen, max_chars).select("label", "lang", "text")
                  .mapInArrow(_examples, "label int, lang string, words binary").toPandas())
     rows = rows.sort_values(["words", "label", "lang"]).sample(frac=1, random_state=3)
     words = [np.frombuffer(w, "<u4").astype(np.int64) for w in rows["words"]]

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from costlens.llm import quality, toxicity
+from costlens.llm.tables import training_texts
 
 random.seed(8)
 PLAIN = ["".join(random.choice("aeiou" if i % 2 else "bdfglmnrst") for i in range(random.randint(3, 8))) for _ in range(400)]
@@ -70,3 +71,10 @@ def test_training_texts_without_words(spark, documents):
     docs, labels, _ = split(spark, documents, rows)
     for module in (quality, toxicity):
         assert module.score(docs, module.fit(docs, labels, "label")).count() == 80
+
+
+def test_training_takes_each_key_once_and_no_endless_texts(spark, documents):
+    chosen = spark.createDataFrame([(1, 0), (2, 1), (3, 1), (4, 0)], "key long, label int")
+    texts = documents([(1, "a"), (1, "a"), (1, "b"), (2, "x" * 50), (3, "x" * 51), (4, None), (5, "c")]).selectExpr("doc_id as key", "text")
+    found = sorted((r.key, r.label, r.text) for r in training_texts(texts, chosen, 50).collect())
+    assert [f[:2] for f in found] == [(1, 0), (2, 1), (4, 0)] and found[0][2] in "ab" and found[2][2] is None

@@ -37,3 +37,11 @@ def test_text_alone_and_empty_table(spark):
     table = spark.createDataFrame([(1, text("en", 5)), (2, None)], "doc_id long, text string")
     assert {r.doc_id for r in detect(table, ("de", "en"), "doc_id", "text").collect()} == {1, 2}
     assert detect(table.limit(0), ("de", "en"), "doc_id", "text").collect() == []
+
+
+def test_without_examples_no_language_is_made_up(spark):
+    rows = [(i, text("en", 30), "en" if i < 50 else None) for i in range(100)] + [(200, text("de", 40), None), (201, text("en", 200_000), None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, markup string")
+    assert {r.language for r in detect(table, ("de", "en"), "doc_id", "text").collect()} == {"und"}
+    found = {r.doc_id: r.language for r in detect(table, ("de", "en"), "doc_id", "text", markup=F.col("markup")).collect()}
+    assert {found[i] for i in (*range(100), 201)} == {"en"} and found[200] != "de"
